@@ -1,0 +1,7 @@
+"""Makes the shared fixtures and assertion helpers available to every test."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support")
+
+pytest_plugins = ["tests.fixtures"]

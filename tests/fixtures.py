@@ -1,0 +1,66 @@
+"""The Spark session and the source folders that tests share."""
+
+import pytest
+
+from salesmart import build_session
+from tests import datasets
+from tests.support import generated_tables, write_tables
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("spark")
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder / 'derby.log'}",
+        "spark.sql.warehouse.dir": str(folder / "warehouse"),
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("local[*]", settings)
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def apply(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield apply
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture(scope="session")
+def generated():
+    return generated_tables("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def hand_made(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("hand_made"), **datasets.HAND_MADE)
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **datasets.awkward())
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["generated", "awkward", "empty"])
+def any_source(request):
+    """Runs a test on realistic tables, on tables full of defects and on tables without rows."""
+    return request.getfixturevalue(request.param)
