@@ -91,7 +91,10 @@ class BatchStore:
 
     def read(self, table: StoredTable, ranges: Collection[int] | None = None) -> DataFrame:
         """The table as of the last finished batch. ``ranges`` narrows a keyed table."""
-        return self._spark.read.schema(table.schema).parquet(*self.current_paths(table, ranges))
+        paths = self.current_paths(table, ranges)
+        if not paths:
+            return files.no_rows(self._spark, table.schema)
+        return self._spark.read.schema(table.schema).parquet(*paths)
 
     def current_paths(self, table: StoredTable, ranges: Collection[int] | None = None) -> list[str]:
         """The folders that make up the table now. A retention job may remove its other folders."""
@@ -126,7 +129,7 @@ class Batch:
     def write(self, table: StoredTable, rows: DataFrame) -> DataFrame:
         """Write a snapshot, a ledger's new rows or whole ranges of a keyed table, and scan them back."""
         path = files.join(self.folder, table.name)
-        schema = StructType.fromDDL(table.schema) if isinstance(table.schema, str) else table.schema
+        schema = files.as_struct(table.schema)
         rows = rows.to(schema)
         if isinstance(table, KeyedTable):
             # Rebalancing gives each range few files, yet lets several tasks write a large one.

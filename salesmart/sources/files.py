@@ -1,6 +1,9 @@
 """The few file operations that the jobs need, on whichever file system a path names."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def join(folder: str, *names: str) -> str:
@@ -36,6 +39,29 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def replace_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write the Parquet table called ``name`` in ``folder``, in place of an earlier one, and scan it back."""
+    path = join(folder, name)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(path, partitionBy=list(partition_by) or None)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def read_if_exists(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet table at ``path``, or no rows if nothing has been written there yet."""
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else no_rows(spark, schema)
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table that the optimizer knows to be empty, so that it drops the joins and unions with it."""
+    return spark.range(1).to(as_struct(schema)).limit(0)
+
+
+def as_struct(schema: StructType | str) -> StructType:
+    """A schema that may have been given as DDL text."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def resolve(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` for ``path``, with the cluster's credentials."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))

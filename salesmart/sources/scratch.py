@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,16 +19,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` now, write them to a scratch table and return a scan of it.
 
     This cuts the lineage like ``checkpoint()``. In addition, later steps read only the columns they
     need, and Spark knows the table's real size when it decides whether to broadcast it.
     """
-    spark = rows.sparkSession
-    path = files.join(scratch_folder(spark, label), "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return files.replace_table(rows, scratch_folder(rows.sparkSession, label), "rows", partition_by)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from functools import cache, lru_cache, partial
 from os import PathLike
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from salesmart.sources import files
@@ -41,6 +41,10 @@ class SalesTables:
         """These tables with some exchanged, such as ``order_detail`` for a single delivery."""
         return SalesTables(lambda name: frames[name] if name in frames else self._table(name))
 
+    def where(self, table: str, condition: Column) -> SalesTables:
+        """These tables with one of them filtered. Nothing is opened yet."""
+        return SalesTables(lambda name: self._table(name).where(condition) if name == table else self._table(name))
+
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(name)
