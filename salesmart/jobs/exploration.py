@@ -29,12 +29,13 @@ def fact_exploration_profile(spark: SparkSession, source: Source, target: str |
     tables = load_tables(spark, source)
     target = target or scratch_folder(spark, "profile")
     sales = materialize(grains.sales(tables).drop("modified_date"), "sales")
+    categorized = grains.with_product(sales, tables, "product_category")
     details = {
         "preview": as_fact(sales.limit(PREVIEW_ROWS), tables),
         "histograms": histogram(sales, MEASURES),
         "box_stats": box_stats(sales, MEASURES),
         "top_outliers": top_rows(as_fact(iqr_outliers(sales, "revenue"), tables), "revenue"),
-        "category_counts": value_counts(grains.with_product(sales, tables, "product_category"), "product_category"),
+        "category_counts": value_counts(categorized, "product_category", "line_count"),
         "repeated_order_products": as_fact(duplicate_rows(sales, ["order_id", "product_id"]), tables),
     }
     writes = [partial(replace_table, rows, target, name) for name, rows in details.items()]

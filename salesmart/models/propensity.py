@@ -1,9 +1,7 @@
 """How likely each customer is to buy again, and what raising that likelihood would be worth."""
 
-from collections.abc import Callable
-
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +24,8 @@ def repeat_purchase_propensity(spark: SparkSession, source: Source, seed: int =
     cutoff = F.date_sub(latest_order_day(orders), HORIZON_DAYS)
     customers = materialize(_customers_as_of(orders, cutoff), "customers")
     customers = customers.withColumn("is_holdout", is_held_out("customer_id", seed))
-    score = _fit(customers.where(~F.col("is_holdout")))
-    return score(customers).select("customer_id", "prior_orders", "bought_again", "is_holdout", "probability")
+    probability = _learn_probability(customers.where(~F.col("is_holdout"))).alias("probability")
+    return customers.select("customer_id", "prior_orders", "bought_again", "is_holdout", probability)
 
 
 def loyalty_program_uplift(
@@ -43,7 +41,10 @@ def loyalty_program_uplift(
     """
     orders = materialize(grains.order_totals(load_tables(spark, source)), "orders")
     today = latest_order_day(orders)
-    past = materialize(_customers_as_of(orders, F.date_sub(today, HORIZON_DAYS)), "customers")
+    # Sales are seasonal, so the same half of last year is the best guide, if history goes back that far.
+    past = materialize(_customers_as_of(orders, F.add_months(today, -12)), "customers")
+    if past.isEmpty():
+        past = materialize(_customers_as_of(orders, F.date_sub(today, HORIZON_DAYS)), "customers")
     # Scales the spending pace to what the customers who did return really spent.
     calibration = past.where("bought_again").agg(ratio(F.sum("later_revenue"), F.sum(_spending_pace()))).scalar()
 
@@ -51,7 +52,8 @@ def loyalty_program_uplift(
     member_chance = chance * odds_ratio / (1 - chance + chance * odds_ratio)
     extra_revenue, reward_cost = (member_chance - chance) * spend, member_chance * spend * reward_rate
     headroom = (1 - chance) * margin
-    return _fit(past)(_customers_as_of(orders, today)).select(
+    customers = _customers_as_of(orders, today).withColumn("probability", _learn_probability(past))
+    return customers.select(
         "customer_id",
         "probability",
         (chance * spend).alias("baseline_revenue"),
@@ -63,11 +65,11 @@ def loyalty_program_uplift(
 
 
 def _customers_as_of(orders: DataFrame, cutoff: Column) -> DataFrame:
-    """The customers known at ``cutoff``: their features up to it and their outcome after it."""
+    """The customers known at ``cutoff``: their features up to it and their outcome in the half year after."""
     age = F.datediff(cutoff, "order_date")
     is_prior = age >= 0
     return (
-        orders.where(F.col("customer_id").isNotNull())
+        orders.where(F.col("customer_id").isNotNull() & (age >= -HORIZON_DAYS))
         .groupBy("customer_id")
         .agg(
             F.count_if(is_prior).alias("prior_orders"),
@@ -89,12 +91,12 @@ def _spending_pace() -> Column:
     return ratio("prior_revenue", F.least("prior_orders", periods))
 
 
-def _fit(training: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Learn ``bought_again``, and return a function that adds ``probability`` to customers."""
+def _learn_probability(training: DataFrame) -> Column:
+    """Fit a logistic regression of ``bought_again``, and return it as a plain column expression."""
     if training.isEmpty():
-        return lambda customers: customers.withColumn("probability", F.lit(0.5))
-    features = array_to_vector(F.array(*(F.log1p(name) for name in _FEATURES)))
-    examples = training.select(features.alias("features"), F.col("bought_again").cast("double").alias("label"))
-    model = LogisticRegression(family="binomial", regParam=0.001, maxIter=50).fit(examples)
-    chance = vector_to_array(F.col("probability"))[1]
-    return lambda customers: model.transform(customers.withColumn("features", features)).withColumn("probability", chance)
+        return F.lit(0.5)
+    features = [F.log1p(name) for name in _FEATURES]
+    examples = training.select(array_to_vector(F.array(*features)), F.col("bought_again").cast("double"))
+    model = LogisticRegression(family="binomial", regParam=0.001, tol=1e-5).fit(examples.toDF("features", "label"))
+    terms = [feature * float(weight) for feature, weight in zip(features, model.coefficients.toArray())]
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

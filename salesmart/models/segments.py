@@ -32,8 +32,9 @@ def customer_segments(spark: SparkSession, source: Source, segments: int = 5, se
         "customer_id", F.datediff(latest_order_day(buyers), "order_date").alias("recency_days"), "orders", "revenue"
     )
     logs = [F.log1p(F.greatest(F.col(name), F.lit(0))) for name in ("recency_days", "orders", "revenue")]
-    count, means, spreads = customers.agg(F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
-    if count == 0:
+    moments = [F.array(*map(moment, logs)) for moment in (F.avg, F.stddev_pop)]
+    count, means, spreads = customers.agg(F.count("*"), *moments).first()
+    if not any(spreads):
         return customers.withColumn("segment_id", F.lit(1))
 
     scores = [(log - mean) / spread if spread else F.lit(0.0) for log, mean, spread in zip(logs, means, spreads)]

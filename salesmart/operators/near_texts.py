@@ -18,7 +18,7 @@ def nearest_within_one_edit(wanted: DataFrame, candidates: DataFrame) -> DataFra
     Returns ``text``, ``edit_distance`` (0 or 1) and ``match``, for the texts that have a match. An equal
     text beats one that needs a code point inserted, deleted or replaced; then the smallest match wins.
     """
-    wanted = wanted.select("text").distinct()
+    wanted = wanted.select("text").distinct().withColumn("text_id", _fingerprint(F.col("text")))
     # One edit leaves one half of a text intact. This cheap test spares most candidates the expansion.
     plausible = (
         candidates.withColumn("half", F.explode(_halves()))
@@ -26,15 +26,15 @@ def nearest_within_one_edit(wanted: DataFrame, candidates: DataFrame) -> DataFra
         .groupBy("text")
         .agg(F.min("match").alias("match"))
     )
-    best = _with_patterns(plausible).groupBy("pattern").agg(F.min("match").alias("match"))
-    return (
+    best = _patterns(plausible, "match").groupBy("pattern").agg(F.min("match").alias("match"))
+    nearest = (
         # Spark's size estimate misses the expansion into patterns, so it must not choose a broadcast.
-        _with_patterns(wanted)
+        _patterns(wanted, "text_id")
         .join(best.hint("merge"), "pattern")
-        .groupBy("text")
+        .groupBy("text_id")
         .agg(F.min(F.struct("edit_distance", "match")).alias("nearest"))
-        .select("text", "nearest.*")
     )
+    return wanted.join(nearest, "text_id").select("text", "nearest.*")
 
 
 def _halves() -> Column:
@@ -47,8 +47,8 @@ def _halves() -> Column:
     return F.array(*halves)
 
 
-def _with_patterns(texts: DataFrame) -> DataFrame:
-    """One row per text and 128-bit ``pattern``. The one without a wildcard has ``edit_distance`` 0."""
+def _patterns(texts: DataFrame, label: str) -> DataFrame:
+    """A text's ``label`` with each of its patterns. The one without a wildcard has ``edit_distance`` 0."""
     text, start, block, at = F.col("text"), F.col("start"), F.col("block"), F.col("at")
     # ``replaced`` is 1 if the wildcard stands for a character and 0 if it stands between two.
     replaced = F.col("replaced")
@@ -61,12 +61,13 @@ def _with_patterns(texts: DataFrame) -> DataFrame:
         .withColumn("outside", F.concat(F.md5(F.left(text, start)), F.md5(F.substr(text, start + characters + 1))))
     )
     wildcards = blocks.withColumn("at", F.explode(F.sequence(F.lit(0), F.length(block) - replaced))).select(
-        *texts.columns,
+        label,
         F.lit(1).alias("edit_distance"),
         _fingerprint(F.col("outside"), F.left(block, at), F.substr(block, at + replaced + 1)).alias("pattern"),
     )
-    return wildcards.unionByName(texts.withColumns({"edit_distance": F.lit(0), "pattern": _fingerprint(text)}))
+    return wildcards.union(texts.select(label, F.lit(0), _fingerprint(text)))
 
 
 def _fingerprint(*parts: Column) -> Column:
+    """A 128-bit hash, wide enough to stand in for its input among trillions of rows."""
     return F.struct(*(F.xxhash64(F.lit(word), *parts).alias(word) for word in ("high", "low")))

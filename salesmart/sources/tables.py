@@ -14,6 +14,9 @@ from salesmart.sources.database import Database, read_query, read_table
 from salesmart.sources.schemas import SCHEMAS, conform
 from salesmart.sources.scratch import materialize
 
+# The columns by which several connections share the extract of each large table.
+_EXTRACT_KEYS = {"order_header": "order_id", "order_detail": "line_id", "product": "product_id"}
+
 
 class SalesTables:
     """The source tables as attributes. Each is opened and checked against its schema on first use.
@@ -75,7 +78,7 @@ def _stored_schema(spark: SparkSession, path: str, _modified_at: int) -> StructT
 
 def _extract(spark: SparkSession, database: Database, table: str) -> DataFrame:
     """Copy a table out once, so that all steps of a job see the same rows and the database is spared."""
-    key = SCHEMAS[table].names[0] if table in ("order_header", "order_detail", "product") else None
+    key = _EXTRACT_KEYS.get(table)
     if table in database.queries:
         rows = read_query(spark, database, database.queries[table], key)
     else:

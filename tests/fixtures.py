@@ -1,8 +1,10 @@
 """The Spark session and the source folders that tests share."""
 
+import uuid
+
 import pytest
 
-from salesmart import build_session
+from salesmart import Database, build_session
 from tests import datasets
 from tests.support import generated_tables, write_tables
 
@@ -64,3 +66,9 @@ def empty(tmp_path_factory):
 def any_source(request):
     """Runs a test on realistic tables, on tables full of defects and on tables without rows."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def database():
+    """An empty database inside the Spark JVM, with no server and no port."""
+    return Database(f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true")

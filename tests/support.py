@@ -26,7 +26,7 @@ def generated_tables(scale: str) -> str:
 
 def line(order_id, line_id, product_id, total, qty=1, price=None, discount=0, modified="2024-01-01"):
     """An ``order_detail`` row. The price defaults to the total."""
-    return order_id, line_id, product_id, qty, total if price is None else price, discount, total, modified
+    return order_id, line_id, product_id, qty, round(total or 0, 4) if price is None else price, discount, total, modified
 
 
 def product(product_id, name, subcategory_id=None, product_class=None, color=None):
