@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.amounts import total
-from salesmart.operators.distribution import box_stats, histogram, iqr_outliers, top_rows
+from salesmart.operators.distribution import box_stats, histogram, measure_frequencies
 from salesmart.operators.joins import side_by_side
-from salesmart.operators.profiling import duplicate_row_count, duplicate_rows, value_counts
-from salesmart.plans.distributions.overview import MEASURES
+from salesmart.operators.profiling import duplicate_row_count, duplicate_rows
+from salesmart.plans.distributions.outliers import highest_outliers
+from salesmart.plans.distributions.overview import MEASURES, count_by_category
 from salesmart.plans.marts import grains
 from salesmart.plans.marts.star_schema import as_fact
 from salesmart.session import run_concurrently
@@ -29,13 +30,13 @@ def fact_exploration_profile(spark: SparkSession, source: Source, target: str |
     tables = load_tables(spark, source)
     target = target or scratch_folder(spark, "profile")
     sales = materialize(grains.sales(tables).drop("modified_date"), "sales")
-    categorized = grains.with_product(sales, tables, "product_category")
+    counts = measure_frequencies(sales, MEASURES)
     details = {
         "preview": as_fact(sales.limit(PREVIEW_ROWS), tables),
-        "histograms": histogram(sales, MEASURES),
-        "box_stats": box_stats(sales, MEASURES),
-        "top_outliers": top_rows(as_fact(iqr_outliers(sales, "revenue"), tables), "revenue"),
-        "category_counts": value_counts(categorized, "product_category", "line_count"),
+        "histograms": histogram(counts),
+        "box_stats": box_stats(counts),
+        "top_outliers": highest_outliers(sales, tables),
+        "category_counts": count_by_category(sales, tables),
         "repeated_order_products": as_fact(duplicate_rows(sales, ["order_id", "product_id"]), tables),
     }
     writes = [partial(replace_table, rows, target, name) for name, rows in details.items()]

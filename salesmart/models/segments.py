@@ -1,7 +1,5 @@
 """Customer segments by recency, frequency and spending."""
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +11,8 @@ from salesmart.plans.marts import grains
 from salesmart.sources.scratch import materialize
 from salesmart.sources.tables import Source, load_tables
 
-_CUSTOMERS_PER_TASK = 250_000
+_CUSTOMERS_PER_TASK = 1_000_000
+_MIN_TASKS = 8
 
 
 def customer_segments(spark: SparkSession, source: Source, segments: int = 5, seed: int = 0) -> DataFrame:
@@ -40,7 +39,7 @@ def customer_segments(spark: SparkSession, source: Source, segments: int = 5, se
     scores = [(log - mean) / spread if spread else F.lit(0.0) for log, mean, spread in zip(logs, means, spreads)]
     positioned = customers.withColumn("features", array_to_vector(F.array(*scores)))
     # Seeding samples each partition in row order, so that layout must follow from the data alone.
-    laid_out = positioned.repartition(math.ceil(count / _CUSTOMERS_PER_TASK), "customer_id")
+    laid_out = positioned.repartition(max(count // _CUSTOMERS_PER_TASK, _MIN_TASKS), "customer_id")
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(laid_out.sortWithinPartitions("customer_id"))
 
     spending = [center[-1] for center in model.clusterCenters()]

@@ -33,7 +33,7 @@ def upsell_recommendations(
     in them. Pass 0 to recommend from all history.
     """
     tables = load_tables(spark, source)
-    sold = materialize(grains.sales(tables).select("order_id", "order_date", *_PURCHASE).distinct(), "order-products")
+    sold = materialize(grains.order_product_totals(tables).select("order_id", "order_date", *_PURCHASE), "sold")
     is_history = F.col("order_date") <= F.date_sub(latest_order_day(sold), holdout_days)
     purchases = sold.where(F.col("customer_id").isNotNull())
     history = join_groups(purchases.where(is_history), tables.product.select("product_id"), ["product_id"], "left_semi")

@@ -2,61 +2,67 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from salesmart.operators.quantiles import QUARTERS, Fences, frequencies, quartile, quartiles
+from salesmart.sources.scratch import materialize
 
 
-def histogram(rows: DataFrame, columns: Sequence[str], bins: int = 50) -> DataFrame:
-    """Equal-width bins from minimum to maximum for each column, empty bins included.
+def measure_frequencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Read the rows once, and store how often each ``value`` occurs in each column (``measure_name``)."""
+    measures = rows.unpivot([], list(columns), "measure_name", "value")
+    return materialize(frequencies(measures, "value", ["measure_name"]), "measure-frequencies")
+
+
+def histogram(counts: DataFrame, bins: int = 50) -> DataFrame:
+    """Equal-width bins from minimum to maximum for each of the ``measure_frequencies``, empty bins included.
 
     Returns ``measure_name``, ``bin_number`` (from 1), ``lower_edge``, ``upper_edge`` and ``row_count``.
-    A bin holds its lower edge, and the last also its upper one. The range of a constant column is
+    A bin holds its lower edge, and the last also its upper one. The range of a constant measure is
     widened by 0.5 each way. Integers and decimals are assigned to bins without rounding.
     """
-    values = _as_measures(rows, columns).where(F.col("value").isNotNull())
     low, high = F.min("value"), F.max("value")
     margin = F.when(low == high, F.expr("0.5")).otherwise(0)
-    ranges = values.groupBy("measure_name").agg(
-        (low - margin).alias("start"), (high - low + 2 * margin).alias("span")
-    )
+    ranges = counts.groupBy("measure_name").agg((low - margin).alias("start"), (high - low + 2 * margin).alias("span"))
+
     offset = (F.col("value") - F.col("start")) * bins
-    if isinstance(values.schema["value"].dataType, DoubleType | FloatType):
-        full_bins = F.floor(offset / F.col("span"))
+    if isinstance(counts.schema["value"].dataType, DoubleType | FloatType):
+        bins_below = F.floor(offset / F.col("span"))
     else:
-        full_bins = F.call_function("div", offset, F.col("span"))
-    filled = (
-        # One row per column is broadcast.
-        values.join(F.broadcast(ranges), "measure_name")
-        .groupBy("measure_name", "start", "span", F.least(full_bins + 1, F.lit(bins)).cast("int").alias("bin"))
-        .count()
-        .groupBy("measure_name", "start", "span")
-        .agg(F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("counts"))
+        bins_below = F.call_function("div", offset, F.col("span"))
+    # One row per measure is broadcast.
+    binned = counts.join(F.broadcast(ranges), "measure_name").select(
+        *ranges.columns, F.least(bins_below + 1, F.lit(bins)).cast("int").alias("bin_number"), "frequency"
     )
-    number = F.col("bin_number")
-    lower, upper = ((F.col("start") * bins + F.col("span") * n).cast("double") / bins for n in (number - 1, number))
-    return filled.withColumn("bin_number", F.explode(F.sequence(F.lit(1), F.lit(bins)))).select(
-        "measure_name",
-        "bin_number",
-        lower.alias("lower_edge"),
-        upper.alias("upper_edge"),
-        F.coalesce(F.col("counts")[number], F.lit(0)).alias("row_count"),
+    every_bin = ranges.select("*", F.explode(F.sequence(F.lit(1), F.lit(bins))), F.lit(0))
+
+    def edge(bins_before: Column) -> Column:
+        return (F.col("start") * bins + F.col("span") * bins_before).cast("double") / bins
+
+    return (
+        binned.union(every_bin)
+        .groupBy(*ranges.columns, "bin_number")
+        .agg(
+            edge(F.col("bin_number") - 1).alias("lower_edge"),
+            edge(F.col("bin_number")).alias("upper_edge"),
+            F.sum("frequency").alias("row_count"),
+        )
+        .drop("start", "span")
     )
 
 
-def box_stats(rows: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataFrame:
-    """One row per column: exact quartiles, ``iqr``, fences, whiskers and ``outlier_count``.
+def box_stats(counts: DataFrame, k: float = 1.5) -> DataFrame:
+    """For each of the ``measure_frequencies``: exact quartiles, ``iqr``, fences, whiskers and ``outlier_count``.
 
     Whiskers end at the most extreme values within the fences, but never inside the box.
     """
-    counts = frequencies(_as_measures(rows, columns), "value", ["measure_name"])
     fences = Fences.of_row(k)
     ordinary = F.when(~fences.exclude("value"), F.col("value").cast("double"))
     boxes = quartiles(counts, ["measure_name"])
     return (
-        # One row per column is broadcast.
+        # One row per measure is broadcast.
         counts.join(F.broadcast(boxes), "measure_name")
         .groupBy(*boxes.columns)
         .agg(
@@ -67,9 +73,7 @@ def box_stats(rows: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataFr
         .select(
             "measure_name",
             *(quartile(name).alias(name) for name in QUARTERS),
-            (quartile("q3") - quartile("q1")).alias("iqr"),
-            fences.lower.alias("lower_fence"),
-            fences.upper.alias("upper_fence"),
+            *_spread(fences),
             F.least("lowest", quartile("q1")).alias("whisker_low"),
             F.greatest("highest", quartile("q3")).alias("whisker_high"),
             "outlier_count",
@@ -79,20 +83,13 @@ def box_stats(rows: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataFr
 
 def iqr_fences(rows: DataFrame, column: str, k: float = 1.5) -> DataFrame:
     """One row: ``q1``, ``q3``, ``iqr``, ``lower_fence`` and ``upper_fence``; all null without values."""
-    fences = Fences.of_row(k)
-    return quartiles(frequencies(rows, column)).select(
-        quartile("q1").alias("q1"),
-        quartile("q3").alias("q3"),
-        (quartile("q3") - quartile("q1")).alias("iqr"),
-        fences.lower.alias("lower_fence"),
-        fences.upper.alias("upper_fence"),
-    )
+    box = quartiles(frequencies(rows, column))
+    return box.select(quartile("q1").alias("q1"), quartile("q3").alias("q3"), *_spread(Fences.of_row(k)))
 
 
 def iqr_outliers(rows: DataFrame, column: str, k: float = 1.5) -> DataFrame:
     """The rows whose value lies strictly outside the fences of the whole column."""
-    box = quartiles(frequencies(rows, column)).select(F.struct("q1_x4", "q3_x4")).scalar()
-    return rows.where(Fences.around(box["q1_x4"], box["q3_x4"], k).exclude(column))
+    return rows.where(Fences.of_table(quartiles(frequencies(rows, column)), k).exclude(column))
 
 
 def top_rows(rows: DataFrame, column: str, n: int = 10) -> DataFrame:
@@ -105,5 +102,6 @@ def top_outliers(rows: DataFrame, column: str, n: int = 10, k: float = 1.5) -> D
     return top_rows(iqr_outliers(rows, column, k), column, n)
 
 
-def _as_measures(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.unpivot([], list(columns), "measure_name", "value")
+def _spread(fences: Fences) -> list[Column]:
+    iqr = quartile("q3") - quartile("q1")
+    return [iqr.alias("iqr"), fences.lower.alias("lower_fence"), fences.upper.alias("upper_fence")]

@@ -14,16 +14,17 @@ def table_shape(rows: DataFrame) -> DataFrame:
     return rows.agg(F.count("*").alias("row_count"), F.lit(len(rows.columns)).alias("column_count"))
 
 
-def null_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row: ``total_rows``, and ``null_<column>`` with the number of nulls in each column."""
+def null_profile(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """One row per group: ``total_rows``, and ``null_<column>`` with the number of nulls in each column."""
     nulls = [F.count_if(F.col(column).isNull()).alias(f"null_{column}") for column in columns]
-    return rows.agg(F.count("*").alias("total_rows"), *nulls)
+    return rows.groupBy(*by).agg(F.count("*").alias("total_rows"), *nulls)
 
 
-def value_counts(rows: DataFrame, column: str, name: str = "row_count") -> DataFrame:
-    """The number of rows for each non-null value, most frequent first."""
+def value_counts(rows: DataFrame, column: str, weight: str | None = None) -> DataFrame:
+    """``row_count`` for each non-null value, highest first. ``weight`` says how many rows a row stands for."""
+    counted = F.sum(weight) if weight else F.count("*")
     present = rows.where(F.col(column).isNotNull())
-    return present.groupBy(column).agg(F.count("*").alias(name)).orderBy(F.desc(name), column)
+    return present.groupBy(column).agg(counted.alias("row_count")).orderBy(F.desc("row_count"), column)
 
 
 def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

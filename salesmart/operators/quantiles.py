@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
 from operator import or_
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -78,23 +79,28 @@ class Fences:
     scale: int
 
     @classmethod
-    def around(cls, q1_x4: Column, q3_x4: Column, k: float) -> "Fences":
-        """The fences around two quartiles in the form that ``quartiles`` gives them."""
+    def of_row(cls, k: float) -> Self:
+        """The fences on rows that carry ``quartiles``."""
+        q1, q3 = F.col("q1_x4"), F.col("q3_x4")
         numerator, denominator = Fraction(str(k)).as_integer_ratio()
-        reach = (q3_x4 - q1_x4) * numerator
-        return cls(q1_x4 * denominator - reach, q3_x4 * denominator + reach, 4 * denominator)
+        reach = (q3 - q1) * numerator
+        return cls(q1 * denominator - reach, q3 * denominator + reach, 4 * denominator)
 
     @classmethod
-    def of_row(cls, k: float) -> "Fences":
-        """The fences on rows that carry ``quartiles``."""
-        return cls.around(F.col("q1_x4"), F.col("q3_x4"), k)
+    def of_table(cls, box: DataFrame, k: float) -> Self:
+        """The fences of a one-row ``quartiles`` table, as a subquery that any other table can use."""
+        fences = cls.of_row(k)
+        both = box.select(F.array(fences.scaled_lower, fences.scaled_upper)).scalar()
+        return cls(both[0], both[1], fences.scale)
 
     @property
     def lower(self) -> Column:
+        """The lower fence as a double."""
         return self.scaled_lower.cast("double") / self.scale
 
     @property
     def upper(self) -> Column:
+        """The upper fence as a double."""
         return self.scaled_upper.cast("double") / self.scale
 
     def exclude(self, column: str) -> Column:

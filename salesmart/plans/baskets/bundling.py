@@ -18,8 +18,7 @@ from salesmart.sources.tables import SalesTables, Source, load_tables
 
 def basket_items(tables: SalesTables) -> DataFrame:
     """One stored row per order (``basket``) and distinct product (``item``) sold in it."""
-    ordered = grains.valid_lines(tables).where(F.col("product_id").isNotNull()).select("order_id", "product_id")
-    items = grains.with_order(ordered.distinct(), tables).select("order_id", "product_id")
+    items = grains.order_product_totals(tables).where(F.col("product_id").isNotNull()).select("order_id", "product_id")
     return materialize(items.toDF("basket", "item"), "basket-items")
 
 

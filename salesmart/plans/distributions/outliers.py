@@ -4,12 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.amounts import total
-from salesmart.operators.distribution import iqr_fences, iqr_outliers, top_rows
+from salesmart.operators.distribution import iqr_fences, iqr_outliers, top_outliers, top_rows
 from salesmart.operators.quantiles import Fences, frequencies, quartile, with_quartiles
 from salesmart.operators.trimming import trim_outliers
 from salesmart.plans.marts import grains
 from salesmart.plans.marts.star_schema import as_fact
-from salesmart.sources.tables import Source, load_tables
+from salesmart.sources.schemas import MART_SCHEMAS
+from salesmart.sources.tables import SalesTables, Source, load_tables
+
+
+def highest_outliers(sales: DataFrame, tables: SalesTables, n: int = 10, k: float = 1.5) -> DataFrame:
+    """The top outliers as fact rows. Ids settle every tie, so only the winners' names are looked up."""
+    in_fact_order = sales.select(*(name for name in MART_SCHEMAS["vw_fact_sales"].names if name in sales.columns))
+    return top_rows(as_fact(top_outliers(in_fact_order, "revenue", n, k), tables), "revenue", n)
 
 
 def revenue_fences(spark: SparkSession, source: Source, k: float = 1.5) -> DataFrame:
@@ -25,7 +32,8 @@ def revenue_outliers(spark: SparkSession, source: Source, k: float = 1.5) -> Dat
 
 def top_revenue_outliers(spark: SparkSession, source: Source, n: int = 10, k: float = 1.5) -> DataFrame:
     """The ``n`` outliers with the highest revenue."""
-    return top_rows(revenue_outliers(spark, source, k), "revenue", n)
+    tables = load_tables(spark, source)
+    return highest_outliers(grains.sales(tables), tables, n, k)
 
 
 def product_outlier_fences(spark: SparkSession, source: Source, k: float = 1.5) -> DataFrame:

@@ -4,18 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.amounts import ratio
-from salesmart.operators.distribution import box_stats, histogram
+from salesmart.operators.distribution import box_stats, histogram, measure_frequencies
 from salesmart.operators.joins import join_groups
 from salesmart.operators.profiling import table_shape, value_counts
 from salesmart.operators.quantiles import QUARTERS, frequencies, quartile, quartiles
 from salesmart.operators.sampling import stratified_sample
 from salesmart.plans.marts import grains
 from salesmart.plans.marts.star_schema import as_fact, fact_sales
-from salesmart.sources.tables import Source, load_tables
+from salesmart.sources.tables import SalesTables, Source, load_tables
 
 MEASURES = ("revenue", "order_qty")
 
 
+def count_by_category(sales: DataFrame, tables: SalesTables) -> DataFrame:
+    """``line_count`` per named category. Sales are counted per product before any category is looked up."""
+    products = grains.with_product(sales.groupBy("product_id").count(), tables, "product_category")
+    return value_counts(products, "product_category", weight="count").withColumnRenamed("row_count", "line_count")
+
+
 def fact_shape(spark: SparkSession, source: Source) -> DataFrame:
     """The number of rows and columns in the sales fact."""
     return table_shape(fact_sales(spark, source))
@@ -23,17 +29,18 @@ def fact_shape(spark: SparkSession, source: Source) -> DataFrame:
 
 def category_line_counts(spark: SparkSession, source: Source) -> DataFrame:
     """The number of sales in each named category, most frequent first."""
-    return value_counts(grains.categorized_sales(load_tables(spark, source)), "product_category", "line_count")
+    tables = load_tables(spark, source)
+    return count_by_category(grains.sales(tables), tables)
 
 
 def fact_histograms(spark: SparkSession, source: Source, bins: int = 50) -> DataFrame:
     """Histograms of line revenue and quantity."""
-    return histogram(grains.sales(load_tables(spark, source)), MEASURES, bins)
+    return histogram(measure_frequencies(grains.sales(load_tables(spark, source)), MEASURES), bins)
 
 
 def fact_box_stats(spark: SparkSession, source: Source, k: float = 1.5) -> DataFrame:
     """Exact box-plot statistics of line revenue and quantity."""
-    return box_stats(grains.sales(load_tables(spark, source)), MEASURES, k)
+    return box_stats(measure_frequencies(grains.sales(load_tables(spark, source)), MEASURES), k)
 
 
 def order_value_quartiles(spark: SparkSession, source: Source) -> DataFrame:

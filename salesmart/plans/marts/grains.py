@@ -26,12 +26,7 @@ def valid_lines(tables: SalesTables) -> DataFrame:
 
 def product_hierarchy(tables: SalesTables) -> DataFrame:
     """Every product with ``product_subcategory`` and ``product_category``, null behind a broken link."""
-    names = tables.product_subcategory.join(tables.product_category, "category_id", "left").select(
-        "subcategory_id",
-        F.col("subcategory_name").alias("product_subcategory"),
-        F.col("category_name").alias("product_category"),
-    )
-    return tables.product.join(names, "subcategory_id", "left")
+    return _with_hierarchy(tables.product, tables)
 
 
 def with_order(rows: DataFrame, tables: SalesTables) -> DataFrame:
@@ -41,7 +36,7 @@ def with_order(rows: DataFrame, tables: SalesTables) -> DataFrame:
 
 def with_product(rows: DataFrame, tables: SalesTables, *columns: str) -> DataFrame:
     """Add columns of the product hierarchy, null for a null or unknown product."""
-    return rows.join(product_hierarchy(tables).select("product_id", *columns), "product_id", "left")
+    return _with_hierarchy(rows.join(tables.product, "product_id", "left"), tables).select(*rows.columns, *columns)
 
 
 def with_territory(rows: DataFrame, tables: SalesTables) -> DataFrame:
@@ -70,6 +65,11 @@ def order_category_totals(tables: SalesTables) -> DataFrame:
     return with_order(line_totals(lines, "order_id", "product_category"), tables)
 
 
+def order_product_totals(tables: SalesTables) -> DataFrame:
+    """One row per order and ``product_id`` that have sales."""
+    return with_order(line_totals(valid_lines(tables), "order_id", "product_id"), tables)
+
+
 def customer_orders(tables: SalesTables) -> DataFrame:
     """The ``order_totals`` whose customer is known."""
     return order_totals(tables).where(F.col("customer_id").isNotNull())
@@ -85,3 +85,13 @@ def line_totals(lines: DataFrame, *keys: Column | str) -> DataFrame:
 def order_month() -> Column:
     """The grouping key ``order_month``: the first day of the order's month."""
     return month_start("order_date").alias("order_month")
+
+
+def _with_hierarchy(rows: DataFrame, tables: SalesTables) -> DataFrame:
+    # Joined one by one, each table has a size that Spark knows. A flattened hierarchy has only a wild
+    # estimate, and Spark would shuffle all the lines before it found out that it could broadcast.
+    return (
+        rows.join(tables.product_subcategory, "subcategory_id", "left")
+        .join(tables.product_category, "category_id", "left")
+        .withColumnsRenamed({"subcategory_name": "product_subcategory", "category_name": "product_category"})
+    )

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.functions.amounts import sums
-from salesmart.operators.profiling import duplicate_row_count, duplicate_rows
+from salesmart.functions.amounts import sums, total
+from salesmart.operators.profiling import duplicate_rows
 from salesmart.plans.marts import grains
 from salesmart.plans.marts.star_schema import as_fact
 from salesmart.sources.tables import Source, load_tables
 
 
 def duplicate_fact_row_count(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the fact rows that repeat an earlier one. Names follow from ids, so ids are compared."""
-    return duplicate_row_count(grains.sales(load_tables(spark, source)).drop("modified_date"))
+    """Count the fact rows that repeat an earlier one in every column."""
+    return duplicate_revenue_impact(spark, source).agg(total("duplicate_rows").alias("duplicate_row_count"))
 
 
 def duplicate_order_product_rows(spark: SparkSession, source: Source) -> DataFrame:

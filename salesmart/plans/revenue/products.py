@@ -14,9 +14,8 @@ from salesmart.sources.tables import Source, load_tables
 def product_performance(spark: SparkSession, source: Source) -> DataFrame:
     """Each sold product's revenue, units and orders, and its share of its category's revenue."""
     tables = load_tables(spark, source)
-    order_products = grains.line_totals(grains.valid_lines(tables), "order_id", "product_id")
     sold = (
-        grains.with_order(order_products, tables)
+        grains.order_product_totals(tables)
         .groupBy("product_id")
         .agg(*sums("revenue", "units"), F.count("*").alias("orders"))
     )

@@ -4,10 +4,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Row, SparkSession
-
-# Into how many equally wide parts the database divides a key range when it counts the rows in it.
-_HISTOGRAM_BINS = 1024
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -56,46 +54,27 @@ def append_rows(rows: DataFrame, database: Database, table: str) -> None:
 
 
 def _balanced_ranges(spark: SparkSession, database: Database, table: str, key: str) -> list[str] | None:
-    """One predicate per connection, or None if there is nothing to share."""
+    """One predicate per connection, or None if there is nothing to share.
+
+    Spark's own partitioning takes equal steps from the lowest to the highest key, which gives one
+    connection nearly everything if a few keys lie far out. So it is used only to scan the key column,
+    and the extract is cut at that column's quantiles.
+    """
     if database.connections == 1:
         return None
-    cuts = _cut_points(_key_histogram(spark, database, table, key), database.connections)
-    if not cuts:
+    low, high = read_query(spark, database, f"SELECT MIN({key}) AS low_key, MAX({key}) AS high_key FROM {table}").first()
+    if low == high:
         return None
+    keys = spark.read.jdbc(
+        database.url,
+        f"(SELECT {key} AS key_value FROM {table}) key_column",
+        column="key_value",
+        lowerBound=low,
+        upperBound=high,
+        numPartitions=database.connections,
+        properties=database.options,
+    )
+    shares = [part / database.connections for part in range(1, database.connections)]
+    cuts = sorted(set(keys.agg(F.percentile_approx("key_value", shares)).first()[0]))
     inner = [f"{key} >= {start} AND {key} < {end}" for start, end in pairwise(cuts)]
     return [f"({key} < {cuts[0]} OR {key} IS NULL)", *inner, f"{key} >= {cuts[-1]}"]
-
-
-def _key_histogram(spark: SparkSession, database: Database, table: str, key: str) -> list[tuple[int, int]]:
-    """The first key and the rows of consecutive key ranges, counted by the database.
-
-    Equal steps from the lowest to the highest key would give one connection nearly everything if a few
-    keys lay far out. So a range with more than a quarter of a connection's share is counted again, finer.
-    """
-
-    def measure(relation: str, clauses: str = "") -> list[Row]:
-        totals = "MIN(key_value) AS first_key, MAX(key_value) AS last_key, SUM(CAST(1 AS DECIMAL(19))) AS row_total"
-        return read_query(spark, database, f"SELECT {totals} FROM ({relation}) keyed {clauses}").collect()
-
-    def refine(first: int, last: int, rows: int) -> list[tuple[int, int]]:
-        if last - first < 1 or rows * 4 * database.connections <= all_rows:
-            return [(first, rows)]
-        width = int(last - first) // _HISTOGRAM_BINS + 1
-        binned = f"SELECT {key} AS key_value, FLOOR(({key} - ({first})) / {width}) AS key_bin FROM {table}"
-        bins = measure(f"{binned} WHERE {key} BETWEEN {first} AND {last}", "GROUP BY key_bin")
-        return [part for counted in sorted(bins) for part in refine(*counted)]
-
-    ((lowest, highest, all_rows),) = measure(f"SELECT {key} AS key_value FROM {table}")
-    return [] if lowest is None else refine(lowest, highest, all_rows)
-
-
-def _cut_points(histogram: list[tuple[int, int]], parts: int) -> list[int]:
-    """The keys at which to start a new part, so that each gets its share of the rows not yet assigned."""
-    cuts: list[int] = []
-    in_part, unassigned = 0, sum(rows for _, rows in histogram)
-    for first_key, rows in histogram:
-        if in_part and in_part + rows / 2 > unassigned / (parts - len(cuts)):
-            cuts.append(first_key)
-            in_part, unassigned = 0, unassigned - in_part
-        in_part += rows
-    return cuts

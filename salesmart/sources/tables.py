@@ -40,6 +40,11 @@ class SalesTables:
         """Tables from DataFrames. Only those that a job reads need to be given."""
         return cls(frames.__getitem__)
 
+    @classmethod
+    def in_catalog(cls, spark: SparkSession, database: str) -> SalesTables:
+        """The tables of a database in Spark's catalog, such as those that ``store_bucketed`` wrote."""
+        return cls(lambda name: spark.table(f"{database}.{name}"))
+
     def replace(self, **frames: DataFrame) -> SalesTables:
         """These tables with some exchanged, such as ``order_detail`` for a single delivery."""
         return SalesTables(lambda name: frames[name] if name in frames else self._table(name))

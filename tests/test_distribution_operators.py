@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.operators.distribution import box_stats, histogram, iqr_outliers, top_outliers
+from salesmart.operators.distribution import box_stats, histogram, iqr_outliers, measure_frequencies, top_outliers
 from salesmart.operators.quantiles import frequencies, quartiles
 from salesmart.operators.ranking import with_running_totals
 from salesmart.operators.sampling import stratified_sample
@@ -88,22 +88,22 @@ def test_value_on_a_fence_is_no_outlier(spark):
 
 def test_doubles_agree_with_numpy(spark):
     values = np.random.default_rng(2).normal(size=500)
-    rows = spark.createDataFrame([(float(value),) for value in values], "amount double")
+    measured = measure_frequencies(spark.createDataFrame(values.tolist(), "double"), ["value"])
     counts, edges = np.histogram(values, 20)
-    expected = [("amount", n + 1, edges[n], edges[n + 1], counts[n]) for n in range(20)]
-    assert_rows(histogram(rows, ["amount"], 20), expected)
-    assert_rows(box_stats(rows, ["amount"]).select("q1", "median", "q3"), [np.quantile(values, [0.25, 0.5, 0.75])])
+    expected = [("value", n + 1, edges[n], edges[n + 1], counts[n]) for n in range(20)]
+    assert_rows(histogram(measured, 20), expected)
+    assert_rows(box_stats(measured).select("q1", "median", "q3"), [np.quantile(values, [0.25, 0.5, 0.75])])
 
 
 def test_value_on_an_inner_edge_falls_in_the_higher_bin(spark):
     tenths = spark.createDataFrame([(Decimal(n) / 10,) for n in range(51)], "amount decimal(38,6)")
-    counts = histogram(tenths, ["amount"]).select("bin_number", "row_count")
+    counts = histogram(measure_frequencies(tenths, ["amount"])).select("bin_number", "row_count")
     assert_rows(counts, [(n, 2 if n == 50 else 1) for n in range(1, 51)])
 
 
 def test_constant_column_gets_a_range_of_one(spark):
-    constant = spark.createDataFrame([(3,), (3,)], "amount int")
-    assert_rows(histogram(constant, ["amount"], 2), [("amount", 1, 2.5, 3.0, 0), ("amount", 2, 3.0, 3.5, 2)])
+    constant = measure_frequencies(spark.createDataFrame([(3,), (3,)], "amount int"), ["amount"])
+    assert_rows(histogram(constant, 2), [("amount", 1, 2.5, 3.0, 0), ("amount", 2, 3.0, 3.5, 2)])
 
 
 def test_running_totals_carry_across_ranges(spark, configure):
