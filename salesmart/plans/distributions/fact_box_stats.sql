@@ -1,6 +1,6 @@
 -- Nine decimals hold every quartile and fence exactly.
 WITH amounts AS (
-    SELECT 'revenue' AS measure_name, revenue::DECIMAL(30, 9) AS amount FROM fact_sales
+    SELECT 'revenue' AS measure_name, revenue::DECIMAL(34, 9) AS amount FROM fact_sales
     UNION ALL
     SELECT 'order_qty', order_qty FROM fact_sales
 ), boxes AS (

@@ -1,9 +1,9 @@
 WITH boxes AS (
-    SELECT product_id, quantile_cont(revenue::DECIMAL(30, 9), [0.25, 0.75]) AS q,
+    SELECT product_id, quantile_cont(revenue::DECIMAL(34, 9), [0.25, 0.75]) AS q,
            q[1] - 1.5 * (q[2] - q[1]) AS low, q[2] + 1.5 * (q[2] - q[1]) AS high
     FROM fact_sales GROUP BY product_id
 ), judged AS (
-    SELECT boxes.*, revenue, revenue::DECIMAL(30, 9) NOT BETWEEN low AND high AS is_outlier
+    SELECT boxes.*, revenue, revenue::DECIMAL(34, 9) NOT BETWEEN low AND high AS is_outlier
     FROM fact_sales JOIN boxes ON fact_sales.product_id IS NOT DISTINCT FROM boxes.product_id
 )
 SELECT product_id, count(*) AS line_count, q[1]::DOUBLE AS q1, q[2]::DOUBLE AS q3,

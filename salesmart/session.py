@@ -20,6 +20,7 @@ SETTINGS = {
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.executorEnv.TZ": "UTC",
     "spark.ui.enabled": "false",
 }
 

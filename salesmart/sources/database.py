@@ -7,6 +7,9 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Java's names for UTC, without the optional "Etc/" in front.
+_UTC_NAMES = {"UTC", "UCT", "GMT", "Universal", "Zulu", "Z"}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -37,7 +40,9 @@ def read_table(
     of it. The ranges are cut to hold similar numbers of rows, and together cover every value and null.
     """
     predicates = _balanced_ranges(spark, database, table, partition_by) if partition_by else None
-    return spark.read.jdbc(database.url, table, predicates=predicates, properties=database.options)
+    rows = spark.read.jdbc(database.url, table, predicates=predicates, properties=database.options)
+    _require_utc_for_timestamps(rows)
+    return rows
 
 
 def read_query(
@@ -49,10 +54,21 @@ def read_query(
 
 def append_rows(rows: DataFrame, database: Database, table: str) -> None:
     """Insert rows into a table, creating it if needed. Each task commits one transaction."""
+    _require_utc_for_timestamps(rows)
     options = {"numPartitions": str(database.connections), **database.options}
     rows.write.jdbc(database.url, table, mode="append", properties=options)
 
 
+def _require_utc_for_timestamps(rows: DataFrame) -> None:
+    """JDBC passes timestamps through the JVM's own zone. Any but UTC would move orders to other days."""
+    if all(kind != "timestamp_ntz" for _, kind in rows.dtypes):
+        return
+    in_a_task = rows.sparkSession.range(1, numPartitions=1)
+    (zone,) = in_a_task.select(F.reflect(F.lit("java.time.ZoneId"), F.lit("systemDefault"))).first()
+    if zone.removeprefix("Etc/") not in _UTC_NAMES:
+        raise RuntimeError(f"JDBC would shift timestamps in the JVM time zone {zone}; start Spark with TZ=UTC")
+
+
 def _balanced_ranges(spark: SparkSession, database: Database, table: str, key: str) -> list[str] | None:
     """One predicate per connection, or None if there is nothing to share.
 
@@ -62,7 +78,8 @@ def _balanced_ranges(spark: SparkSession, database: Database, table: str, key: s
     """
     if database.connections == 1:
         return None
-    low, high = read_query(spark, database, f"SELECT MIN({key}) AS low_key, MAX({key}) AS high_key FROM {table}").first()
+    bounds = f"SELECT MIN({key}) AS low_key, MAX({key}) AS high_key FROM {table}"
+    low, high = read_query(spark, database, bounds).first()
     if low == high:
         return None
     keys = spark.read.jdbc(

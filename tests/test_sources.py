@@ -113,6 +113,18 @@ def test_reports_run_on_a_database_with_its_own_names(spark, hand_made, database
     assert rows_of(revenue_trends(spark, source)) == rows_of(revenue_trends(spark, hand_made))
 
 
+def test_timestamps_are_not_extracted_by_a_jvm_that_would_shift_them(spark, database):
+    query = "VALUES TIMESTAMP('2024-01-31 23:30:00.123456')"
+    assert_rows(read_query(spark, database, query), [(datetime(2024, 1, 31, 23, 30, 0, 123456),)])
+    zones = spark._jvm.java.util.TimeZone
+    zones.setDefault(zones.getTimeZone("America/Los_Angeles"))
+    try:
+        with pytest.raises(RuntimeError, match="TZ=UTC"):
+            read_query(spark, database, query)
+    finally:
+        zones.setDefault(zones.getTimeZone("UTC"))
+
+
 def test_connection_settings_stay_out_of_logs():
     # These credentials are made up for the test.
     assert "made-up" not in repr(Database("jdbc:example://host;password=made-up", {"password": "made-up"}))
