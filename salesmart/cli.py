@@ -60,7 +60,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _daily_run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    run_for_date(spark, arguments.source, RunTargets.under(arguments.target), arguments.date)
+    targets = RunTargets.under(arguments.target, arguments.catalog_database)
+    run_for_date(spark, arguments.source, targets, arguments.date)
 
 
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -141,6 +142,7 @@ def _parser() -> argparse.ArgumentParser:
 
     daily = command("daily-run", _daily_run, "check, gate, store the KPIs and export the marts", "source", "target")
     daily.add_argument("--date", type=date.fromisoformat, default=date.today(), help="the run date (default: today)")
+    daily.add_argument("--catalog-database", help="also store the released marts as tables of this Spark database")
 
     report = command("report", _report, "show or save one report", "source")
     report.add_argument("name", choices=REPORTS, metavar="NAME", help="a name that 'list' shows")

@@ -8,6 +8,8 @@ chosen per pattern before the join, however many texts resemble one another.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.hashing import fingerprint
+
 # Patterns are hashed block by block, so a long text is not copied once for each of its characters.
 _BLOCK_LENGTH = 128
 
@@ -18,7 +20,7 @@ def nearest_within_one_edit(wanted: DataFrame, candidates: DataFrame) -> DataFra
     Returns ``text``, ``edit_distance`` (0 or 1) and ``match``, for the texts that have a match. An equal
     text beats one that needs a code point inserted, deleted or replaced; then the smallest match wins.
     """
-    wanted = wanted.select("text").distinct().withColumn("text_id", _fingerprint(F.col("text")))
+    wanted = wanted.select("text").distinct().withColumn("text_id", fingerprint(F.col("text")))
     # One edit leaves one half of a text intact. This cheap test spares most candidates the expansion.
     plausible = (
         candidates.withColumn("half", F.explode(_halves()))
@@ -63,11 +65,6 @@ def _patterns(texts: DataFrame, label: str) -> DataFrame:
     wildcards = blocks.withColumn("at", F.explode(F.sequence(F.lit(0), F.length(block) - replaced))).select(
         label,
         F.lit(1).alias("edit_distance"),
-        _fingerprint(F.col("outside"), F.left(block, at), F.substr(block, at + replaced + 1)).alias("pattern"),
+        fingerprint(F.col("outside"), F.left(block, at), F.substr(block, at + replaced + 1)).alias("pattern"),
     )
-    return wildcards.union(texts.select(label, F.lit(0), _fingerprint(text)))
-
-
-def _fingerprint(*parts: Column) -> Column:
-    """A 128-bit hash, wide enough to stand in for its input among trillions of rows."""
-    return F.struct(*(F.xxhash64(F.lit(word), *parts).alias(word) for word in ("high", "low")))
+    return wildcards.union(texts.select(label, F.lit(0), fingerprint(text)))

@@ -6,41 +6,34 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import join_groups
-from salesmart.sources.scratch import materialize
 
 
-def stratified_sample(rows: DataFrame, by: str, size: int, seed: int = 0) -> DataFrame:
+def stratified_sample(rows: DataFrame, by: str, key: str, size: int, seed: int = 0) -> DataFrame:
     """Draw ``size`` rows without replacement from each stratum, or all if it has fewer.
 
-    Adds ``sample_weight``, the number of rows that each drawn row stands for. Every row is equally
-    likely, and the draw depends only on the rows' values and the seed, not on their partitioning.
+    Returns ``by`` and ``key`` for each drawn row, and ``sample_weight``, the number of rows that it stands
+    for. Every row is equally likely, and the draw depends only on the keys and the seed, not on partitioning.
 
-    Each row gets an exponentially distributed ticket from a hash of its values, and the lowest tickets
-    win. Identical rows would share a hash, so they are counted instead, and their lowest tickets are
-    built up from the gaps between exponential order statistics (Rényi, 1953).
+    Each row gets an exponentially distributed ticket from a hash of its key, and the lowest tickets win.
+    Copies of a key would share a hash, so they are counted instead, and their lowest tickets are built up
+    from the gaps between exponential order statistics (Rényi, 1953).
     """
-    columns = rows.columns
-    strata = materialize(rows.groupBy(by).agg(F.count("*").alias("_stratum_rows")), "strata")
-    distinct = join_groups(rows.groupBy(*columns).agg(F.count("*").alias("_copies")), strata, [by])
+    keys = rows.groupBy(by, key).agg(F.count("*").alias("copies"))
+    strata = keys.groupBy(by).agg(F.sum("copies").alias("stratum_rows"))
 
-    # Only about this many rows per stratum reach the sort. They are too few once in 10^20 draws.
+    def ticket_gap(copies_drawn: Column) -> Column:
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), key, copies_drawn), 12) + 0.5) / 2.0**52
+        return -F.log(uniform) / (F.col("copies") - copies_drawn)
+
+    # Only about this many rows per stratum reach the sort. They are too few less than once in 10^20 draws.
     contenders = size + 10 * math.sqrt(size) + 100
-    stratum_rows = F.col("_stratum_rows")
-    is_contender = -F.expm1(-_ticket_gap(columns, F.lit(0), seed)) * stratum_rows <= contenders
-    ticket = F.sum(_ticket_gap(columns, F.col("_copy"), seed)).over(Window.partitionBy(*columns).orderBy("_copy"))
+    stratum_rows = F.col("stratum_rows")
     return (
-        distinct.where(is_contender)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.least("_copies", F.lit(size)).cast("int") - 1)))
-        .withColumn("_ticket", ticket)
-        .withColumn("_place", F.row_number().over(Window.partitionBy(by).orderBy("_ticket", *columns)))
-        .where(F.col("_place") <= size)
-        .select(*columns, (stratum_rows / F.least(stratum_rows, F.lit(size))).alias("sample_weight"))
+        join_groups(keys, strata, [by])
+        .where(-F.expm1(-ticket_gap(F.lit(0))) * stratum_rows <= contenders)
+        .withColumn("copy", F.explode(F.sequence(F.lit(0), F.least("copies", F.lit(size)).cast("int") - 1)))
+        .withColumn("ticket", F.sum(ticket_gap(F.col("copy"))).over(Window.partitionBy(by, key).orderBy("copy")))
+        .withColumn("place", F.row_number().over(Window.partitionBy(by).orderBy("ticket", key)))
+        .where(F.col("place") <= size)
+        .select(by, key, (stratum_rows / F.least(stratum_rows, F.lit(size))).alias("sample_weight"))
     )
-
-
-def _ticket_gap(columns: list[str], copy: Column, seed: int) -> Column:
-    """How far a row's next lowest ticket lies above the ``copy`` tickets that it has already drawn."""
-    # The hash skips nulls, so rows that differ only in where their nulls are need telling apart.
-    bits = F.xxhash64(F.lit(seed), *columns, *(F.isnull(column) for column in columns), copy)
-    uniform = (F.shiftrightunsigned(bits, 12) + 0.5) / 2.0**52
-    return -F.log(uniform) / (F.col("_copies") - copy)

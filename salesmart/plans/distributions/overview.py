@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.amounts import ratio
+from salesmart.functions.hashing import fingerprint
 from salesmart.operators.distribution import box_stats, histogram, measure_frequencies
 from salesmart.operators.joins import join_groups
 from salesmart.operators.profiling import table_shape, value_counts
@@ -11,6 +12,7 @@ from salesmart.operators.quantiles import QUARTERS, frequencies, quartile, quart
 from salesmart.operators.sampling import stratified_sample
 from salesmart.plans.marts import grains
 from salesmart.plans.marts.star_schema import as_fact, fact_sales
+from salesmart.sources.scratch import materialize
 from salesmart.sources.tables import SalesTables, Source, load_tables
 
 MEASURES = ("revenue", "order_qty")
@@ -60,7 +62,14 @@ def order_value_quartiles(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def stratified_fact_sample(spark: SparkSession, source: Source, size: int = 1000, seed: int = 0) -> DataFrame:
-    """Up to ``size`` random sales from each category, weighted, so that rare ones show in a notebook."""
+    """Up to ``size`` random sales from each category, weighted, so that rare ones show in a notebook.
+
+    The draw is made among the lines' fingerprints, and only the winners are fetched in full.
+    """
     tables = load_tables(spark, source)
-    drawn = stratified_sample(grains.categorized_sales(tables), "product_category", size, seed)
-    return as_fact(drawn.drop("product_category"), tables, "sample_weight")
+    lines = grains.valid_lines(tables).drop("modified_date")
+    lines = lines.withColumn("line_key", fingerprint(*lines.columns))
+    sales = grains.with_product(grains.with_order(lines, tables), tables, "product_category")
+    drawn = materialize(stratified_sample(sales, "product_category", "line_key", size, seed), "drawn-sales")
+    winners = lines.join(drawn, "line_key", "left_semi").distinct().join(drawn.drop("product_category"), "line_key")
+    return as_fact(grains.with_order(winners, tables), tables, "sample_weight")

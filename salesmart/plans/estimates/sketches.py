@@ -1,19 +1,21 @@
 """Estimates from mergeable sketches of fixed size, for when exact answers cost too much."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.amounts import sums
 from salesmart.functions.dates import month_index
 from salesmart.plans.marts import grains
-from salesmart.sources import files
+from salesmart.sources.batch_store import Batch, BatchStore, Snapshot
 from salesmart.sources.scratch import scratch_folder
-from salesmart.sources.tables import SalesTables, Source, load_tables
+from salesmart.sources.tables import Source, load_tables
 
 # HyperLogLog sketches with 2^14 registers take at most 16 KB and have a standard error of 0.8%.
 _LOG_REGISTERS = 14
 
-_REACH_TABLE = "customer_sketches"
+CUSTOMER_SKETCHES = Snapshot("customer_sketches", "territory_group string, order_month date, customers binary")
 
 
 def approx_dashboard_counts(spark: SparkSession, source: Source) -> DataFrame:
@@ -35,17 +37,25 @@ def approx_dashboard_counts(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def customer_sketches(tables: SalesTables) -> DataFrame:
-    """One sketch of the ``customers`` of each territory group and month."""
-    orders = grains.with_territory(grains.customer_orders(tables), tables)
-    return orders.groupBy("territory_group", grains.order_month()).agg(_sketch("customer_id").alias("customers"))
+def merge_customer_sketches(orders: DataFrame, target: str) -> None:
+    """Add orders to the one sketch of customers that ``target`` keeps per territory group and month.
+
+    A sketch is not changed by a customer whom it has seen, so deliveries may overlap or repeat.
+    """
+
+    def merge(batch: Batch) -> None:
+        new = orders.groupBy("territory_group", grains.order_month()).agg(_sketch("customer_id"))
+        cells = batch.previous(CUSTOMER_SKETCHES).union(new).groupBy("territory_group", "order_month")
+        batch.write(CUSTOMER_SKETCHES, cells.agg(F.hll_union_agg("customers").alias("customers")))
+
+    BatchStore(orders.sparkSession, target).apply(uuid.uuid4().hex, merge)
 
 
 def stored_customer_reach(spark: SparkSession, target: str) -> DataFrame:
-    """The reach report from the sketches that ``approx_customer_reach`` left in ``target``, and no more."""
+    """Customers per territory group in each month and in the twelve ending with it, from sketches alone."""
     year = Window.partitionBy("territory_group").orderBy(month_index("order_month")).rangeBetween(-11, 0)
-    stored = spark.read.schema("territory_group string, order_month date, customers binary")
-    return stored.parquet(files.join(target, _REACH_TABLE)).select(
+    sketches = BatchStore(spark, target).read(CUSTOMER_SKETCHES)
+    return sketches.select(
         "territory_group",
         "order_month",
         F.hll_sketch_estimate("customers").alias("month_customers"),
@@ -54,9 +64,12 @@ def stored_customer_reach(spark: SparkSession, target: str) -> DataFrame:
 
 
 def approx_customer_reach(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Estimate each region's customers per month and trailing year, from sketches kept in ``target``."""
-    target = target or scratch_folder(spark, "customer-reach")
-    customer_sketches(load_tables(spark, source)).write.mode("overwrite").parquet(files.join(target, _REACH_TABLE))
+    """Estimate each region's distinct customers per month and trailing year.
+
+    With a ``target`` the sketches are kept, so that later sources need to hold only the newest lines.
+    """
+    tables, target = load_tables(spark, source), target or scratch_folder(spark, "customer-reach")
+    merge_customer_sketches(grains.with_territory(grains.customer_orders(tables), tables), target)
     return stored_customer_reach(spark, target)
 
 

@@ -1,0 +1,5 @@
+"""Tests of the library. They need ``TEST_DATA_DIR`` to name the folder with the generated tables."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support")

@@ -69,7 +69,7 @@ AWKWARD_NAMES = [
     "two\nlines",
     "windows\r\nbreak",
     "lone\rreturn",
-    "tab\tand no-break",
+    "tab\tand\N{NO-BREAK SPACE}no-break",
     "Émoji 🚲 Ж",
     "#comment",
     "long " * 900,

@@ -26,12 +26,10 @@ def test_job_matches_its_sql(spark, any_source, job, statement):
     assert_matches_sql(job(spark, any_source), any_source, sql_definition(statement))
 
 
-@pytest.mark.parametrize("database", [None, "default"])
-def test_publishing_replaces_an_earlier_mart(spark, awkward, hand_made, database):
+def test_publishing_replaces_an_earlier_mart(spark, awkward, hand_made):
     for source in awkward, hand_made:
-        register_marts(build_marts(spark, source), database)
-    reader = spark.newSession() if database else spark
-    assert_rows(reader.sql("SELECT count(*), sum(revenue) FROM vw_fact_sales"), [(8, 2350)])
+        register_marts(build_marts(spark, source))
+    assert_rows(spark.sql("SELECT count(*), sum(revenue) FROM vw_fact_sales"), [(8, 2350)])
 
 
 def test_exporting_replaces_earlier_exports_and_nothing_else(spark, awkward, hand_made, tmp_path):

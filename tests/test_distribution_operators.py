@@ -133,15 +133,15 @@ def test_sample_is_drawn_from_the_fact_and_resembles_it(spark, any_source):
 
 def test_sample_depends_on_the_seed_but_not_on_partitioning(spark):
     rows = spark.range(3000).select((F.col("id") % 2).alias("stratum"), (F.col("id") % 700).alias("number"))
-    drawn = rows_of(stratified_sample(rows, "stratum", 20))
-    assert drawn == rows_of(stratified_sample(rows.repartition(3), "stratum", 20))
-    assert drawn != rows_of(stratified_sample(rows, "stratum", 20, seed=1))
+    drawn = rows_of(stratified_sample(rows, "stratum", "number", 20))
+    assert drawn == rows_of(stratified_sample(rows.repartition(3), "stratum", "number", 20))
+    assert drawn != rows_of(stratified_sample(rows, "stratum", "number", 20, seed=1))
 
 
 def test_each_copy_of_a_row_is_as_likely_as_any_other_row(spark):
     number = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
     rows = spark.range(300_000).select((F.col("id") % 100).alias("stratum"), number.alias("number"))
-    drawn = stratified_sample(rows, "stratum", 90).groupBy("stratum").agg(F.count_if(F.col("number") == -1))
+    drawn = stratified_sample(rows, "stratum", "number", 90).groupBy("stratum").agg(F.count_if(F.col("number") == -1))
     copies = [count for _, count in drawn.collect()]
     # Drawing 90 of 3,000 rows, a third of them copies, is hypergeometric: mean 30, deviation 4.4.
     assert np.mean(copies) == pytest.approx(30, abs=1.5)

@@ -4,7 +4,9 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from salesmart import load_tables
 from salesmart.plans import estimates
 from salesmart.plans.estimates.sketches import stored_customer_reach
 from salesmart.plans.marts import fact_sales
@@ -51,7 +53,9 @@ def test_customer_reach_is_answered_from_the_stored_sketches(spark, source, sale
         start = month.replace(year=month.year - 1)
         return set().union(*(ids for (other, when), ids in buyers.items() if other == group and start < when <= month))
 
-    report = rows_of(estimates.approx_customer_reach(spark, source, str(tmp_path)))
+    for overlapping_delivery in F.year("modified_date") <= 2024, F.year("modified_date") >= 2024:
+        tables = load_tables(spark, source).where("order_detail", overlapping_delivery)
+        report = rows_of(estimates.approx_customer_reach(spark, tables, str(tmp_path)))
     assert report == rows_of(stored_customer_reach(spark, str(tmp_path)))
     assert Counter(row[:2] for row in report) == Counter(buyers.keys())
     assert_close_counts((row[2], len(buyers[row[:2]])) for row in report)

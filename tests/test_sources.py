@@ -57,7 +57,7 @@ def test_a_missing_table_is_named(spark, tmp_path):
 
 @pytest.mark.parametrize("single_file", [False, True])
 def test_csv_survives_both_our_reader_and_a_standard_one(spark, tmp_path, single_file):
-    texts = [*AWKWARD_NAMES, "\\", '\\"', '""', ",", "\n", "\r\n", "﻿marked", "\\N", "nul\0byte"]
+    texts = [*AWKWARD_NAMES, "\\", '\\"', '""', ",", "\n", "\r\n", "\N{BYTE ORDER MARK}marked", "\\N", "nul\0byte"]
     rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
     assert csv_files.write_csv(rows, str(tmp_path), "texts", single_file) == len(texts)
     assert_rows(csv_files.read_csv(spark, str(tmp_path), "texts", rows.schema), enumerate(t or None for t in texts))
