@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.text import normalized_name
 from salesmart.operators.joins import join_groups
+from salesmart.operators.lookups import lookup
 from salesmart.plans.marts.extracts import PRODUCT_ATTRIBUTES
 from salesmart.session import ship_with_tasks
 from salesmart.sources import categorizer, files
@@ -102,8 +103,9 @@ def line_text_enrichment(
     )
     service = service or recorded_service(tables.categorizer_reply)
     outcomes = categorize_texts(sold, service, target or scratch_folder(spark, "categorization"))
-    enriched = join_groups(sold, outcomes.drop("error_kind"), ["request_text"])
-    return join_groups(lines, enriched.withColumnRenamed("request_text", "normalized_name"), ["product_id"], "left")
+    enriched = materialize(join_groups(sold, outcomes.drop("error_kind"), ["request_text"]), "enriched-products")
+    named = enriched.withColumnRenamed("request_text", "normalized_name")
+    return lookup(lines, named, ["product_id"], match_nulls=True)
 
 
 def _instalments(pending: DataFrame, size: int) -> Iterator[DataFrame]:

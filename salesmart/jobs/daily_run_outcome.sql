@@ -1,4 +1,6 @@
-WITH gate AS (SELECT min(rule_order) FILTER (NOT passed) AS failed_rule, bool_and(passed) AS ok FROM kpi_validation_gate)
+WITH gate AS (
+    SELECT min(rule_order) FILTER (NOT passed) AS failed_rule, bool_and(passed) AS ok FROM kpi_validation_gate
+)
 SELECT if(ok, 'SUCCESS', 'FAILED') AS status, failed_rule,
        if(ok, (SELECT DATE '$as_of' - latest_order_date > 2 FROM base_kpi), NULL) AS is_stale,
        ok::BIGINT AS kpi_rows,

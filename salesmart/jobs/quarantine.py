@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators.joins import join_groups
+from salesmart.operators.lookups import lookup
 from salesmart.operators.profiling import duplicate_keys
 from salesmart.plans.marts import grains
 from salesmart.plans.quality.checks import has_invalid_quantity, has_invalid_revenue
@@ -16,8 +16,8 @@ def lines_with_defects(tables: SalesTables) -> DataFrame:
     """Every raw line with ``reasons``: the checks that it fails, joined by commas; empty if none."""
     lines = tables.order_detail
     headers = tables.order_header.select("order_id", F.isnull("customer_id").alias("lacks_customer"))
-    counted = join_groups(lines, duplicate_keys(lines, ["line_id"]), ["line_id"], "left")
-    linked = grains.with_product(counted.join(headers, "order_id", "left"), tables, "product_category")
+    counted = lookup(lines, duplicate_keys(lines, ["line_id"]), ["line_id"], match_nulls=True)
+    linked = grains.with_product(lookup(counted, headers, ["order_id"], key_source=lines), tables, "product_category")
     defects = {
         "no_header": F.isnull("lacks_customer"),
         "null_customer": F.col("lacks_customer"),
@@ -39,6 +39,6 @@ def defective_line_quarantine(spark: SparkSession, source: Source, target: str |
     One pass replaces both outputs: ``checked_lines/verdict=accepted`` and ``.../verdict=quarantined``.
     """
     verdict = F.when(F.col("reasons") == "", "accepted").otherwise("quarantined")
-    judged = lines_with_defects(load_tables(spark, source)).withColumn("verdict", verdict)
-    stored = replace_table(judged, target or scratch_folder(spark, "quarantine"), "checked_lines", ["verdict"])
+    checked = lines_with_defects(load_tables(spark, source)).withColumn("verdict", verdict)
+    stored = replace_table(checked, target or scratch_folder(spark, "quarantine"), "checked_lines", ["verdict"])
     return stored.where(F.col("verdict") == "quarantined").drop("verdict")

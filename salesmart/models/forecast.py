@@ -23,7 +23,8 @@ def category_revenue_forecast(spark: SparkSession, source: Source) -> DataFrame:
     with the company's. With less than a year of history the forecast is the mean month so far.
     """
     orders = grains.order_category_totals(load_tables(spark, source))
-    monthly = orders.groupBy("product_category", grains.order_month()).agg(*sums("revenue"), F.count("*").alias("orders"))
+    months = orders.groupBy("product_category", grains.order_month())
+    monthly = months.agg(*sums("revenue"), F.count("*").alias("orders"))
 
     category, company = Window.partitionBy("is_backtest", "product_category"), Window.partitionBy("is_backtest")
     past_orders = F.sum("past_orders").over(category)

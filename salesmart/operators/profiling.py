@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.amounts import total
-from salesmart.operators.joins import join_groups
+from salesmart.operators.lookups import lookup
 
 
 def table_shape(rows: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def duplicate_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every row whose key occurs more than once, the first included. Null keys match each other."""
-    return join_groups(rows, duplicate_keys(rows, keys), keys, "left_semi")
+    return lookup(rows, duplicate_keys(rows, keys), keys, "left_semi", match_nulls=True)
 
 
 def duplicate_row_count(rows: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from salesmart.functions.amounts import ratio
 from salesmart.functions.hashing import fingerprint
 from salesmart.operators.distribution import box_stats, histogram, measure_frequencies
 from salesmart.operators.joins import join_groups
+from salesmart.operators.lookups import lookup
 from salesmart.operators.profiling import table_shape, value_counts
 from salesmart.operators.quantiles import QUARTERS, frequencies, quartile, quartiles
 from salesmart.operators.sampling import stratified_sample
@@ -20,7 +21,7 @@ MEASURES = ("revenue", "order_qty")
 
 def count_by_category(sales: DataFrame, tables: SalesTables) -> DataFrame:
     """``line_count`` per named category. Sales are counted per product before any category is looked up."""
-    products = grains.with_product(sales.groupBy("product_id").count(), tables, "product_category")
+    products = sales.groupBy("product_id").count().join(grains.product_hierarchy(tables), "product_id", "left")
     return value_counts(products, "product_category", weight="count").withColumnRenamed("row_count", "line_count")
 
 
@@ -69,7 +70,7 @@ def stratified_fact_sample(spark: SparkSession, source: Source, size: int = 1000
     tables = load_tables(spark, source)
     lines = grains.valid_lines(tables).drop("modified_date")
     lines = lines.withColumn("line_key", fingerprint(*lines.columns))
-    sales = grains.with_product(grains.with_order(lines, tables), tables, "product_category")
+    sales = grains.with_product(grains.as_sales(lines, tables), tables, "product_category")
     drawn = materialize(stratified_sample(sales, "product_category", "line_key", size, seed), "drawn-sales")
-    winners = lines.join(drawn, "line_key", "left_semi").distinct().join(drawn.drop("product_category"), "line_key")
-    return as_fact(grains.with_order(winners, tables), tables, "sample_weight")
+    winners = lookup(lines, drawn, ["line_key"], "left_semi").distinct().join(drawn, "line_key")
+    return as_fact(grains.with_order(winners.drop("product_category"), tables), tables, "sample_weight")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.operators.lookups import lookup
 from salesmart.sources.tables import Source, load_tables
 
 PRODUCT_ATTRIBUTES = ("product_name", "product_number", "color", "product_class", "product_style")
@@ -9,7 +10,7 @@ PRODUCT_ATTRIBUTES = ("product_name", "product_number", "color", "product_class"
 
 def pair_with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The lines that have a header, with its time and customer."""
-    return lines.join(headers, "order_id").select(
+    return lookup(lines, headers, ["order_id"], "inner").select(
         "order_id", "order_date", "customer_id", "product_id", "order_qty", "unit_price", "line_total"
     )
 
@@ -24,4 +25,4 @@ def line_product_attributes(spark: SparkSession, source: Source) -> DataFrame:
     """Every raw line with its product's descriptive attributes, null for an unknown product."""
     tables = load_tables(spark, source)
     lines = tables.order_detail
-    return lines.join(tables.product, "product_id", "left").select(*lines.columns, *PRODUCT_ATTRIBUTES)
+    return lookup(lines, tables.product, ["product_id"]).select(*lines.columns, *PRODUCT_ATTRIBUTES)

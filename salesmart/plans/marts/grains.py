@@ -6,15 +6,14 @@ and zero or negative totals are reported by the quality checks, but they stay in
 Spark cannot drop an unused left join, so reports don't select from the full fact. They add only
 the dimensions that they use, and where they can they total an order's lines before looking up the
 order. That shuffles a fraction of the rows and leaves nothing of a huge order to skew the join.
-
-No join here forces a broadcast. Spark broadcasts a dimension that it measures to be small, and
-otherwise shuffles it and splits the partitions of hot keys.
+Joins that must see every line go through ``lookup``, which deals with hot keys.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_start
+from salesmart.operators.lookups import lookup
 from salesmart.sources.tables import SalesTables
 
 
@@ -29,24 +28,32 @@ def product_hierarchy(tables: SalesTables) -> DataFrame:
     return _with_hierarchy(tables.product, tables)
 
 
-def with_order(rows: DataFrame, tables: SalesTables) -> DataFrame:
-    """Add ``order_date`` (a date), ``customer_id`` and ``territory_id``; drop rows of unknown orders."""
-    return rows.join(tables.order_header.withColumn("order_date", F.to_date("order_date")), "order_id")
+def with_order(totals: DataFrame, tables: SalesTables) -> DataFrame:
+    """Add ``order_date`` (a date), ``customer_id`` and ``territory_id`` to totals of known orders."""
+    return totals.join(_orders(tables), "order_id")
+
+
+def as_sales(lines: DataFrame, tables: SalesTables) -> DataFrame:
+    """Like ``with_order``, for single lines, of which one order can have any number."""
+    return lookup(lines, _orders(tables), ["order_id"], "inner", key_source=tables.order_detail)
 
 
-def with_product(rows: DataFrame, tables: SalesTables, *columns: str) -> DataFrame:
+def with_product(lines: DataFrame, tables: SalesTables, *columns: str) -> DataFrame:
     """Add columns of the product hierarchy, null for a null or unknown product."""
-    return _with_hierarchy(rows.join(tables.product, "product_id", "left"), tables).select(*rows.columns, *columns)
+    own_columns = [column for column in columns if column in tables.product.columns]
+    products = tables.product.select("product_id", "subcategory_id", *own_columns)
+    linked = lookup(lines, products, ["product_id"], key_source=tables.order_detail)
+    return _with_hierarchy(linked, tables).select(*lines.columns, *columns)
 
 
 def with_territory(rows: DataFrame, tables: SalesTables) -> DataFrame:
     """Add ``territory_name`` and ``territory_group``, null for a null or unknown territory."""
-    return rows.join(tables.territory.drop("country_region_code"), "territory_id", "left")
+    return lookup(rows, tables.territory, ["territory_id"]).drop("country_region_code")
 
 
 def sales(tables: SalesTables) -> DataFrame:
     """One row per sale, with the ids of its dimensions but none of their names."""
-    return with_order(valid_lines(tables), tables)
+    return as_sales(valid_lines(tables), tables)
 
 
 def categorized_sales(tables: SalesTables) -> DataFrame:
@@ -87,11 +94,12 @@ def order_month() -> Column:
     return month_start("order_date").alias("order_month")
 
 
+def _orders(tables: SalesTables) -> DataFrame:
+    return tables.order_header.withColumn("order_date", F.to_date("order_date"))
+
+
 def _with_hierarchy(rows: DataFrame, tables: SalesTables) -> DataFrame:
-    # Joined one by one, each table has a size that Spark knows. A flattened hierarchy has only a wild
-    # estimate, and Spark would shuffle all the lines before it found out that it could broadcast.
-    return (
-        rows.join(tables.product_subcategory, "subcategory_id", "left")
-        .join(tables.product_category, "category_id", "left")
-        .withColumnsRenamed({"subcategory_name": "product_subcategory", "category_name": "product_category"})
-    )
+    # Joined one by one, each table has a known size. A flattened hierarchy would have only a wild estimate.
+    filed = lookup(rows, tables.product_subcategory, ["subcategory_id"])
+    linked = lookup(filed, tables.product_category, ["category_id"])
+    return linked.withColumnsRenamed({"subcategory_name": "product_subcategory", "category_name": "product_category"})

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.functions.amounts import MONEY, expected_line_total, sums, total
+from salesmart.functions.amounts import MONEY, expected_line_total, total
 from salesmart.plans.marts import grains
 from salesmart.plans.quality.checks import has_invalid_quantity
 from salesmart.sources.tables import Source, load_tables

@@ -19,7 +19,7 @@ def duplicate_order_product_rows(spark: SparkSession, source: Source) -> DataFra
     """Every fact row whose order holds the same product more than once."""
     tables = load_tables(spark, source)
     repeated = duplicate_rows(grains.valid_lines(tables), ["order_id", "product_id"])
-    return as_fact(grains.with_order(repeated, tables), tables)
+    return as_fact(grains.as_sales(repeated, tables), tables)
 
 
 def duplicate_revenue_impact(spark: SparkSession, source: Source) -> DataFrame:

@@ -19,7 +19,8 @@ def product_performance(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("product_id")
         .agg(*sums("revenue", "units"), F.count("*").alias("orders"))
     )
-    products = materialize(grains.with_product(sold, tables, "product_name", "product_category"), "products")
+    names = grains.product_hierarchy(tables).select("product_id", "product_name", "product_category")
+    products = materialize(sold.join(names, "product_id", "left"), "products")
     categories = products.groupBy("product_category").agg(F.sum("revenue").alias("category_revenue"))
     return join_groups(products, categories, ["product_category"]).select(
         "product_id",

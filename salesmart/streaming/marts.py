@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from salesmart.operators.lookups import lookup
 from salesmart.plans.marts.extracts import pair_with_headers
 from salesmart.plans.marts.star_schema import fact_sales
 from salesmart.sources import files
@@ -44,7 +45,7 @@ def refresh_order_lines(lines: DataFrame, headers: DataFrame, target: str) -> St
         known = batch.previous(HEADERS).union(new_headers)
         unpaired = batch.previous(WAITING_LINES).unionByName(arrived.where("NOT is_header").select(*lines.columns))
         batch.write(ORDER_LINES, pair_with_headers(unpaired, known))
-        batch.write(WAITING_LINES, unpaired.join(known, "order_id", "left_anti"))
+        batch.write(WAITING_LINES, lookup(unpaired, known, ["order_id"], "left_anti"))
 
     both = lines.withColumn("is_header", F.lit(False)).unionByName(
         headers.withColumn("is_header", F.lit(True)), allowMissingColumns=True

@@ -13,11 +13,15 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from salesmart.operators.lookups import BROADCAST_LIMIT_SETTING
 from salesmart.sources.schemas import SCHEMAS
 
 # The Spark type that corresponds to each DuckDB type whose name differs.
 SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
+# Settings under which small tables are planned as large ones would be.
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_LIMIT_SETTING: "0"}
+
 
 def generated_tables(scale: str) -> str:
     """The folder with the generated tables of one size, such as ``sf0.001``."""
@@ -26,7 +30,8 @@ def generated_tables(scale: str) -> str:
 
 def line(order_id, line_id, product_id, total, qty=1, price=None, discount=0, modified="2024-01-01"):
     """An ``order_detail`` row. The price defaults to the total."""
-    return order_id, line_id, product_id, qty, round(total or 0, 4) if price is None else price, discount, total, modified
+    price = round(total or 0, 4) if price is None else price
+    return order_id, line_id, product_id, qty, price, discount, total, modified
 
 
 def product(product_id, name, subcategory_id=None, product_class=None, color=None):
@@ -37,7 +42,7 @@ def product(product_id, name, subcategory_id=None, product_class=None, color=Non
 def write_table(path: Path, table: str, rows: Iterable[Sequence]) -> None:
     """Write rows as a Parquet file. Decimals and timestamps may be given as numbers and text."""
     schema = to_arrow_schema(SCHEMAS[table])
-    records = [{field.name: _typed(value, field.type) for field, value in zip(schema, row, strict=True)} for row in rows]
+    records = [{field.name: _typed(cell, field.type) for field, cell in zip(schema, row, strict=True)} for row in rows]
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(records, schema), path)
 
@@ -49,6 +54,11 @@ def write_tables(folder: Path, **rows: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan; once the result has been collected, as adaptive execution left it."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """The rows as tuples, in a fixed order."""
     return _ordered(result.collect())

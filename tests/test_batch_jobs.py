@@ -92,7 +92,8 @@ def test_upsert_keeps_each_lines_newest_version(spark, any_source, tmp_path):
     # The last delivery repeats the first under a new number.
     for delivery, part in enumerate((1, 2, 0, 1)):
         incremental.merge_line_versions(lines.where(delivery_number(lines) == part), delivery, str(tmp_path))
-    assert_matches_sql(incremental.read_current_lines(spark, str(tmp_path)), any_source, sql_definition("current_lines"))
+    stored = incremental.read_current_lines(spark, str(tmp_path))
+    assert_matches_sql(stored, any_source, sql_definition("current_lines"))
 
 
 def test_upsert_ignores_an_older_version_and_leaves_distant_lines_alone(spark, tmp_path):

@@ -25,7 +25,7 @@ def test_a_report_is_saved_with_its_parameters(spark, hand_made, tmp_path):
     assert read_csv(spark, str(tmp_path), "fact_shape", "row_count int, column_count int").collect() == [(8, 14)]
 
 
-def test_a_report_is_shown_from_a_database_named_in_the_environment(spark, hand_made, database, tmp_path, monkeypatch, capsys):
+def test_database_settings_can_come_from_the_environment(spark, hand_made, database, tmp_path, monkeypatch, capsys):
     append_rows(load_tables(spark, hand_made).territory, database, "territory")
     monkeypatch.setenv("SALES_DATABASE_URL", database.url)
     (tmp_path / "source.toml").write_text('url = { env = "SALES_DATABASE_URL" }')

@@ -128,7 +128,8 @@ def test_sample_is_drawn_from_the_fact_and_resembles_it(spark, any_source):
         assert sum(row.sample_weight for row in drawn) == pytest.approx(len(rows))
         for column in ("revenue", "order_date"):
             whole, part = (sorted(row[column] for row in some) for some in (rows, drawn))
-            assert max(abs(bisect_right(whole, v) / len(whole) - bisect_right(part, v) / len(part)) for v in whole) <= 0.08
+            gaps = [bisect_right(whole, value) / len(whole) - bisect_right(part, value) / len(part) for value in whole]
+            assert max(map(abs, gaps)) <= 0.08
 
 
 def test_sample_depends_on_the_seed_but_not_on_partitioning(spark):

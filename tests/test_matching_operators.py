@@ -85,7 +85,8 @@ def test_short_texts_match_within_one_code_point(spark):
 def test_an_edit_is_found_at_any_place_in_a_long_text(spark, length):
     text = "".join(random.Random(length).choices("abc", k=length))
     places = {at for at in (0, 1, 126, 127, 128, 129, length // 2, length - 1, length) if at <= length}
-    edited = {text[:at] + new + text[at + cut :] for at in places for new, cut in (("x", 0), ("x", 1), ("", 1), ("xy", 1))}
+    edits = ("x", 0), ("x", 1), ("", 1), ("xy", 1)
+    edited = {text[:at] + inserted + text[at + removed :] for at in places for inserted, removed in edits}
     result = nearest_within_one_edit(
         spark.createDataFrame([(variant,) for variant in edited], "text string"),
         spark.createDataFrame([(text, 1)], "text string, match long"),
@@ -95,8 +96,9 @@ def test_an_edit_is_found_at_any_place_in_a_long_text(spark, length):
 
 def test_unmapped_products_get_the_category_of_their_nearest_name(spark, any_source):
     named = [row for row in dim_product(spark, any_source).collect() if row.product_name]
-    mapped = [(p.product_name.lower(), p.product_id, p.product_category) for p in named if p.product_category is not None]
-    matches = {p.product_id: nearest(p.product_name.lower(), mapped) for p in named if p.product_category is None}
+    entries = [(p.product_name.lower(), p.product_id, p.product_category) for p in named]
+    mapped = [entry for entry in entries if entry[2] is not None]
+    matches = {product_id: nearest(name, mapped) for name, product_id, category in entries if category is None}
     expected = [(product_id, best[1], best[0], best[2]) for product_id, best in matches.items() if best]
     assert_rows(match_unmapped_products(spark, any_source), expected)
 

@@ -185,8 +185,13 @@ def test_segments_are_compact_and_repeatable(spark, medium, configure):
 def test_segments_describe_every_customer(spark, any_source):
     histories, latest = customer_histories(spark, any_source)
     expected = [
-        (key, (latest - max(s.order_date for s in sales)).days, len({s.order_id for s in sales}), sum(s.revenue for s in sales))
-        for key, sales in histories.items()
+        (
+            customer,
+            (latest - max(sale.order_date for sale in sales)).days,
+            len({sale.order_id for sale in sales}),
+            sum(sale.revenue for sale in sales),
+        )
+        for customer, sales in histories.items()
     ]
     segments = models.customer_segments(spark, any_source).where("segment_id BETWEEN 1 AND 5")
     assert_rows(segments.drop("segment_id"), expected)

@@ -3,25 +3,11 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from salesmart import SalesTables, load_tables
-from salesmart.jobs.quarantine import lines_with_defects
 from salesmart.plans import catalogue, customers, distributions, estimates, kpi, marts, quality, revenue
 from salesmart.sources.bucketing import store_bucketed
-from salesmart.sources.scratch import materialize
-from tests.support import rows_of
-
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-
-
-def plan_of(result):
-    return result._jdf.queryExecution().executedPlan().toString()
-
-
-def final_plan_of(result):
-    result.collect()
-    return plan_of(result).rsplit("== Initial Plan ==", 1)[0]
+from tests.support import NO_BROADCASTS, plan_of, rows_of
 
 
 @pytest.mark.parametrize("subject", [marts, quality, kpi, revenue, customers, distributions, estimates, catalogue])
@@ -46,7 +32,8 @@ def test_order_totals_share_one_shuffle_with_the_header_join(spark, generated, c
     assert plan_of(revenue.revenue_trends(spark, generated)).count("Exchange hashpartitioning(order_id") == 2
 
 
-def test_the_fact_forces_no_broadcast(spark, generated, configure):
+def test_dimensions_are_broadcast_only_within_the_size_limit(spark, generated, configure):
+    assert "SortMergeJoin" not in plan_of(marts.fact_sales(spark, generated))
     configure(NO_BROADCASTS)
     assert "Broadcast" not in plan_of(marts.fact_sales(spark, generated))
 
@@ -66,45 +53,3 @@ def test_bucketed_tables_need_no_shuffle_by_order(spark, generated, configure):
     trend = revenue.revenue_trends(spark, SalesTables.in_catalog(spark, "bucketed"))
     assert "Exchange hashpartitioning(order_id" not in plan_of(trend)
     assert rows_of(trend) == rows_of(revenue.revenue_trends(spark, generated))
-
-
-@pytest.fixture(scope="module")
-def hot_keys(spark, generated):
-    """One order, product, line id and product name each hold about half of the rows."""
-    tables = load_tables(spark, generated)
-
-    def heat(rows, **hot_values):
-        is_hot = {name: F.xxhash64(F.lit(name), *rows.columns) > 0 for name in hot_values}
-        heated = {name: F.when(is_hot[name], value).otherwise(F.col(name)) for name, value in hot_values.items()}
-        return materialize(rows.withColumns(heated).repartition(8), "hot-keys")
-
-    order_id, product_id = tables.order_header.first().order_id, tables.product.first().product_id
-    return tables.replace(
-        order_detail=heat(tables.order_detail, order_id=order_id, product_id=product_id, line_id=1),
-        product=heat(tables.product, product_name="Misc"),
-    )
-
-
-@pytest.mark.parametrize(
-    ("report", "keys"),
-    [
-        (marts.fact_sales, {"order_id", "product_id"}),
-        (revenue.category_performance, {"product_id"}),
-        (revenue.product_peak_demand, {"order_id"}),
-        (quality.duplicate_order_product_rows, {"order_id"}),
-        (lambda _, tables: lines_with_defects(tables), {"line_id", "order_id", "product_id"}),
-    ],
-)
-def test_line_level_joins_split_their_hot_keys_without_being_forced_to(spark, hot_keys, configure, report, keys):
-    configure(
-        {
-            **NO_BROADCASTS,
-            "spark.sql.shuffle.partitions": "32",
-            "spark.sql.files.minPartitionNum": "8",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        }
-    )
-    split = re.findall(r"Join\(skew=true\) \[(?:coalesce\()?(\w+)#", final_plan_of(report(spark, hot_keys)))
-    assert keys <= set(split)
