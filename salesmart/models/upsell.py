@@ -7,10 +7,11 @@ from salesmart.functions.amounts import ratio, total
 from salesmart.models.holdout import HORIZON_DAYS, latest_order_day
 from salesmart.operators.cooccurrence import frequent_pairs
 from salesmart.operators.joins import join_groups
+from salesmart.operators.lookups import lookup
 from salesmart.operators.ranking import with_running_totals
 from salesmart.plans.marts import grains
 from salesmart.sources.scratch import materialize
-from salesmart.sources.tables import Source, load_tables
+from salesmart.sources.tables import SalesTables, Source, load_tables
 
 # A rule "orders with a also hold b" needs this many orders and this confidence.
 _MIN_RULE_ORDERS = 3
@@ -32,15 +33,14 @@ def upsell_recommendations(
     ``holdout_days`` are kept from the model, and ``is_hit`` tells whether the customer bought the product
     in them. Pass 0 to recommend from all history.
     """
-    tables = load_tables(spark, source)
-    sold = materialize(grains.order_product_totals(tables).select("order_id", "order_date", *_PURCHASE), "sold")
+    sold = _sold_products(load_tables(spark, source))
     is_history = F.col("order_date") <= F.date_sub(latest_order_day(sold), holdout_days)
-    purchases = sold.where(F.col("customer_id").isNotNull())
-    history = join_groups(purchases.where(is_history), tables.product.select("product_id"), ["product_id"], "left_semi")
+    purchases = sold.where(F.col("is_listed") & F.col("customer_id").isNotNull())
+    history = purchases.where(is_history)
     owned = materialize(history.select(*_PURCHASE).distinct(), "owned-products")
     popularity = _popularity(owned)
 
-    suggested = join_groups(owned.toDF("customer_id", "bought"), _rules(history), ["bought"]).drop("bought")
+    suggested = lookup(owned.toDF("customer_id", "bought"), _rules(history), ["bought"], "inner").drop("bought")
     candidates = (
         suggested.unionByName(_popular_candidates(owned, popularity, slots), allowMissingColumns=True)
         .groupBy(*_PURCHASE)
@@ -60,6 +60,13 @@ def upsell_recommendations(
     )
 
 
+def _sold_products(tables: SalesTables) -> DataFrame:
+    """One stored row per order and product. ``is_listed`` is true for a product in the catalogue."""
+    catalogue = tables.product.select("product_id", F.lit(True).alias("is_listed"))
+    sold = lookup(grains.order_product_totals(tables), catalogue, ["product_id"], key_source=tables.order_detail)
+    return materialize(sold.select("order_id", "order_date", "is_listed", *_PURCHASE), "sold-products")
+
+
 def _rules(history: DataFrame) -> DataFrame:
     """``bought``, ``product_id`` and ``confidence``, as a decimal so that its sums don't depend on order."""
     pairs = frequent_pairs(history.select("order_id", "product_id").toDF("basket", "item"), _MIN_RULE_ORDERS)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import join_groups
+from salesmart.operators.lookups import lookup
 from salesmart.sources.scratch import materialize
 
 
@@ -20,13 +21,12 @@ def frequent_pairs(items: DataFrame, min_baskets: int, tile_size: int = 128) ->
 
     ``items`` has one row per ``basket`` and ``item``. It is read several times, so it should be stored.
     """
-    support = items.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
-    eligible = join_groups(items, support, ["item"], "left_semi")
-    wide_baskets = items.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > tile_size)
-    ordinary = join_groups(eligible, wide_baskets, ["basket"], "left_anti")
-    wide = materialize(join_groups(eligible, wide_baskets, ["basket"]), "wide-baskets")
+    support = _stored_counts(items, "item", "baskets", at_least=min_baskets)
+    wide_baskets = _stored_counts(items, "basket", "size", at_least=tile_size + 1)
+    ordinary = lookup(items, wide_baskets, ["basket"], "left_anti")
+    wide = materialize(lookup(items, wide_baskets, ["basket"], "inner"), "wide-baskets")
 
-    sightings = _pairs_of_single_tiles(ordinary)
+    sightings = _pairs_of_single_tiles(lookup(ordinary, support, ["item"], "left_semi", key_source=items))
     if wide.isEmpty():
         pairs = _count(sightings)
     else:
@@ -43,6 +43,10 @@ def frequent_pairs(items: DataFrame, min_baskets: int, tile_size: int = 128) ->
     return pairs
 
 
+def _stored_counts(items: DataFrame, key: str, name: str, at_least: int) -> DataFrame:
+    return materialize(items.groupBy(key).agg(F.count("*").alias(name)).where(F.col(name) >= at_least), name)
+
+
 def _count(sightings: DataFrame) -> DataFrame:
     return sightings.groupBy("item_a", "item_b").agg(F.count("*").alias("together"))
 

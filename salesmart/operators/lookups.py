@@ -1,4 +1,4 @@
-"""Joining many rows to a table with one row per key, however large it is and however hot a key.
+"""Joining many rows to a table with few rows per key, however large it is and however hot a key.
 
 A table of checked size is broadcast. A larger one is shuffled, with the hot keys salted. Adaptive
 execution alone is not enough for those: it judges skew by compressed bytes, and a mass of identical

@@ -1,6 +1,5 @@
 """The marts and reports, by subject.
 
-A report is a function of ``(spark, source)`` that returns a DataFrame and changes nothing. ``source``
-is a folder of Parquet tables, a ``Database`` or ``SalesTables``. Each subject lists its reports in
-``__all__``.
+A report is a function of ``(spark, source)`` that returns a DataFrame. ``source`` is a folder of
+Parquet tables, a ``Database`` or ``SalesTables``. Each subject lists its reports in ``__all__``.
 """

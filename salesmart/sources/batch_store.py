@@ -132,8 +132,8 @@ class Batch:
         schema = files.as_struct(table.schema)
         rows = rows.to(schema)
         if isinstance(table, KeyedTable):
-            # Rebalancing gives each range few files, yet lets several tasks write a large one.
-            ranged = rows.withColumn(_KEY_RANGE, table.key_range).hint("rebalance", _KEY_RANGE)
+            # This gives each range few files, yet lets several tasks write a large one.
+            ranged = rows.withColumn(_KEY_RANGE, table.key_range).repartitionByRange(_KEY_RANGE, table.key)
             ranged.write.partitionBy(_KEY_RANGE).parquet(path)
         else:
             rows.write.parquet(path)

@@ -31,25 +31,24 @@ class Database:
         return {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000", **self.properties}
 
 
-def read_table(
-    spark: SparkSession, database: Database, table: str, partition_by: str | None = None
-) -> DataFrame:
+def read_table(spark: SparkSession, database: Database, table: str, partition_by: str | None = None) -> DataFrame:
     """Extract a whole table or view.
 
     With ``partition_by``, an integer column that should be indexed, the connections each read one range
     of it. The ranges are cut to hold similar numbers of rows, and together cover every value and null.
     """
-    predicates = _balanced_ranges(spark, database, table, partition_by) if partition_by else None
-    rows = spark.read.jdbc(database.url, table, predicates=predicates, properties=database.options)
-    _require_utc_for_timestamps(rows)
-    return rows
+    return _extract(spark, database, table, _balanced_ranges(spark, database, table, partition_by))
 
 
 def read_query(
-    spark: SparkSession, database: Database, query: str, partition_by: str | None = None
+    spark: SparkSession, database: Database, query: str, partition_by: str | None = None, key_table: str | None = None
 ) -> DataFrame:
-    """Have the database evaluate a ``SELECT`` in its own dialect, and extract the result."""
-    return read_table(spark, database, f"({query.strip().rstrip(';')}\n) source_query", partition_by)
+    """Have the database evaluate a ``SELECT`` in its own dialect, and extract the result like a table.
+
+    Name the ``key_table`` that ``partition_by`` comes from, and the ranges are cut without running the query.
+    """
+    relation = f"({query.strip().rstrip(';')}\n) source_query"
+    return _extract(spark, database, relation, _balanced_ranges(spark, database, key_table or relation, partition_by))
 
 
 def append_rows(rows: DataFrame, database: Database, table: str) -> None:
@@ -59,6 +58,12 @@ def append_rows(rows: DataFrame, database: Database, table: str) -> None:
     rows.write.jdbc(database.url, table, mode="append", properties=options)
 
 
+def _extract(spark: SparkSession, database: Database, relation: str, predicates: list[str] | None) -> DataFrame:
+    rows = spark.read.jdbc(database.url, relation, predicates=predicates, properties=database.options)
+    _require_utc_for_timestamps(rows)
+    return rows
+
+
 def _require_utc_for_timestamps(rows: DataFrame) -> None:
     """JDBC passes timestamps through the JVM's own zone. Any but UTC would move orders to other days."""
     if all(kind != "timestamp_ntz" for _, kind in rows.dtypes):
@@ -69,14 +74,14 @@ def _require_utc_for_timestamps(rows: DataFrame) -> None:
         raise RuntimeError(f"JDBC would shift timestamps in the JVM time zone {zone}; start Spark with TZ=UTC")
 
 
-def _balanced_ranges(spark: SparkSession, database: Database, table: str, key: str) -> list[str] | None:
+def _balanced_ranges(spark: SparkSession, database: Database, table: str, key: str | None) -> list[str] | None:
     """One predicate per connection, or None if there is nothing to share.
 
     Spark's own partitioning takes equal steps from the lowest to the highest key, which gives one
     connection nearly everything if a few keys lie far out. So it is used only to scan the key column,
     and the extract is cut at that column's quantiles.
     """
-    if database.connections == 1:
+    if key is None or database.connections == 1:
         return None
     bounds = f"SELECT MIN({key}) AS low_key, MAX({key}) AS high_key FROM {table}"
     low, high = read_query(spark, database, bounds).first()

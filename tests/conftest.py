@@ -12,10 +12,18 @@ from tests.support import generated_tables, write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
+    java_options = [
+        "-Duser.timezone=UTC",
+        f"-Dderby.stream.error.file={folder / 'derby.log'}",
+        # Thousands of tiny jobs finish before the optimizing compiler could pay off.
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    ]
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.buffer.pageSize": "1m",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Duser.timezone=UTC -Dderby.stream.error.file={folder / 'derby.log'}",
+        "spark.driver.extraJavaOptions": " ".join(java_options),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
     }

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart import Database, SalesTables, load_tables
+from salesmart.plans.marts import line_product_attributes
 from salesmart.plans.quality import load_source_tables
 from salesmart.plans.revenue import revenue_trends
 from salesmart.sources import csv_files
@@ -103,6 +104,16 @@ def test_query_runs_in_the_database_and_may_be_empty(spark, database):
     assert_rows(read_query(spark, database, 'SELECT * FROM numbers WHERE "id" < 0 -- none', '"id"'), [])
 
 
+def test_a_join_is_extracted_in_parallel_with_its_text_unchanged(spark, awkward, database):
+    tables = load_tables(spark, awkward)
+    append_rows(storable(tables.order_detail), database, "lines")
+    append_rows(tables.product, database, "products")
+    query = 'SELECT "line_id", "product_name" FROM lines LEFT JOIN products USING ("product_id")'
+    extract = read_query(spark, database, query, '"line_id"', key_table="lines")
+    assert extract.rdd.getNumPartitions() == database.connections
+    assert_rows(extract, line_product_attributes(spark, tables).select(*extract.columns).collect())
+
+
 def test_reports_run_on_a_database_with_its_own_names(spark, hand_made, database):
     tables = load_tables(spark, hand_made)
     append_rows(tables.order_header.toDF("NR", "PLACED", "BUYER", "REGION"), database, "orders")
