@@ -66,7 +66,10 @@ def _daily_run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
     report, options = REPORTS[arguments.name], tomllib.loads("\n".join(arguments.set))
-    if "as_of" in inspect.signature(report).parameters:
+    _, _, *parameters = inspect.signature(report).parameters
+    if not options.keys() <= set(parameters):
+        raise SystemExit(f"The parameters of {arguments.name} are: {', '.join(parameters) or 'none'}")
+    if "as_of" in parameters:
         options.setdefault("as_of", date.today())
     result = report(spark, arguments.source, **options)
     if arguments.output is None:
@@ -119,15 +122,18 @@ def _source(location: str) -> Source:
     return Database(**_settings(location)) if location.endswith(".toml") else location
 
 
+# Required options that several commands share.
+_OPTIONS = {
+    "source": {"type": _source, "help": "a folder of Parquet tables, or a .toml file with database settings"},
+    "target": {"help": "the folder in which the job keeps its outputs"},
+    "lines": {"help": "a folder of order line files"},
+    "headers": {"help": "a folder of order header files"},
+    "delivery": {"type": int, "help": "the delivery's number; a number is merged only once"},
+    "service": {"type": _settings, "help": "a .toml file with the service's url and headers"},
+}
+
+
 def _parser() -> argparse.ArgumentParser:
-    shared = {
-        "source": {"type": _source, "help": "a folder of Parquet tables, or a .toml file with database settings"},
-        "target": {"help": "the folder in which the job keeps its outputs"},
-        "lines": {"help": "a folder of order line files"},
-        "headers": {"help": "a folder of order header files"},
-        "delivery": {"type": int, "help": "the delivery's number; a number is merged only once"},
-        "service": {"type": _settings, "help": "a .toml file with the service's url and headers"},
-    }
     parser = argparse.ArgumentParser(prog="salesmart", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
@@ -135,7 +141,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=summary, description=summary)
         subparser.set_defaults(run=run)
         for option in required:
-            subparser.add_argument(f"--{option}", required=True, **shared[option])
+            subparser.add_argument(f"--{option}", required=True, **_OPTIONS[option])
         return subparser
 
     command("list", None, "list the reports")

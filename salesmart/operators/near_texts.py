@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.hashing import fingerprint
+from salesmart.operators.joins import join_groups
 
 # Patterns are hashed block by block, so a long text is not copied once for each of its characters.
 _BLOCK_LENGTH = 128
@@ -22,9 +23,9 @@ def nearest_within_one_edit(wanted: DataFrame, candidates: DataFrame) -> DataFra
     """
     wanted = wanted.select("text").distinct().withColumn("text_id", fingerprint(F.col("text")))
     # One edit leaves one half of a text intact. This cheap test spares most candidates the expansion.
+    wanted_halves = wanted.select(F.explode(_halves()).alias("half")).distinct()
     plausible = (
-        candidates.withColumn("half", F.explode(_halves()))
-        .join(wanted.select(F.explode(_halves()).alias("half")).distinct(), "half", "left_semi")
+        join_groups(candidates.withColumn("half", F.explode(_halves())), wanted_halves, ["half"], "left_semi")
         .groupBy("text")
         .agg(F.min("match").alias("match"))
     )

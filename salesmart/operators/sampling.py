@@ -22,7 +22,7 @@ def stratified_sample(rows: DataFrame, by: str, key: str, size: int, seed: int =
     strata = keys.groupBy(by).agg(F.sum("copies").alias("stratum_rows"))
 
     def ticket_gap(copies_drawn: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), key, copies_drawn), 12) + 0.5) / 2.0**52
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), by, key, copies_drawn), 12) + 0.5) / 2.0**52
         return -F.log(uniform) / (F.col("copies") - copies_drawn)
 
     # Only about this many rows per stratum reach the sort. They are too few less than once in 10^20 draws.

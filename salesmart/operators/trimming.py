@@ -51,15 +51,16 @@ def _kept_ranges(counts: DataFrame, by: str, k: float, max_values_per_task: int)
     result_columns = [by, "rounds", "kept_min", "kept_max"]
     is_large = F.col("distinct_values") > max_values_per_task
     settled, small = [], []
-    judged = counts.withColumn("is_outlier", F.lit(False))
+    # Pass 0 removes nothing. It only measures the groups.
+    marked = counts.withColumn("is_outlier", F.lit(False))
     for passes in count():
-        ranges = materialize(_ranges_after(judged, by, passes), "trimmed-ranges")
+        ranges = materialize(_ranges_after(marked, by, passes), "trimmed-ranges")
         settled.append(ranges.where("is_settled").select(*result_columns))
         small.append(ranges.where(~F.col("is_settled") & ~is_large))
         large = ranges.where(~F.col("is_settled") & is_large)
         if large.isEmpty():
             break
-        judged = with_quartiles(remaining(large), [by]).withColumn("is_outlier", Fences.of_row(k).exclude("value"))
+        marked = with_quartiles(remaining(large), [by]).withColumn("is_outlier", Fences.of_row(k).exclude("value"))
 
     ship_with_tasks(__name__)
     finished_in_tasks = (
@@ -70,11 +71,11 @@ def _kept_ranges(counts: DataFrame, by: str, k: float, max_values_per_task: int)
     return reduce(DataFrame.union, settled, finished_in_tasks)
 
 
-def _ranges_after(judged: DataFrame, by: str, passes: int) -> DataFrame:
+def _ranges_after(marked: DataFrame, by: str, passes: int) -> DataFrame:
     """What is left of each group after a pass. A group is settled once a pass removes nothing."""
     kept = F.when(~F.col("is_outlier"), F.col("value"))
     is_settled = ~F.bool_or("is_outlier") & F.lit(passes > 0)
-    return judged.groupBy(by).agg(
+    return marked.groupBy(by).agg(
         (passes - is_settled.cast("int")).alias("rounds"),
         F.min(kept).alias("kept_min"),
         F.max(kept).alias("kept_max"),

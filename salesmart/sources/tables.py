@@ -7,7 +7,7 @@ from functools import cache, lru_cache, partial
 from os import PathLike
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 
 from salesmart.sources import files
 from salesmart.sources.database import Database, read_query, read_table
@@ -77,8 +77,14 @@ def _scan(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 @lru_cache(maxsize=64)
 def _stored_schema(spark: SparkSession, path: str, _modified_at: int) -> StructType:
-    """Reading a Parquet footer takes a Spark job, so it is repeated only when the path has changed."""
-    return spark.read.parquet(path).schema
+    """The files' own schema, but with timestamps read as stored rather than in the session's zone.
+
+    Reading a Parquet footer takes a Spark job, so it is repeated only when the path has changed.
+    """
+    schema = StructType()
+    for field in spark.read.parquet(path).schema:
+        schema.add(field.name, TimestampNTZType() if field.dataType == TimestampType() else field.dataType)
+    return schema
 
 
 def _extract(spark: SparkSession, database: Database, table: str) -> DataFrame:

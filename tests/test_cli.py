@@ -1,5 +1,7 @@
 """The command line, run in this process on the tests' Spark session."""
 
+import pytest
+
 from salesmart import load_tables, streaming
 from salesmart.cli import EXIT_GATE_FAILED, REPORTS, main
 from salesmart.jobs import incremental
@@ -25,6 +27,18 @@ def test_a_report_is_saved_with_its_parameters(spark, hand_made, tmp_path):
     assert read_csv(spark, str(tmp_path), "fact_shape", "row_count int, column_count int").collect() == [(8, 14)]
 
 
+def test_an_unknown_parameter_is_answered_with_the_known_ones(spark, hand_made):
+    with pytest.raises(SystemExit, match="are: n, k"):
+        run("report top_revenue_outliers", source=hand_made, set="limit=3")
+
+
+def test_categorize_records_an_unreachable_service_and_does_not_fail(spark, hand_made, tmp_path):
+    (tmp_path / "service.toml").write_text('url = "made-up-protocol://categorizer.invalid"')
+    assert run("categorize", source=hand_made, service=tmp_path / "service.toml", target=tmp_path) == 0
+    outcomes = spark.read.parquet(str(tmp_path / "categorization_outcomes"))
+    assert [row.error_kind for row in outcomes.collect()] == ["no_reply"] * 3
+
+
 def test_database_settings_can_come_from_the_environment(spark, hand_made, database, tmp_path, monkeypatch, capsys):
     append_rows(load_tables(spark, hand_made).territory, database, "territory")
     monkeypatch.setenv("SALES_DATABASE_URL", database.url)

@@ -51,6 +51,14 @@ def test_narrower_types_are_widened_and_extra_columns_dropped(spark):
     assert_rows(headers, [(1, datetime(2024, 5, 6), 2, 3)])
 
 
+def test_zoned_timestamps_in_files_are_read_as_utc(spark, hand_made, tmp_path, configure):
+    headers = load_tables(spark, hand_made).order_header
+    zoned = headers.withColumn("order_date", F.col("order_date").cast("timestamp"))
+    zoned.write.parquet(str(tmp_path / "order_header.parquet"))
+    configure({"spark.sql.session.timeZone": "Asia/Kathmandu"})
+    assert_rows(load_tables(spark, tmp_path).order_header, headers.collect())
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="order_detail"):
         revenue_trends(spark, tmp_path)
@@ -125,7 +133,7 @@ def test_reports_run_on_a_database_with_its_own_names(spark, hand_made, database
 
 
 def test_timestamps_are_not_extracted_by_a_jvm_that_would_shift_them(spark, database):
-    query = "VALUES TIMESTAMP('2024-01-31 23:30:00.123456')"
+    query = "SELECT * FROM (VALUES TIMESTAMP('2024-01-31 23:30:00.123456')) AS orders (placed)"
     assert_rows(read_query(spark, database, query), [(datetime(2024, 1, 31, 23, 30, 0, 123456),)])
     zones = spark._jvm.java.util.TimeZone
     zones.setDefault(zones.getTimeZone("America/Los_Angeles"))
