@@ -73,7 +73,9 @@ def with_input_split(rows: DataFrame) -> DataFrame:
 
 @lru_cache(maxsize=32)
 def _hot_key_hashes(rows: DataFrame, keys: tuple[str, ...], partitions: int) -> tuple[int, ...]:
-    """The keys that have more rows than an average partition. A wrong guess costs time, never rows."""
-    leaders = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(partitions), F.lit(20 * _MAX_SALTS))
-    sampled, counts = rows.select(*keys).sample(_SAMPLED_SHARE, seed=0).agg(F.count("*"), leaders).first()
-    return tuple(key for key, count in counts if count >= max(sampled / partitions, _MIN_SIGHTINGS))
+    """The keys that would fill an average partition, so at most ``partitions``. A miss costs time, never rows."""
+    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(_SAMPLED_SHARE, seed=0)
+    counts = sample.groupBy("key").count()
+    average_partition = counts.agg(F.sum("count") / partitions).scalar()
+    hot = counts.where(F.col("count") >= F.greatest(average_partition, F.lit(_MIN_SIGHTINGS)))
+    return tuple(sorted(key for key, _ in hot.collect()))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.amounts import sums
 from salesmart.functions.dates import month_index
+from salesmart.operators.quantiles import QUARTERS
 from salesmart.plans.marts import grains
 from salesmart.sources.batch_store import Batch, BatchStore, Snapshot
 from salesmart.sources.scratch import scratch_folder
@@ -15,6 +16,11 @@ from salesmart.sources.tables import Source, load_tables
 # HyperLogLog sketches with 2^14 registers take at most 16 KB and have a standard error of 0.8%.
 _LOG_REGISTERS = 14
 
+# A KLL sketch of this size takes under 400 KB and errs by less than 0.02% in rank, 99 times in 100.
+_QUANTILE_SKETCH_SIZE = 16_000
+
+_MERGE_GROUPS = 512
+
 CUSTOMER_SKETCHES = Snapshot("customer_sketches", "territory_group string, order_month date, customers binary")
 
 
@@ -73,22 +79,24 @@ def approx_customer_reach(spark: SparkSession, source: Source, target: str | Non
     return stored_customer_reach(spark, target)
 
 
-def approx_revenue_fences(spark: SparkSession, source: Source, k: float = 1.5, accuracy: int = 5000) -> DataFrame:
-    """Estimated revenue quartiles and fences per category and overall, within 1 / ``accuracy`` in rank."""
-    estimates = F.percentile_approx("amount", [0.25, 0.5, 0.75], accuracy)
-    q1, q3 = F.col("q1"), F.col("q3")
-    return (
+def approx_revenue_fences(spark: SparkSession, source: Source, k: float = 1.5) -> DataFrame:
+    """Estimated revenue quartiles and outlier fences per category and overall, within 0.1% in rank."""
+    partial = (
         grains.categorized_sales(load_tables(spark, source))
-        .withColumn("amount", F.col("revenue").cast("double"))
-        .rollup("product_category")
-        .agg(
-            (F.grouping("product_category") == 1).alias("is_total"),
-            F.count("*").alias("line_count"),
-            *(estimates[index].alias(name) for index, name in enumerate(["q1", "median", "q3"])),
-        )
-        .select("is_total", "product_category", "line_count", "q1", "median", "q3")
-        .withColumns({"lower_fence": q1 - k * (q3 - q1), "upper_fence": q3 + k * (q3 - q1)})
+        .groupBy("product_category", _merge_group())
+        .agg(F.kll_sketch_agg_double(F.col("revenue").cast("double"), _QUANTILE_SKETCH_SIZE).alias("sketch"))
     )
+    merged = partial.rollup("product_category").agg(
+        (F.grouping("product_category") == 1).alias("is_total"),
+        F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"),
+    )
+    q1, q3 = F.col("q1"), F.col("q3")
+    return merged.select(
+        "is_total",
+        "product_category",
+        F.kll_sketch_get_n_double("sketch").alias("line_count"),
+        *(F.kll_sketch_get_quantile_double("sketch", F.lit(n / 4)).alias(name) for name, n in QUARTERS.items()),
+    ).withColumns({"lower_fence": q1 - k * (q3 - q1), "upper_fence": q3 + k * (q3 - q1)})
 
 
 def approx_best_sellers(spark: SparkSession, source: Source, min_share: float = 0.005) -> DataFrame:
@@ -100,17 +108,25 @@ def approx_best_sellers(spark: SparkSession, source: Source, min_share: float =
     cutoff = 0.9 * min_share
     # With m counters the sketch errs by at most 3.5 / m of all lines.
     reported, counters = int(1 / cutoff) + 1, int(50 / min_share)
-    leaders = F.call_function("approx_top_k", F.col("product_id"), F.lit(reported), F.lit(counters))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("product_id"), F.lit(counters))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters))
     return (
         grains.sales(load_tables(spark, source))
         .where(F.col("product_id").isNotNull())
-        .groupBy(F.year("order_date").alias("order_year"))
-        .agg(leaders.alias("leaders"), F.count("*").alias("year_lines"))
+        .groupBy(F.year("order_date").alias("order_year"), _merge_group())
+        .agg(sketch.alias("sketch"), F.count("*").alias("year_lines"))
+        .groupBy("order_year")
+        .agg(F.call_function("approx_top_k_estimate", merged, F.lit(reported)).alias("leaders"), *sums("year_lines"))
         .select("order_year", F.inline("leaders").alias("product_id", "approx_lines"), "year_lines")
         .where(F.col("approx_lines") >= cutoff * F.col("year_lines"))
     )
 
 
+def _merge_group() -> Column:
+    """Merges the tasks' sketches in two steps, so that no task has to take one from every input split."""
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
+
+
 def _sketch(column: str) -> Column:
     return F.hll_sketch_agg(column, _LOG_REGISTERS)
 
