@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 SETTINGS = {
-    # Row-level joins count on adaptive execution to split the partition of a hot order or product.
+    # Joins that are not salted count on adaptive execution to split the partition of a hot key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

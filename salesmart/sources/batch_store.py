@@ -28,7 +28,7 @@ _KEY_RANGE = "key_range"
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A small table that every batch rewrites whole."""
+    """A table that every batch rewrites whole, such as a summary or a backlog."""
 
     name: str
     schema: StructType | str

@@ -67,11 +67,13 @@ def test_adaptive_execution_can_split_a_join_back_to_an_aggregate(rows, configur
     assert "skew=true" in plan_of(joined)
 
 
-def test_a_filter_on_the_salted_fact_still_reaches_the_header_scan(spark, copies, configure):
+def test_filters_and_projections_on_the_salted_fact_still_reach_the_scans(spark, copies, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
-    plan = plan_of(marts.fact_sales(spark, copies).where("customer_id = 5"))
+    plan = plan_of(marts.fact_sales(spark, copies).where("customer_id = 5").select("revenue"))
     assert "_salt" in plan
     assert "EqualTo(customer_id,5)" in plan
+    assert "GreaterThan(order_qty,0)" in plan
+    assert "unit_price" not in plan
 
 
 @pytest.mark.parametrize(

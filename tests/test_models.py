@@ -225,3 +225,16 @@ def test_every_customer_gets_as_many_new_products_as_exist_up_to_five(spark, any
         assert len({row.product_id for row in rows} & (everything - owned)) == len(rows)
         assert [row.score for row in rows] == sorted((row.score for row in rows), reverse=True)
         assert all(row.is_hit == (row.product_id in after[customer]) for row in rows)
+
+
+def test_a_companion_product_outranks_more_popular_ones(spark, tmp_path):
+    # Product 2 sells with product 1, while 3 and 4 have more buyers. Customer 0 owns 1 and the best seller.
+    baskets = [[1, 3], *[[1, 2]] * 4, *[[3]] * 9, *[[4]] * 6, [5]]
+    source = write_tables(
+        tmp_path,
+        product=[product(number, "Item") for number in range(1, 7)],
+        order_header=[(customer, "2024-01-01", customer, 1) for customer in range(len(baskets))],
+        order_detail=[line(customer, 0, item, 5) for customer, basket in enumerate(baskets) for item in basket],
+    )
+    offers = models.upsell_recommendations(spark, source, holdout_days=0).where("customer_id = 0")
+    assert_rows(offers.select("slot", "product_id"), [(1, 2), (2, 4), (3, 5)])
