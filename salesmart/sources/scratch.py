@@ -3,12 +3,16 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.sources import files
 
+_FOLDER_OF_TABLE: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new, uniquely named folder that lasts until the application exits."""
@@ -19,13 +23,39 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A scratch folder that lasts only for a ``with`` block."""
+    folder = scratch_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        _remove(spark, folder)
+
+
 def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` now, write them to a scratch table and return a scan of it.
 
     This cuts the lineage like ``checkpoint()``. In addition, later steps read only the columns they
     need, and Spark knows the table's real size when it decides whether to broadcast it.
     """
-    return files.replace_table(rows, scratch_folder(rows.sparkSession, label), "rows", partition_by)
+    folder = scratch_folder(rows.sparkSession, label)
+    table = files.replace_table(rows, folder, "rows", partition_by)
+    _FOLDER_OF_TABLE[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the space of tables that ``materialize`` returned. Any other DataFrame is left alone."""
+    for table in tables:
+        if folder := _FOLDER_OF_TABLE.pop(table, None):
+            _remove(table.sparkSession, folder)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = files.resolve(spark, own_folder)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -35,5 +65,4 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="salesmart-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
