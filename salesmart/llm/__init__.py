@@ -4,5 +4,7 @@ The rest of the library does not depend on this package.
 """
 
 from salesmart.session import ship_with_tasks
+from salesmart.sources import files
 
 ship_with_tasks(__name__)
+ship_with_tasks(files.__name__)

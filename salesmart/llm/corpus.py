@@ -28,9 +28,9 @@ def text_key(text_col: str = "text") -> Column:
     return F.xxhash64(F.coalesce(F.col(text_col).cast("string"), F.lit(""))).alias("text_key")
 
 
-def fold_of(id_col: str, folds: int) -> Column:
-    """A fold from 0 to ``folds - 1`` that any engine can reproduce: the CRC-32 of the id as text."""
-    return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds
+def is_held_out(id_col: str, one_in: int) -> Column:
+    """A split that any engine can reproduce: the CRC-32 of the id as text leaves the remainder 1."""
+    return (F.crc32(F.col(id_col).cast("string").cast("binary")) % one_in).eqNullSafe(1)
 
 
 def apply_decisions(

@@ -1,13 +1,21 @@
-"""Running a long job as a series of stored steps, with the disk use of only one step at a time."""
+"""Running a long job as a series of stored steps, and running Python inside their tasks."""
 
-from collections.abc import Iterator
+import sys
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from typing import Any, TypeVar
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from salesmart.sources.scratch import materialize
 
+T = TypeVar("T")
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = 4 << 20
 
 
 @contextmanager
@@ -30,3 +38,36 @@ def store(rows: DataFrame, label: str) -> DataFrame:
 def task_count(spark: SparkSession) -> int:
     """Partitions for rows that each stand for much work, which adaptive execution would wrongly merge."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def once_per_worker(spark: SparkSession, build: Callable[[Any], T], material: Any) -> Callable[[], T]:
+    """A function for tasks that returns ``build(material)``, built once in each Python worker.
+
+    ``material`` is broadcast, so it must be plain data of bounded size.
+    """
+    shared = spark.sparkContext.broadcast({"material": material})
+
+    def built() -> T:
+        if "built" not in shared.value:
+            shared.value["built"] = build(shared.value["material"])
+        return shared.value["built"]
+
+    return built
+
+
+def map_rows(rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
+    """Stream each partition through a generator of tuples, in Arrow batches of bounded size."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending, size = [], 0
+        for row in transform(row for batch in batches for row in zip(*batch.to_pydict().values())):
+            pending.append(row)
+            size += sum(map(sys.getsizeof, row))
+            if size >= _BATCH_BYTES:
+                yield pa.record_batch(list(map(list, zip(*pending))), schema=columns)
+                pending, size = [], 0
+        if pending:
+            yield pa.record_batch(list(map(list, zip(*pending))), schema=columns)
+
+    return rows.mapInArrow(run, schema)

@@ -1,0 +1,49 @@
+"""Reading and writing files from inside tasks, on any shared file system that Arrow can open."""
+
+import posixpath
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import TaskContext
+
+
+def open_file(path: str) -> pa.NativeFile:
+    """Open a file for reading ranges with ``read_at``."""
+    file_system, location = _resolve(path)
+    return file_system.open_input_file(location)
+
+
+def read_range(path: str, offset: int, length: int) -> bytes:
+    """The given bytes of a file."""
+    with open_file(path) as file:
+        return file.read_at(length, offset)
+
+
+@contextmanager
+def new_file(path: str) -> Iterator[pa.NativeFile]:
+    """Write a file that appears under its name only once it is whole, so a lost task leaves no torn one."""
+    file_system, location = _resolve(path)
+    folder = posixpath.dirname(location)
+    draft = posixpath.join(folder, f".draft-{uuid.uuid4().hex}")
+    file_system.create_dir(folder)
+    with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as file:
+        yield file
+    file_system.move(draft, location)
+
+
+def attempt_name() -> str:
+    """A file name that sorts by partition and that no other attempt at the same task uses.
+
+    Tasks report such names in their result. Spark commits one attempt's result, so the others' files are never read.
+    """
+    return f"{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex[:12]}"
+
+
+def _resolve(path: str) -> tuple[fs.FileSystem, str]:
+    if re.match(r"(?!file:)[a-z][a-z0-9]*://", path):
+        return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", path))
+    return fs.LocalFileSystem(), re.sub(r"^file:(//)?", "", path)
