@@ -3,25 +3,87 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.llm.corpus import is_held_out
 from salesmart.llm.exact_dedup import exact_duplicates
+from salesmart.llm.katz import score_texts, train_katz
 from salesmart.llm.mixing import cyclic_weights, letter_share, plan_mix
+from salesmart.llm.near_dedup import near_duplicates
 from salesmart.llm.sharding import SlotMaps, assign_shards
+from salesmart.llm.tokens import encode_pieces, read_token_files, tokenizer_file, write_token_files
 from salesmart.llm.top_k import quantized, top_inner_products
+from salesmart.llm.toxicity import fit_toxicity, score_toxicity
+from salesmart.llm.warc import find_captures, read_captures, write_archives
 from salesmart.sources import files
 from salesmart.sources.scratch import scratch_folder
 
+WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+
+# The score from which a document counts as toxic.
+TOXIC_FROM = 0.7
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet file or folder ``<name>.parquet`` of a corpus."""
     return spark.read.parquet(files.join(folder, f"{name}.parquet"))
 
 
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus's labels without the third that is held out to measure classifiers."""
+    return read_table(spark, folder, "labels").where(~is_held_out("doc_id", 3))
+
+
+def archived_pages(spark: SparkSession, folder: str, *, target: str | None = None) -> DataFrame:
+    """Archive all pages, then look each up in the index and describe the record found. ``target`` keeps the files."""
+    pages, target = read_table(spark, folder, "pages"), target or scratch_folder(spark, "archives")
+    write_archives(pages, target)
+    return read_captures(find_captures(pages, target, id_col="page_id"), target).select(
+        "page_id",
+        F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str, *, target: str | None = None) -> DataFrame:
+    """Score every document with a trigram model of four fifths of them. The model is kept in ``target`` if given."""
+    docs, held_out = read_table(spark, folder, "documents"), is_held_out("doc_id", 5)
+    model = train_katz(docs.where(~held_out), target or scratch_folder(spark, "language-model"))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, its group among those whose three-word shingles are at least 85% alike."""
+    groups = near_duplicates(read_table(spark, folder, "documents"), shingle_words=3, percent=85)
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """For every hundredth vector id, the ten other vectors with the highest inner product in steps of 1/1024."""
     vectors = read_table(spark, folder, "embeddings").select("vec_id", quantized("embedding", 1024).alias("vector"))
     return top_inner_products(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
 
 
+def stored_token_ids(
+    spark: SparkSession, folder: str, *, target: str | None = None, tokenizers: str | None = None
+) -> DataFrame:
+    """Store the ids of all documents, then read back each one's place, length and checksum. ``target`` keeps them."""
+    docs, target = read_table(spark, folder, "documents"), target or scratch_folder(spark, "tokens")
+    write_token_files(docs, target, tokenizer_file(WORD_TOKENIZER, tokenizers), end_id=2, by_word=True)
+    stored = read_token_files(spark, target, as_bytes=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the one that stays of those that differ from it only in white space."""
     groups = exact_duplicates(read_table(spark, folder, "documents"))
@@ -48,7 +110,30 @@ def document_shards(spark: SparkSession, folder: str, *, shards: int = 40, targe
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being toxic, and its number of significant passages."""
+    docs = read_table(spark, folder, "documents")
+    return score_toxicity(docs, fit_toxicity(docs, training_labels(spark, folder))).select(
+        "doc_id",
+        is_held_out("doc_id", 3).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        F.size("passages").alias("n_passages"),
+    )
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words taken of every document when the sources weigh 1, 2, 3 in turn and none is used over three times."""
     docs = read_table(spark, folder, "documents")
     return plan_mix(docs, cyclic_weights(docs), quality=letter_share("text")).drop("text_key", "repeats")
+
+
+def piece_round_trip(spark: SparkSession, folder: str, *, tokenizers: str | None = None) -> DataFrame:
+    """For every document, digests of its SentencePiece ids and of the text that they decode to."""
+    model = tokenizer_file(PIECE_MODEL, tokenizers)
+    return encode_pieces(read_table(spark, folder, "documents"), model, round_trip=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
