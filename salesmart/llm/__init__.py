@@ -4,7 +4,8 @@ The rest of the library does not depend on this package.
 """
 
 from salesmart.session import ship_with_tasks
-from salesmart.sources import files
+from salesmart.sources import files, task_files
 
 ship_with_tasks(__name__)
 ship_with_tasks(files.__name__)
+ship_with_tasks(task_files.__name__)

@@ -29,5 +29,5 @@ def discounted(counts: np.ndarray, ratios: Sequence[float]) -> np.ndarray:
 
 
 def denominators(totals: np.ndarray, kept: np.ndarray) -> np.ndarray:
-    """What to divide a history's discounted counts by. If nothing was taken off, one count is added for unseen words."""
+    """What to divide a history's discounted counts by. If nothing was taken off, one is added for unseen words."""
     return totals + (kept >= totals)

@@ -17,8 +17,8 @@ import pyarrow.parquet as pq
 
 from salesmart.llm.katz.discounts import denominators, discounted
 from salesmart.llm.katz.rows import Columns, SortedRows
-from salesmart.llm.task_files import new_file, open_file
 from salesmart.sources import files
+from salesmart.sources.task_files import new_file, open_file
 
 # The ids of the padding before a text and of any word that was not seen. Words follow, most frequent first.
 START, UNKNOWN, FIRST_WORD = 0, 1, 2

@@ -53,7 +53,7 @@ def near_duplicates(
     distinct_sets = store(linkable.groupBy("set_digest").agg(first).select("set_digest", "first.*"), "distinct-sets")
     components = _components(distinct_sets, texts, scheme, group_size)
 
-    by_set = store(_labelled(distinct_sets.select("doc_id", "set_digest"), *components).drop("doc_id"), "set-components")
+    by_set = store(_labelled(distinct_sets.select("doc_id", "set_digest"), *components).drop("doc_id"), "set-labels")
     discard(distinct_sets)
     documents = sketches.groupBy(*DOCUMENT_KEY, "n_shingles", "set_digest").agg(F.count("*").alias("repeats"))
     component = F.coalesce("component", "doc_id")

@@ -1,7 +1,7 @@
 """Multi-index hashing (Norouzi et al., 2012), and the cells in which the documents of its buckets meet.
 
-Signatures within the radius have, by the pigeonhole principle, a chunk that differs in at most one symbol. Every chunk is
-indexed once for each place where that error may be, with that symbol blanked. So all such pairs share a bucket.
+Signatures within the radius have, by the pigeonhole principle, a chunk that differs in at most one symbol. Every
+chunk is indexed once for each place where that error may be, with that symbol blanked. So such pairs share a bucket.
 
 Buckets are never expanded into pairs. Documents are put into groups of bounded size, similar ones together, and a cell
 holds documents of at most two groups. A bucket of any size thus becomes tasks of bounded size.
@@ -80,7 +80,8 @@ def cells_between_groups(members: DataFrame) -> DataFrame:
     others, and a bucket that is already connected costs nothing.
     """
     parts = members.groupBy("bucket", "component").count().groupBy("bucket")
-    divided = parts.agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts"))
+    largest = F.max_by("component", F.struct("count", "component"))
+    divided = parts.agg(largest.alias("main"), F.count("*").alias("parts"))
     unsettled = lookup(members, store(divided.where(F.col("parts") > 1), "open-buckets"), ["bucket"], "inner")
     sides = unsettled.groupBy("bucket", "group", (F.col("component") != F.col("main")).alias("is_outside"))
     sides = store(sides.agg(F.collect_list("doc_id").alias("docs")), "bucket-sides")

@@ -96,4 +96,5 @@ def _binomial_tail(trials: int, chance: float, above: int) -> float:
         return 0.0
     hits = np.arange(trials + 1)
     log_choices = np.concatenate([[0.0], np.cumsum(np.log((trials - hits[:-1]) / hits[1:]))])
-    return float(np.exp(log_choices + hits * math.log(chance) + (trials - hits) * math.log1p(-chance))[above + 1 :].sum())
+    chances = np.exp(log_choices + hits * math.log(chance) + (trials - hits) * math.log1p(-chance))
+    return float(chances[above + 1 :].sum())

@@ -24,8 +24,11 @@ class CharacterMap:
         self._replacements = np.frombuffer(compiled, np.uint8, offset=4 + trie_bytes)
         self._terminators = np.flatnonzero(self._replacements == 0)
 
-    def apply(self, source: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Replace the longest matching prefix at each place, left to right. Returns the bytes and their origins."""
+    def apply(self, source: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Replace the longest matching prefix at each place, left to right.
+
+        Returns the new bytes, their origins, and the places of whatever was replaced by nothing.
+        """
         starts = np.flatnonzero(_starts_character(source))
         sizes = np.diff(starts, append=len(source))
         matched, replacement = self._longest_matches(source, starts)
@@ -40,7 +43,7 @@ class CharacterMap:
         sizes = np.where(is_replaced, replacement_sizes, sizes)
         positions, from_map = ranges(np.where(is_replaced, replacement, starts), sizes), np.repeat(is_replaced, sizes)
         text = np.where(from_map, self._replacements.take(positions, mode="clip"), source.take(positions, mode="clip"))
-        return text, np.repeat(starts, sizes)
+        return text, np.repeat(starts, sizes), starts[sizes == 0]
 
     def _longest_matches(self, source: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Walk the trie from all ``starts`` at once. Returns the bytes matched and where their replacement begins."""
@@ -73,7 +76,10 @@ class Normalizer:
         Every byte of a character or replacement points to where its source began. The model's space mark is
         written as a plain space, since the model does not tell them apart.
         """
-        text, origins = self.character_map.apply(source) if self.character_map else (source, _character_starts(source))
+        if self.character_map:
+            text, origins, deleted = self.character_map.apply(source)
+        else:
+            text, origins, deleted = source, _character_starts(source), ()
         origins = np.append(origins, len(source))
         if self.remove_extra_whitespaces:
             is_space = text == SPACE
@@ -84,7 +90,7 @@ class Normalizer:
             length = len(text.tobytes().rstrip(b" "))
             text, origins = text[:length], origins[: length + 1]
         if self.add_dummy_prefix and len(text if self.remove_extra_whitespaces else source):
-            text, origins = np.append(np.uint8(SPACE), text), np.append(origins[0], origins)
+            text, origins = np.append(np.uint8(SPACE), text), np.append(min([origins[0], *deleted[:1]]), origins)
         return text, origins
 
 

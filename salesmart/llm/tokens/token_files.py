@@ -10,28 +10,24 @@ Each task writes the file for one range of document ids:
 A manifest, written last, lists the files that belong to the corpus and where each begins in the stream.
 """
 
-import os
 import struct
-from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from salesmart.llm.arrays import list_array, offsets_of, run_offsets
 from salesmart.llm.corpus import texts_of
 from salesmart.llm.stages import once_per_worker, store, task_count
-from salesmart.llm.task_files import attempt_name, new_file, open_file
+from salesmart.llm.tokens.encoders import TextEncoder, WordEncoder
 from salesmart.llm.tokens.patched_blocks import BLOCK_VALUES, pack_blocks, unpack_blocks
-from salesmart.llm.tokens.vocabularies import WordCache, read_tokenizer
-from salesmart.llm.words import chunks, split_words
+from salesmart.llm.tokens.vocabularies import read_tokenizer
+from salesmart.llm.words import chunks
 from salesmart.sources import files
-
-Encoder = Callable[[pa.StringArray], tuple[np.ndarray, np.ndarray]]
+from salesmart.sources.task_files import attempt_name, new_file, open_file
 
 _MAGIC = b"PFORTOK1"
 _FOOTER = "<qq8s"
@@ -42,9 +38,6 @@ _MANIFEST = "file string, documents long, tokens long"
 _CHUNK_BYTES = 4 << 20
 _TOKENS_AT_ONCE = 1 << 18
 
-# A tokenizer that treats all white space alike gives this text the ids of its words.
-_SPACING_PROBE = " Two  words,\tthen\r\n3 more \n"
-
 
 def write_token_files(
     docs: DataFrame,
@@ -66,11 +59,10 @@ def write_token_files(
     a repeated one. Null ids come first, and equal ids go by text. An empty table gives a corpus without files.
     Other columns are ignored.
     """
-    spark = docs.sparkSession
-    definition = read_tokenizer(tokenizer_path).decode()
-    if by_word and not _ignores_spacing(Tokenizer.from_str(definition)):
-        raise ValueError(f"{tokenizer_path} encodes white space, so it cannot be applied word by word")
-    encoder = once_per_worker(spark, partial(_build_encoder, by_word=by_word), definition)
+    definition, kind = read_tokenizer(tokenizer_path).decode(), WordEncoder if by_word else TextEncoder
+    # An unsuitable tokenizer is refused here, before any task starts.
+    kind(definition)
+    encoder = once_per_worker(docs.sparkSession, kind, definition)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = chunks(batches, _CHUNK_BYTES)
@@ -80,7 +72,7 @@ def write_token_files(
         with new_file(files.join(folder, name)) as file:
             writer = _Writer(file, percentile)
             for chunk in chain([first], pieces):
-                ids, offsets = encoder()(chunk["text"])
+                ids, offsets = encoder().encode(chunk["text"])
                 ended = np.insert(ids.view(np.uint32), offsets[1:], end_id)
                 writer.append(chunk["doc_id"], ended, np.diff(offsets) + 1)
             lengths = writer.finish()
@@ -175,30 +167,3 @@ def _documents(file: TokenFile, file_start: int, as_bytes: bool) -> Iterator[pa.
         doc_ids = pa.array(documents["doc_id"].copy(), mask=~documents["has_id"])
         starts = file_start + offsets[first:end]
         yield pa.record_batch({"doc_id": doc_ids, "start": starts, "n_tokens": np.diff(bounds), "ids": column})
-
-
-def _ignores_spacing(tokenizer: Tokenizer) -> bool:
-    whole, *words = _encode_all(tokenizer, [_SPACING_PROBE, *_SPACING_PROBE.split()])
-    return whole == list(chain.from_iterable(words))
-
-
-def _encode_all(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
-    return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-
-def _build_encoder(definition: str, by_word: bool) -> Encoder:
-    # Spark runs one task per core already.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    cache = WordCache(partial(_encode_all, tokenizer))
-
-    def encode(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-        if by_word:
-            words = split_words(texts)
-            return cache.encode(words.strings, words.offsets)
-        ids = _encode_all(tokenizer, texts.to_pylist())
-        return np.fromiter(chain.from_iterable(ids), np.int32), offsets_of(np.array([len(some) for some in ids]))
-
-    return encode

@@ -3,19 +3,19 @@
 import os
 from array import array
 from collections.abc import Callable, Iterable, Sequence
-from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from salesmart.llm.task_files import open_file
 from salesmart.llm.words import raw_bytes
 from salesmart.sources import files
+from salesmart.sources.task_files import open_file
 
 # A tokenizer is broadcast, so its file has a size limit.
 MAX_TOKENIZER_BYTES = 128 << 20
 
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 64
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -47,17 +47,18 @@ class WordCache:
     def encode(self, words: pa.StringArray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the words in a row, and the ``offsets`` of the texts counted in ids instead of words."""
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        self._learn(list(filterfalse(self._ids_of.__contains__, distinct)))
-        packed = list(map(self._ids_of.__getitem__, distinct))
-        while self._free_bytes < 0:
-            self._free_bytes += self._ENTRY_BYTES + sum(map(len, self._ids_of.popitem()))
-        data, bounds = raw_bytes(pa.array(packed, pa.binary()).take(coded.indices))
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        packed = pa.array(list(map(self._ids_of.get, distinct)), pa.binary())
+        is_new = packed.is_null()
+        packed = pc.replace_with_mask(packed, is_new, self._learn(distinct[np.asarray(is_new)].tolist()))
+        data, bounds = raw_bytes(packed.take(coded.indices))
         return data.view(np.int32), bounds[offsets].astype(np.int64) // 4
 
-    def _learn(self, words: list[str]) -> None:
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            packed = [array("i", ids).tobytes() for ids in self._encode_words(some)]
-            self._ids_of.update(zip(some, packed))
-            self._free_bytes -= self._ENTRY_BYTES * len(some) + sum(map(len, some)) + sum(map(len, packed))
+    def _learn(self, words: list[str]) -> pa.BinaryArray:
+        groups = (words[first : first + _WORDS_PER_CALL] for first in range(0, len(words), _WORDS_PER_CALL))
+        packed = [array("i", ids).tobytes() for group in groups for ids in self._encode_words(group)]
+        self._ids_of.update(zip(words, packed))
+        self._free_bytes -= self._ENTRY_BYTES * len(words) + sum(map(len, words)) + sum(map(len, packed))
+        while self._free_bytes < 0:
+            self._free_bytes += self._ENTRY_BYTES + sum(map(len, self._ids_of.popitem()))
+        return pa.array(packed, pa.binary())

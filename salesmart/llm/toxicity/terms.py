@@ -23,7 +23,7 @@ _CLINGING = "«»‘’‚“”„…–—¡¿\N{NO-BREAK SPACE}"
 
 @dataclass(frozen=True)
 class Tokens:
-    """The tokens of several texts. Each code points to a column of ``terms``: a word's hash, then those of its stems."""
+    """The tokens of several texts. Each code points to a column of ``terms``: the hashes of a word and its stems."""
 
     terms: np.ndarray
     codes: np.ndarray

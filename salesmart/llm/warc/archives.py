@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.stages import map_rows, store, task_count
-from salesmart.llm.task_files import attempt_name, new_file, open_file
 from salesmart.llm.warc.capture_index import search_index, write_index
 from salesmart.llm.warc.records import Record, response, revisit
 from salesmart.llm.warc.url_keys import capture_key
 from salesmart.operators.lookups import lookup
 from salesmart.sources import files
 from salesmart.sources.scratch import discard
+from salesmart.sources.task_files import attempt_name, new_file, open_file
 
 _LOCATION = ["file", "offset", "length"]
 _ORIGINAL = [f"original_{name}" for name in _LOCATION]

@@ -14,11 +14,10 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from salesmart.llm.stages import map_rows, releasing_shuffles, task_count
-from salesmart.llm.task_files import attempt_name, new_file, open_file, read_range
 from salesmart.sources import files
+from salesmart.sources.task_files import attempt_name, new_file, open_file, read_range
 
 _PARTS = "first_key string, last_key string, part string"
 _PROBES = "prefix string, part string, offset long, length long"
