@@ -39,7 +39,7 @@ class WordEncoder(TextEncoder):
     def __init__(self, definition: str):
         super().__init__(definition)
         self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._cache = WordCache(self._encode_words)
+        self._cache = WordCache(self._encode_words, max_bytes=160 << 20)
         if [list(chain.from_iterable(self._encode_words(_PROBE.split())))] != self._encode_each([_PROBE]):
             raise ValueError("This tokenizer encodes white space, so it cannot be applied word by word")
 

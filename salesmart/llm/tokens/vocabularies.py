@@ -39,7 +39,7 @@ class WordCache:
 
     _ENTRY_BYTES = 128
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[Sequence[int]]], max_bytes: int = 192 << 20):
+    def __init__(self, encode_words: Callable[[list[str]], Iterable[Sequence[int]]], max_bytes: int):
         self._encode_words = encode_words
         self._free_bytes = max_bytes
         self._ids_of: dict[str, bytes] = {}

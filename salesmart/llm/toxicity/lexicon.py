@@ -4,7 +4,6 @@ Most words differ between two sets of texts by chance or by topic. A term keeps
 rest on significantly many texts. All other tokens share one slightly negative score, which is what ends a segment.
 """
 
-import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -84,7 +83,7 @@ def _weigh(fold: int, clean_tokens: int, toxic_tokens: int, prior: float, min_od
     """A term's log-odds outside ``fold``, or null if it is not telling there.
 
     The prior counts are shared between the classes by their size, so that they pull every term towards even odds. The
-    likelihood-ratio test counts texts, not tokens, and allows for as many candidates as there are toxic tokens.
+    likelihood-ratio test counts texts, not tokens, and allows for all terms that could be in as many toxic texts.
     """
     sizes = {False: clean_tokens, True: toxic_tokens}
     all_texts = _outside(fold, "texts", False) + _outside(fold, "texts", True)
@@ -94,7 +93,8 @@ def _weigh(fold: int, clean_tokens: int, toxic_tokens: int, prior: float, min_od
         rates[is_toxic] = (_outside(fold, "tokens", is_toxic) + prior * share) / size
         evidence += F.when(texts > 0, texts * F.log(texts / (all_texts * share))).otherwise(0.0)
     odds_ratio = rates[True] / rates[False]
-    return F.when((odds_ratio >= min_odds_ratio) & (evidence >= math.log(toxic_tokens)), F.log(odds_ratio))
+    rivals = toxic_tokens / F.greatest(_outside(fold, "texts", True), F.lit(1))
+    return F.when((odds_ratio >= min_odds_ratio) & (evidence >= F.log(rivals)), F.log(odds_ratio))
 
 
 def _outside(fold: int, measure: str, is_toxic: bool) -> Column:
