@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.arrays import run_offsets
-from salesmart.llm.katz.rows import Columns, hash_rows, stable_order
+from salesmart.llm.katz.rows import Columns, hash_rows, row_order, take_rows
 from salesmart.llm.stages import map_rows, task_count
 
 MESSAGES = "shard long, salt long, payload binary"
@@ -42,9 +42,9 @@ def send(shards: np.ndarray, columns: Columns, *, salt_by: int = 0) -> Iterator[
             continue
         # A power of two, so that senders who disagree on the number of salts still mostly agree on a row's salt.
         salts = hash_rows(rows[:salt_by], 1 << ((end - first) // limit).bit_length())
-        order = stable_order(salts)
+        order = row_order([salts])
         for chosen in np.split(order, run_offsets(salts[order])[1:-1]):
-            yield shard, int(salts[chosen[0]]), pack([column[chosen] for column in rows], compressor)
+            yield shard, int(salts[chosen[0]]), pack(take_rows(rows, chosen), compressor)
 
 
 def receive(

@@ -1,6 +1,6 @@
 """Sorting, counting and finding rows of word ids that are held column by column."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -18,31 +18,50 @@ def hash_rows(columns: Columns, buckets: int) -> np.ndarray:
 
 
 def row_order(columns: Columns) -> np.ndarray:
-    """The permutation that sorts rows. Unless there is only one column, no value may be negative.
+    """The permutation that sorts rows, leaving equal ones in their order. Values compare as unsigned.
 
-    Columns are packed into one key. When that is full, it is replaced by its rank to make room.
+    This is a radix sort with very wide digits. Each pass sorts a digit with the row number in its lowest bits,
+    because NumPy sorts values ten times faster than it finds the permutation that would.
     """
-    key = columns[0]
-    for column in columns[1:]:
-        bits = int(column.max(initial=0)).bit_length()
-        if int(key.max(initial=0)).bit_length() + bits > 63:
-            key = np.unique(key, return_inverse=True)[1]
-        key = key << bits | column
-    return np.argsort(key)
-
-
-def stable_order(buckets: np.ndarray) -> np.ndarray:
-    """The permutation that sorts by bucket and leaves each bucket's rows in their order."""
-    return np.sort(buckets << 32 | np.arange(len(buckets))) & 0xFFFFFFFF
+    rows = np.arange(len(columns[0]), dtype=np.uint64)
+    row_bits, order = len(rows).bit_length(), None
+    for digits in _digits(columns, 63 - row_bits):
+        keys = digits if order is None else digits.take(order)
+        keys <<= row_bits
+        keys |= rows
+        keys.sort()
+        keys &= (1 << row_bits) - 1
+        order = keys.view(np.int64) if order is None else order.take(keys.view(np.int64))
+    return order
+
+
+def _digits(columns: Columns, bits: int) -> Iterator[np.ndarray]:
+    """The used bits of all columns, lowest first, cut into digits of ``bits`` each."""
+    digits, filled = np.zeros(len(columns[0]), np.uint64), 0
+    for column in reversed(columns):
+        rest = column.view(np.uint64)
+        width = int(rest.max(initial=0)).bit_length()
+        while filled + width > bits:
+            yield digits | (rest << filled) & ((1 << bits) - 1)
+            rest, width = rest >> (bits - filled), width - (bits - filled)
+            digits, filled = np.zeros_like(digits), 0
+        digits |= rest << filled
+        filled += width
+    yield digits
+
+
+def take_rows(columns: Iterable[np.ndarray], rows: np.ndarray) -> Columns:
+    """The given rows of each column."""
+    return [column.take(rows) for column in columns]
 
 
 def count_rows(columns: Columns, weights: np.ndarray | None = None) -> Columns:
     """The distinct rows in order, with one more column for how often each occurs or for the sum of its weights."""
     order = row_order(columns)
-    columns = [column[order] for column in columns]
+    columns = take_rows(columns, order)
     offsets = run_offsets(*columns)
-    counts = np.diff(offsets) if weights is None else np.add.reduceat(weights[order], offsets[:-1])
-    return [*(column[offsets[:-1]] for column in columns), counts]
+    counts = np.diff(offsets) if weights is None else np.add.reduceat(weights.take(order), offsets[:-1])
+    return [*take_rows(columns, offsets[:-1]), counts]
 
 
 def merge_counts(piles: Iterable[Columns], key_width: int) -> Columns:
@@ -62,9 +81,9 @@ def _merged(parts: list[Columns], key_width: int) -> Columns:
     columns = list(map(np.concatenate, zip(*parts)))
     parts.clear()
     order = row_order(columns[:key_width])
-    starts = run_offsets(*(column[order] for column in columns[:key_width]))[:-1]
-    sums, firsts = np.add.reduceat(columns[key_width][order], starts), order[starts]
-    return [sums if place == key_width else column[firsts] for place, column in enumerate(columns)]
+    starts = run_offsets(*take_rows(columns[:key_width], order))[:-1]
+    sums, firsts = np.add.reduceat(columns[key_width].take(order), starts), order[starts]
+    return [sums if place == key_width else column.take(firsts) for place, column in enumerate(columns)]
 
 
 class SortedRows:

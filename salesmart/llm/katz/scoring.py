@@ -16,7 +16,7 @@ from salesmart.llm.corpus import texts_of
 from salesmart.llm.katz.discounts import discounted
 from salesmart.llm.katz.messages import MESSAGES, receive, send, unpack
 from salesmart.llm.katz.model import KatzModel, Shard
-from salesmart.llm.katz.rows import Columns, count_rows, hash_rows, merge_counts, row_order
+from salesmart.llm.katz.rows import Columns, count_rows, hash_rows, merge_counts, row_order, take_rows
 from salesmart.llm.katz.vocabulary import INDEX_BITS, histories_of, with_word_ids, word_blocks
 from salesmart.llm.stages import map_rows, store
 from salesmart.sources.scratch import discard
@@ -61,20 +61,22 @@ def _send_tokens(blocks: Iterable[tuple], model: KatzModel) -> Iterator[tuple]:
 def _send_to_history(history: Columns, words: np.ndarray, texts: np.ndarray, model: KatzModel) -> Iterator[tuple]:
     shards = hash_rows(history, model.shards)
     order = row_order([shards, *history])
-    return send(shards[order], [column[order] for column in (*history, words, texts)], salt_by=len(history) + 2)
+    return send(shards.take(order), take_rows([*history, words, texts], order), salt_by=len(history) + 2)
 
 
 def _evaluate(shard: int, piles: Iterator[Columns], model: KatzModel, n: int) -> Iterator[tuple]:
     """One step of the recursion. Yields the tokens that back off, and then the sums for each block of texts."""
     table, sums = Shard(model, n, shard), []
-    for *history, words, texts in piles:
+    for pile in piles:
+        # Searching in the table's own order stays within the processor's cache.
+        *history, words, texts = take_rows(pile, row_order(pile[: n - 1]))
         counts, denominators, terms = table.look_up(history, words)
         seen, unseen = np.flatnonzero(counts), np.flatnonzero(counts == 0)
         terms[seen] = np.log10(discounted(counts[seen], model.ratios[n - 1]) / denominators[seen])
         if n == 2:
             terms[unseen] += model.unigram_log_probabilities(words[unseen])
         else:
-            shorter = [column[unseen] for column in history[:-1]]
+            shorter = take_rows(history[:-1], unseen)
             yield from ((*message, False) for message in _send_to_history(shorter, words[unseen], texts[unseen], model))
         sums = [merge_counts([*sums, count_rows([texts], np.rint(terms / _UNIT).astype(np.int64))], 1)]
     yield from ((*message, True) for message in send(sums[0][0] >> INDEX_BITS, sums[0]))

@@ -19,7 +19,7 @@ from salesmart.llm.corpus import texts_of
 from salesmart.llm.katz.discounts import denominators, discounted, good_turing_ratios
 from salesmart.llm.katz.messages import MESSAGES, receive, send, to_every_shard, unpack
 from salesmart.llm.katz.model import KatzModel, Shard, read_partition, write_partition
-from salesmart.llm.katz.rows import Columns, count_rows, hash_rows, merge_counts, stable_order
+from salesmart.llm.katz.rows import Columns, count_rows, hash_rows, merge_counts, row_order, take_rows
 from salesmart.llm.katz.vocabulary import histories_of, with_word_ids, word_blocks, write_vocabulary
 from salesmart.llm.stages import map_rows, releasing_shuffles, task_count
 from salesmart.sources import files
@@ -96,8 +96,8 @@ def _add_suffixes(shard: int, piles: Iterator[Columns], lower: KatzModel) -> Ite
     else:
         suffix = Shard(lower, lower.order, shard).look_up(history[:-1], words)[:2]
     targets = hash_rows(history, lower.shards)
-    order = stable_order(targets)
-    yield from send(targets[order], [column[order] for column in (*history, words, counts, *suffix)])
+    order = row_order([targets])
+    yield from send(targets.take(order), take_rows([*history, words, counts, *suffix], order))
 
 
 def _write_ngrams(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.katz.messages import MESSAGES, pack, receive, send, to_every_shard, unpack
 from salesmart.llm.katz.model import FIRST_WORD, START, UNKNOWN, read_partition, write_partition
-from salesmart.llm.katz.rows import Columns, hash_rows, merge_counts, row_order, stable_order
+from salesmart.llm.katz.rows import Columns, hash_rows, merge_counts, row_order, take_rows
 from salesmart.llm.stages import map_rows, store, task_count
 from salesmart.llm.words import chunks, hash_strings, split_words
 from salesmart.operators.ranking import with_running_totals
@@ -112,10 +112,9 @@ def _make_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _send_by_word(hashes: np.ndarray, values: np.ndarray, shards: int, *more: np.ndarray) -> Iterator[tuple]:
-    order = np.argsort(hashes)
-    targets = hash_rows([hashes[order]], shards)
-    by_target = stable_order(targets)
-    return send(targets[by_target], [column[order[by_target]] for column in (hashes, values, *more)])
+    targets = hash_rows([hashes], shards)
+    order = row_order([targets, hashes])
+    return send(targets.take(order), take_rows([hashes, values, *more], order))
 
 
 def _answer(shard: int, piles: Iterator[Columns], folder: str) -> Iterator[tuple]:
