@@ -2,7 +2,8 @@
 
 Spark's ``percentile`` merges all of a group's values in one task. Here rows are first reduced to
 one count per distinct value, and values are sorted into narrow bands. Band totals tell which bands
-hold the wanted ranks, and only those bands, six at most per group, are ever sorted.
+hold the wanted ranks, and only those bands, six at most per group, are ever sorted. That sort is by
+sampled ranges, so a band that holds most of the values is still shared among all tasks.
 """
 
 from collections.abc import Sequence
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import join_groups
+from salesmart.operators.ranking import with_sum_before
 
 # Each quartile with the number of quarters of the rows that lie below it.
 QUARTERS = {"q1": 1, "median": 2, "q3": 3}
@@ -48,10 +50,12 @@ def quartiles(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .withColumn("group_rows", F.sum(band_rows).over(group))
         .where(reduce(or_, (_weight(quarters, "band_start", "band_rows") > 0 for quarters in QUARTERS.values())))
     )
-    within_band = F.sum("frequency").over(Window.partitionBy(*by, "band").orderBy("value"))
-    ranked = join_groups(banded, bands, [*by, "band"]).withColumn(
-        "value_start", F.col("band_start") + within_band - F.col("frequency")
-    )
+    ranked = with_sum_before(join_groups(banded, bands, [*by, "band"]), [*by, "band"], "value", "frequency", "in_band")
+    return quartiles_by_rank(ranked.withColumn("value_start", F.col("band_start") + F.col("in_band")), by)
+
+
+def quartiles_by_rank(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ``quartiles`` of values that carry their first rank, ``value_start``, and their group's ``group_rows``."""
     return ranked.groupBy(*by).agg(
         *(
             F.sum(F.col("value") * _weight(quarters, "value_start", "frequency")).alias(f"{name}_x4")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.operators.joins import join_groups
 from salesmart.sources.scratch import materialize
 
 
@@ -14,8 +15,7 @@ def with_running_totals(rows: DataFrame, order_by: Sequence[Column | str], amoun
     ``order_by`` must leave no ties. The table is cut into consecutive ranges of similar size. Each
     range is numbered on its own and shifted by the totals of the ranges before it.
     """
-    # Range boundaries come from a sample, so they are fixed on disk before two branches rely on them.
-    ranged = materialize(rows.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id()), "ranges")
+    ranged = _in_ranges(rows, order_by)
     summed = {"position": F.lit(1), **{f"running_{amount}": F.col(amount) for amount in amounts}}
     earlier_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = ranged.groupBy("_range").agg(
@@ -31,3 +31,25 @@ def with_running_totals(rows: DataFrame, order_by: Sequence[Column | str], amoun
         )
         .drop("_range")
     )
+
+
+def with_sum_before(rows: DataFrame, by: Sequence[str], order_by: str, amount: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``amount`` over the earlier rows of the same group, in which ``order_by`` is unique.
+
+    A group that is too large for one range continues in the next, which starts from the sum so far.
+    """
+    ranged = _in_ranges(rows, [*by, order_by])
+    earlier_ranges = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ranged.groupBy(*by, "_range").agg(F.sum(F.sum(amount)).over(earlier_ranges).alias(name))
+    so_far = Window.partitionBy(*by, "_range").orderBy(order_by).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        # Only a range's first group can have begun earlier, so at most one row per shuffle partition is broadcast.
+        join_groups(ranged, F.broadcast(carried.where(F.col(name).isNotNull())), [*by, "_range"], "left")
+        .withColumn(name, F.coalesce(name, F.lit(0)) + F.sum(amount).over(so_far) - F.col(amount))
+        .drop("_range")
+    )
+
+
+def _in_ranges(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+    # Range boundaries come from a sample, so they are fixed on disk before two branches rely on them.
+    return materialize(rows.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id()), "ranges")

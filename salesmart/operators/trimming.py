@@ -1,112 +1,57 @@
 """Repeated removal of interquartile outliers, until each group has none left."""
 
-from bisect import bisect_left, bisect_right
-from fractions import Fraction
-from functools import reduce
-from itertools import accumulate, count
+from itertools import count
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import join_groups
-from salesmart.operators.quantiles import Fences, frequencies, with_quartiles
-from salesmart.session import ship_with_tasks
-from salesmart.sources.scratch import materialize
+from salesmart.operators.lookups import lookup
+from salesmart.operators.quantiles import Fences, frequencies, quartiles_by_rank
+from salesmart.operators.ranking import with_sum_before
+from salesmart.sources.scratch import discard, materialize
 
 
-def trim_outliers(
-    rows: DataFrame, column: str, by: str, k: float = 1.5, max_values_per_task: int = 500_000
-) -> DataFrame:
+def trim_outliers(rows: DataFrame, column: str, by: str, k: float = 1.5) -> DataFrame:
     """Trim each group until its own fences hold all its remaining rows.
 
     Returns ``by``, ``row_count``, ``rounds`` (the passes that removed something), ``kept_rows``,
     ``kept_min``, ``kept_max`` and ``kept_total``.
 
-    The rows are read once and reduced to a count per distinct value. A group with more than
-    ``max_values_per_task`` distinct values is trimmed by the whole cluster, one pass at a time. Once it
-    has fewer, one task finishes it, which saves a Spark job for every further pass.
+    The rows are read once, reduced to a count per distinct value and ranked. What remains of a group is
+    always a range of ranks, so a pass finds its quartiles and its new range by aggregates, without sorting.
     """
-    counts = materialize(frequencies(rows, column, [by]), "value-frequencies")
-    kept = F.col("value").between(F.col("kept_min"), F.col("kept_max"))
-    return (
-        join_groups(counts, _kept_ranges(counts, by, k, max_values_per_task), [by])
-        .groupBy(by, "rounds", "kept_min", "kept_max")
-        .agg(
-            F.sum("frequency").alias("row_count"),
-            F.sum(F.when(kept, F.col("frequency"))).alias("kept_rows"),
-            F.sum(F.when(kept, F.col("value") * F.col("frequency"))).alias("kept_total"),
-        )
-        .select(by, "row_count", "rounds", "kept_rows", "kept_min", "kept_max", "kept_total")
-    )
-
-
-def _kept_ranges(counts: DataFrame, by: str, k: float, max_values_per_task: int) -> DataFrame:
-    """Each group's final ``rounds``, ``kept_min`` and ``kept_max``."""
-
-    def remaining(ranges: DataFrame) -> DataFrame:
-        inside = F.col("value").between(F.col("kept_min"), F.col("kept_max"))
-        return join_groups(counts, ranges, [by]).where(inside).select(by, "rounds", "value", "frequency")
-
-    result_columns = [by, "rounds", "kept_min", "kept_max"]
-    is_large = F.col("distinct_values") > max_values_per_task
-    settled, small = [], []
-    # Pass 0 removes nothing. It only measures the groups.
-    marked = counts.withColumn("is_outlier", F.lit(False))
+    counts = frequencies(rows, column, [by])
+    ranked = materialize(with_sum_before(counts, [by], "value", "frequency", "rank"), "ranked-values")
+    ranges = ranked.groupBy(by).agg(F.sum("frequency").alias("row_count"), F.lit(0).alias("rounds"), *_kept())
+    ranges = materialize(ranges, "trimmed-ranges")
     for passes in count():
-        ranges = materialize(_ranges_after(marked, by, passes), "trimmed-ranges")
-        settled.append(ranges.where("is_settled").select(*result_columns))
-        small.append(ranges.where(~F.col("is_settled") & ~is_large))
-        large = ranges.where(~F.col("is_settled") & is_large)
-        if large.isEmpty():
-            break
-        marked = with_quartiles(remaining(large), [by]).withColumn("is_outlier", Fences.of_row(k).exclude("value"))
-
-    ship_with_tasks(__name__)
-    finished_in_tasks = (
-        remaining(reduce(DataFrame.union, small))
-        .groupBy(by)
-        .applyInArrow(lambda group: _finish_group(group, by, Fraction(str(k))), settled[0].schema)
+        # A group is settled once a pass has removed nothing.
+        is_open = F.col("rounds") == passes
+        if ranges.where(is_open).isEmpty():
+            discard(ranked)
+            return ranges.drop("first_rank")
+        trimmed = _trim_once(ranked, ranges.where(is_open), by, k).unionByName(ranges.where(~is_open))
+        before, ranges = ranges, materialize(trimmed, "trimmed-ranges")
+        discard(before)
+
+
+def _trim_once(ranked: DataFrame, ranges: DataFrame, by: str, k: float) -> DataFrame:
+    remaining = (
+        lookup(ranked, ranges, [by], "inner", match_nulls=True)
+        .where(F.col("value").between(F.col("kept_min"), F.col("kept_max")))
+        .withColumns({"value_start": F.col("rank") - F.col("first_rank"), "group_rows": F.col("kept_rows")})
     )
-    return reduce(DataFrame.union, settled, finished_in_tasks)
-
-
-def _ranges_after(marked: DataFrame, by: str, passes: int) -> DataFrame:
-    """What is left of each group after a pass. A group is settled once a pass removes nothing."""
-    kept = F.when(~F.col("is_outlier"), F.col("value"))
-    is_settled = ~F.bool_or("is_outlier") & F.lit(passes > 0)
-    return marked.groupBy(by).agg(
-        (passes - is_settled.cast("int")).alias("rounds"),
-        F.min(kept).alias("kept_min"),
-        F.max(kept).alias("kept_max"),
-        F.count(kept).alias("distinct_values"),
-        is_settled.alias("is_settled"),
-    )
-
-
-def _finish_group(group: pa.Table, by: str, k: Fraction) -> pa.Table:
-    """Run a group's remaining passes by binary search in its sorted value counts."""
-    group = group.sort_by("value")
-    values = group["value"].to_pylist()
-    rows_before = [0, *accumulate(group["frequency"].to_pylist())]
-    start, end = 0, len(values)
-
-    def quantile(share: Fraction) -> Fraction:
-        rank, weight = divmod(rows_before[start] + (rows_before[end] - rows_before[start] - 1) * share, 1)
-        low, high = (Fraction(values[bisect_right(rows_before, at) - 1]) for at in (rank, rank + bool(weight)))
-        return low + (high - low) * weight
-
-    for passes in count(group["rounds"][0].as_py()):
-        q1, q3 = quantile(Fraction(1, 4)), quantile(Fraction(3, 4))
-        reach = k * (q3 - q1)
-        inside = bisect_left(values, q1 - reach, start, end), bisect_right(values, q3 + reach, start, end)
-        if inside == (start, end):
-            return pa.table(
-                {
-                    by: group[by].take([0]),
-                    "rounds": pa.array([passes], pa.int32()),
-                    "kept_min": group["value"].take([start]),
-                    "kept_max": group["value"].take([end - 1]),
-                }
-            )
-        start, end = inside
+    inside = join_groups(remaining, quartiles_by_rank(remaining, [by]), [by]).where(~Fences.of_row(k).exclude("value"))
+    rounds = F.max("rounds") + (F.sum("frequency") < F.max("group_rows")).cast("int")
+    return inside.groupBy(by, "row_count").agg(rounds.alias("rounds"), *_kept())
+
+
+def _kept() -> list[Column]:
+    return [
+        F.min("rank").alias("first_rank"),
+        F.sum("frequency").alias("kept_rows"),
+        F.min("value").alias("kept_min"),
+        F.max("value").alias("kept_max"),
+        F.sum(F.col("value") * F.col("frequency")).alias("kept_total"),
+    ]

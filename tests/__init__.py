@@ -1,4 +1,4 @@
-"""Tests of the library. They need ``TEST_DATA_DIR`` to name the folder with the generated tables."""
+"""Tests of the library. Those on generated tables run if ``TEST_DATA_DIR`` names the folder that holds them."""
 
 import pytest
 

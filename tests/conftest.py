@@ -24,6 +24,7 @@ def spark(tmp_path_factory):
         "spark.buffer.pageSize": "1m",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": " ".join(java_options),
+        "spark.checkpoint.dir": (folder / "shared").as_uri(),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
     }

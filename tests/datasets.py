@@ -110,12 +110,15 @@ def awkward(seed: int = 7) -> dict[str, list[tuple]]:
         ("null", 1, 500, '{"job_id": "job-2"}'),
         ("two\nlines", 1, 429, None),
     ]
+    flags = [True, True, True, False, None]
+    enrolments = [(n, choose([None, *days]), choose(flags), choose(flags[2:])) for n in range(1, 60)]
     return {
         **CATALOGUE,
         "product": products,
         "order_header": headers,
         "order_detail": lines,
         "categorizer_reply": replies,
+        "loyalty_enrolment": enrolments,
     }
 
 

@@ -1,7 +1,8 @@
 """Helpers for building small tables and comparing results with SQL run on DuckDB."""
 
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -10,9 +11,10 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from salesmart import streaming
 from salesmart.operators.lookups import BROADCAST_LIMIT_SETTING
 from salesmart.sources.schemas import SCHEMAS
 
@@ -22,9 +24,21 @@ SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_nt
 # Settings under which small tables are planned as large ones would be.
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_LIMIT_SETTING: "0"}
 
+# Each stream by the name of the SQL for its stored table.
+STREAMS = {
+    "daily_revenue_drops": (streaming.refresh_daily_sales, streaming.read_daily_sales),
+    "fact_sales": (streaming.refresh_fact_sales, streaming.read_fact_sales),
+    "checks_by_load_date": (streaming.refresh_cleaning_checks, streaming.read_cleaning_checks),
+    "regional_trends": (streaming.refresh_regional_trends, streaming.read_regional_trends),
+    "corrected_revenue": (streaming.refresh_corrected_revenue, streaming.read_corrected_revenue),
+    "repeat_buyers": (streaming.refresh_repeat_buyers, streaming.read_repeat_buyers),
+}
+
 
 def generated_tables(scale: str) -> str:
-    """The folder with the generated tables of one size, such as ``sf0.001``."""
+    """The folder with the generated tables of one size, such as ``sf0.001``. Without any, the test is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of generated tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -59,6 +73,24 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def shuffle_reads(spark: SparkSession) -> Iterator[list[list[int]]]:
+    """After the block, the list holds the shuffled rows that each task read, for each stage that ran in it."""
+    context, stages = spark.sparkContext._jsc.sc(), []
+
+    def next_stage() -> int:
+        spark.range(1, numPartitions=1).collect()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().jobsList(None).head().stageIds().head()
+
+    first_stage = next_stage()
+    yield stages
+    for stage in range(first_stage, next_stage()):
+        tasks = context.statusStore().taskList(stage, 0, 1000)
+        metrics = (tasks.apply(number).taskMetrics() for number in range(tasks.size()))
+        stages.append([task.get().shuffleReadMetrics().recordsRead() for task in metrics if task.isDefined()])
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """The rows as tuples, in a fixed order."""
     return _ordered(result.collect())
@@ -74,10 +106,10 @@ def assert_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
             assert found == close
 
 
-def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
+def assert_matches_sql(result: DataFrame, folder: str, statement: str, tables: Iterable[str] = SCHEMAS) -> None:
     """Check column names, types and rows against a statement run by DuckDB on the same tables."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
+        for table in tables:
             connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         expected = connection.sql(statement)
         types = [str(kind).lower() for kind in expected.types]

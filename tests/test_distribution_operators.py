@@ -18,7 +18,7 @@ from salesmart.operators.sampling import stratified_sample
 from salesmart.operators.trimming import trim_outliers
 from salesmart.plans.distributions import repeated_outlier_trimming, stratified_fact_sample
 from salesmart.plans.marts import fact_sales
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, shuffle_reads
 
 
 def exact_quantile(values, share):
@@ -69,10 +69,18 @@ def test_quartiles_are_exact_beyond_double_precision(amounts, groups):
     assert_rows(quartiles(frequencies(amounts, "amount", ["name"]), ["name"]), expected)
 
 
-@pytest.mark.parametrize("max_values_per_task", [0, 350, 500_000], ids=["cluster", "cluster, then task", "task"])
-def test_trimming_gives_the_same_result_wherever_it_runs(amounts, groups, max_values_per_task):
-    result = trim_outliers(amounts, "amount", "name", max_values_per_task=max_values_per_task)
-    assert_rows(result, [(name, *trimmed(values)) for name, values in groups.items()])
+def test_a_crowded_band_is_shared_among_tasks(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    amounts = spark.range(2_000_001).select((F.col("id") * Decimal("0.000001") + Decimal("3000.5")).alias("amount"))
+    with shuffle_reads(spark) as stages:
+        assert_rows(quartiles(frequencies(amounts, "amount")), [(4 * 3001, 4 * Decimal("3001.5"), 4 * 3002)])
+    assert 100_000 < max(rows for tasks in stages for rows in tasks) < 700_000
+
+
+@pytest.mark.parametrize("merge_ranges", ["true", "false"], ids=["groups share a range", "groups span ranges"])
+def test_trimming_matches_brute_force(amounts, groups, configure, merge_ranges):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": merge_ranges})
+    assert_rows(trim_outliers(amounts, "amount", "name"), [(name, *trimmed(values)) for name, values in groups.items()])
 
 
 def test_trimming_of_the_fact(spark, any_source):
