@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import join_groups
-from salesmart.sources.scratch import materialize
+from salesmart.sources.scratch import discard, materialize
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -18,7 +18,8 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         F.greatest(left, right).alias("node"), F.least(left, right).alias("parent")
     )
     while True:
-        edges = materialize(_small_star(_large_star(edges)), "component-edges")
+        before, edges = edges, materialize(_small_star(_large_star(edges)), "component-edges")
+        discard(before)
         if _forms_stars(edges):
             roots = edges.select(F.col("parent").alias("node"), "parent").distinct()
             return edges.union(roots).withColumnRenamed("parent", "component")

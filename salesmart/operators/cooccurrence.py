@@ -33,6 +33,7 @@ def frequent_pairs(items: DataFrame, min_baskets: int, tile_size: int = 128) ->
         # Spark applies this limit before the shuffle too, so an item in very many baskets is harmless.
         widest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
         sat_out = wide.withColumn("place", F.row_number().over(widest_first)).where(F.col("place") < min_baskets)
+        sat_out = materialize(sat_out.select("basket", "item"), "sat-out")
         thinned = wide.join(sat_out, ["basket", "item"], "left_anti")
         counted = _count(sightings.union(_pairs_across_tiles(thinned, tile_size)))
         pairs = _add_sat_out_baskets(counted, sat_out, wide, min_baskets)

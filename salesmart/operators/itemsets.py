@@ -1,52 +1,57 @@
 """Frequent itemsets of any size, found level by level (Agrawal and Srikant, 1994).
 
-FP-growth would gather all baskets of one item in a single task's memory. Here baskets stay where
-they are, and only partial counts of itemsets are shuffled.
+FP-growth would gather all baskets of one item in a single task's memory. Here no basket is ever gathered:
+candidates grow from the frequent pairs, and joins on basket and item check them. So a wide basket is spread
+over all tasks, and costs as much as the candidates that it holds.
 """
 
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.joins import join_groups
-from salesmart.sources.scratch import materialize
+from salesmart.operators.cooccurrence import frequent_pairs
+from salesmart.operators.lookups import lookup
+from salesmart.sources.scratch import discard, materialize
 
 
 def frequent_itemsets(items: DataFrame, min_baskets: int) -> DataFrame:
     """Every sorted ``itemset`` of two or more items that at least ``min_baskets`` ``baskets`` hold.
 
-    ``items`` has one row per ``basket`` and ``item``. Only frequent items are gathered into baskets.
-    When ``min_baskets`` is a share s of all baskets, there are at most (mean basket size) / s of them,
-    which bounds even a basket that holds the whole catalogue.
+    ``items`` has one row per ``basket`` and ``item``. It is read several times, so it should be stored.
     """
-    frequent_items = materialize(items.groupBy("item").count().where(F.col("count") >= min_baskets), "items")
-    baskets = (
-        join_groups(items, frequent_items, ["item"], "left_semi")
-        .groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("rest"))
-        .where(F.size("rest") >= 2)
-        .groupBy("rest")
-        .agg(F.count("*").alias("baskets"))
-    )
-    # Each row is a frequent itemset within a basket, and the basket's later items that could extend it.
-    occurrences = _extend(materialize(baskets, "baskets").withColumn("itemset", F.slice("rest", 1, 0)))
-    levels = []
-    for size in count(2):
-        extended = _extend(occurrences)
-        counted = extended.groupBy("itemset").agg(F.sum("baskets").alias("baskets"))
+    # Until the end an itemset lists its rarest item first, since it is sought in the baskets of its prefix.
+    is_a_rarer = F.col("baskets_a") <= F.col("baskets_b")
+    pair = F.when(is_a_rarer, F.array("item_a", "item_b")).otherwise(F.array("item_b", "item_a"))
+    pairs = frequent_pairs(items, min_baskets).select(pair.alias("itemset"), F.col("together").alias("baskets"))
+    levels = [materialize(pairs, "itemsets")]
+
+    members = materialize(levels[0].select(F.explode("itemset").alias("item")).distinct(), "paired-items")
+    items = materialize(lookup(items, members, ["item"], "left_semi"), "thinned-baskets")
+    occurrences = _occurrences(levels[0], items.select("basket", F.array("item").alias("itemset")), items)
+    while not (candidates := materialize(_candidates(levels[-1]), "candidates")).isEmpty():
+        shorter, occurrences = occurrences, materialize(_occurrences(candidates, occurrences, items), "occurrences")
+        counted = occurrences.groupBy("itemset").agg(F.count("*").alias("baskets"))
         levels.append(materialize(counted.where(F.col("baskets") >= min_baskets), "itemsets"))
-        # A larger itemset needs size + 1 frequent subsets on this level.
-        if levels[-1].count() <= size:
-            break
-        occurrences = join_groups(extended, levels[-1].select("itemset"), ["itemset"], "left_semi")
-    return reduce(DataFrame.union, levels)
-
-
-def _extend(occurrences: DataFrame) -> DataFrame:
-    return occurrences.select("*", F.posexplode("rest").alias("at", "item")).select(
-        F.array_append("itemset", F.col("item")).alias("itemset"),
-        F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"),
-        "baskets",
-    )
+        discard(shorter, candidates)
+    discard(members, items, occurrences, candidates)
+    return reduce(DataFrame.union, levels).withColumn("itemset", F.sort_array("itemset"))
+
+
+def _candidates(level: DataFrame) -> DataFrame:
+    """The itemsets that are frequent both without their last item and without their first."""
+    tails = level.select("itemset", F.slice("itemset", 2, F.size("itemset")).alias("prefix"))
+    extended = lookup(tails, _split_last(level), ["prefix"], "inner")
+    return extended.select(F.array_append("itemset", F.col("item")).alias("itemset"))
+
+
+def _occurrences(itemsets: DataFrame, of_prefixes: DataFrame, items: DataFrame) -> DataFrame:
+    """``basket`` and ``itemset`` wherever a basket holds both an itemset's prefix and its last item."""
+    begun = lookup(of_prefixes.withColumnRenamed("itemset", "prefix"), _split_last(itemsets), ["prefix"], "inner")
+    completed = begun.join(items, ["basket", "item"], "left_semi")
+    return completed.select("basket", F.array_append("prefix", F.col("item")).alias("itemset"))
+
+
+def _split_last(itemsets: DataFrame) -> DataFrame:
+    prefix = F.slice("itemset", 1, F.size("itemset") - 1)
+    return itemsets.select(prefix.alias("prefix"), F.element_at("itemset", -1).alias("item"))

@@ -62,6 +62,14 @@ def test_itemsets_of_every_size(spark):
     assert_rows(frequent_itemsets(as_items(spark, baskets), 5), expected)
 
 
+def test_a_basket_with_thousands_of_frequent_items_counts_without_being_expanded(spark):
+    # Every item is in the one wide basket and in two small ones that it shares with three others.
+    small = F.floor(F.col("id") / 4) * 2
+    items = spark.range(4000).select(F.explode(F.array(F.lit(-1), small, small + 1)).alias("basket"), "id")
+    found = frequent_itemsets(items.withColumnRenamed("id", "item"), 3)
+    assert_rows(found.groupBy(F.size("itemset"), "baskets").count(), [(2, 3, 6000), (3, 3, 4000), (4, 3, 1000)])
+
+
 def test_components_of_long_chains_stars_and_cycles(spark):
     nodes = random.Random(5).sample(range(-500, 500), 700)
     chain, star, cycle, pair = nodes[:400], nodes[400:600], nodes[600:698], nodes[698:]
