@@ -1,6 +1,7 @@
 """The few file operations that the jobs need, on whichever file system a path names."""
 
 from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -17,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
+    file_system, location = resolve(spark, path)
+    return file_system.isFile(location)
+
+
 def modified_at(spark: SparkSession, path: str) -> int:
     """When ``path`` last changed, in milliseconds since the epoch."""
     file_system, location = resolve(spark, path)
@@ -33,10 +40,26 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, failing if it is already there."""
+def create_marker(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small file, failing if it is already there."""
+    file_system, location = resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_marker(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
     file_system, location = resolve(spark, path)
-    file_system.create(location, False).close()
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not taken yet."""
+    (file_system, location), (_, new_location) = resolve(spark, path), resolve(spark, new_path)
+    file_system.mkdirs(new_location.getParent())
+    if file_system.exists(new_location) or not file_system.rename(location, new_location):
+        raise OSError(f"Could not rename {path} to {new_path}")
 
 
 def replace_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:

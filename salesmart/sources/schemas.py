@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    BooleanType,
     ByteType,
     DataType,
     DateType,
@@ -19,7 +20,7 @@ from pyspark.sql.types import (
 from salesmart.functions.amounts import MONEY
 
 _ID, _INT, _TEXT, _TIME = LongType(), IntegerType(), StringType(), TimestampNTZType()
-_PRICE = DecimalType(19, 4)
+_PRICE, _FLAG = DecimalType(19, 4), BooleanType()
 
 # Decimal digits that each integer type can need.
 _INTEGER_DIGITS = {ByteType(): 3, ShortType(): 5, IntegerType(): 10, LongType(): 19}
@@ -61,6 +62,7 @@ SALES_SCHEMAS = {
 SCHEMAS = {
     **SALES_SCHEMAS,
     "categorizer_reply": _schema(request_text=_TEXT, attempt=_INT, status_code=_INT, reply_body=_TEXT),
+    "loyalty_enrolment": _schema(customer_id=_ID, enrolled_date=DateType(), is_random=_FLAG, is_member=_FLAG),
 }
 
 MART_SCHEMAS = {
@@ -106,17 +108,22 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     declared = SCHEMAS[table]
     if rows.schema.simpleString() == declared.simpleString():
         return rows
-    found = {field.name.lower(): field.dataType for field in rows.schema}
+    check_schema(rows.schema, table)
+    return rows.select(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in declared))
+
+
+def check_schema(schema: StructType, table: str, file: str | None = None) -> None:
+    """Raise ``SchemaMismatch`` unless every declared column of ``table`` can be had from ``schema``."""
+    found = {field.name.lower(): field.dataType for field in schema}
     problems = []
-    for field in declared:
+    for field in SCHEMAS[table]:
         if field.name not in found:
             problems.append(f"column {field.name} is missing")
         elif not _widens(found[field.name], field.dataType):
             actual, expected = found[field.name].simpleString(), field.dataType.simpleString()
             problems.append(f"column {field.name} is {actual}, not {expected}")
     if problems:
-        raise SchemaMismatch(f"Table {table}: {'; '.join(problems)}")
-    return rows.select(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in declared))
+        raise SchemaMismatch(f"Table {table}: {'; '.join(problems)}" + (f" in {file}" if file else ""))
 
 
 def _widens(found: DataType, declared: DataType) -> bool:

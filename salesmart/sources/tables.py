@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cache, lru_cache, partial
+from functools import cache, partial
 from os import PathLike
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 
-from salesmart.sources import files
+from salesmart.sources import files, parquet_files
 from salesmart.sources.database import Database, read_query, read_table
 from salesmart.sources.schemas import SCHEMAS, conform
 from salesmart.sources.scratch import materialize
@@ -31,6 +30,7 @@ class SalesTables:
     product_category: DataFrame
     territory: DataFrame
     categorizer_reply: DataFrame
+    loyalty_enrolment: DataFrame
 
     def __init__(self, open_table: Callable[[str], DataFrame]):
         self._table = cache(lambda name: conform(open_table(name), name))
@@ -70,21 +70,7 @@ def load_tables(spark: SparkSession, source: Source) -> SalesTables:
 
 
 def _scan(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    # Imposing the declared schema here would turn a missing column into nulls without a word.
-    path = files.join(folder, f"{table}.parquet")
-    return spark.read.schema(_stored_schema(spark, path, files.modified_at(spark, path))).parquet(path)
-
-
-@lru_cache(maxsize=64)
-def _stored_schema(spark: SparkSession, path: str, _modified_at: int) -> StructType:
-    """The files' own schema, but with timestamps read as stored rather than in the session's zone.
-
-    Reading a Parquet footer takes a Spark job, so it is repeated only when the path has changed.
-    """
-    schema = StructType()
-    for field in spark.read.parquet(path).schema:
-        schema.add(field.name, TimestampNTZType() if field.dataType == TimestampType() else field.dataType)
-    return schema
+    return parquet_files.scan(spark, files.join(folder, f"{table}.parquet"), table)
 
 
 def _extract(spark: SparkSession, database: Database, table: str) -> DataFrame:
