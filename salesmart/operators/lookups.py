@@ -8,7 +8,7 @@ rows compresses to almost nothing.
 from collections.abc import Sequence
 from functools import lru_cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import join_groups
@@ -23,7 +23,7 @@ _MAX_SALTS = 1000
 _SAMPLED_SHARE = 0.01
 _MIN_SIGHTINGS = 10
 
-_SPLIT, _SALT = "_input_split", "_salt"
+_SOURCE, _SALT = "_salt_source", "_salt"
 
 
 def lookup(
@@ -44,14 +44,16 @@ def lookup(
     if fits_broadcast(table):
         return join(rows, F.broadcast(table), list(keys), how)
 
-    salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
-    hot = () if rows.isStreaming else _hot_key_hashes(rows if key_source is None else key_source, tuple(keys), salts)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Salts are hashed to partitions, so it takes several for each to fill them evenly.
+    salts = min(8 * partitions, _MAX_SALTS)
+    hot = _hot_key_hashes(rows if key_source is None else key_source, tuple(keys), min(partitions, _MAX_SALTS // 2))
     if not hot:
         return join(rows, table, list(keys), how)
 
     is_hot = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)).isin(*hot)
-    salt = F.when(is_hot, F.col(_SPLIT) % salts).otherwise(0)
-    salted = with_input_split(rows).select(*rows.columns, salt.alias(_SALT))
+    salt = F.when(is_hot, F.pmod(_SOURCE, F.lit(salts)).cast("int")).otherwise(0)
+    salted = with_salt_source(rows).select(*rows.columns, salt.alias(_SALT))
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return join(salted, copied, [*keys, _SALT], how).drop(_SALT)
 
@@ -62,20 +64,35 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def with_input_split(rows: DataFrame) -> DataFrame:
-    """Add the column from which salts are drawn: the number of the partition that a row is in.
+def with_salt_source(rows: DataFrame, source: Column | None = None) -> DataFrame:
+    """Add the number from which salts are drawn. It must tell identical rows apart and survive a retry.
 
-    Unlike a hash it tells identical rows apart, and unlike a random number it is the same when a task is
-    retried. Spark moves no filter below it, so add it once before a chain of lookups that may be filtered.
+    For rows that come straight from files it is their place in the file, which lets filters through to the
+    scan; so add it before a chain of lookups. Other rows get the number of the partition that they are in.
     """
-    return rows if _SPLIT in rows.columns else rows.withColumn(_SPLIT, F.spark_partition_id())
+    if _SOURCE in rows.columns:
+        return rows
+    if source is None:
+        place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+        source = place if _knows_places_in_files(rows) else F.spark_partition_id()
+    return rows.withColumn(_SOURCE, source)
+
+
+def _knows_places_in_files(rows: DataFrame) -> bool:
+    plan = rows._jdf.queryExecution().analyzed()
+    metadata = plan.getMetadataAttributeByNameOpt("_metadata")
+    return plan.collectLeaves().size() == 1 and metadata.isDefined() and "row_index" in metadata.get().dataType().sql()
 
 
 @lru_cache(maxsize=32)
 def _hot_key_hashes(rows: DataFrame, keys: tuple[str, ...], partitions: int) -> tuple[int, ...]:
-    """The keys that would fill an average partition, so at most ``partitions``. A miss costs time, never rows."""
-    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(_SAMPLED_SHARE, seed=0)
-    counts = sample.groupBy("key").count()
-    average_partition = counts.agg(F.sum("count") / partitions).scalar()
-    hot = counts.where(F.col("count") >= F.greatest(average_partition, F.lit(_MIN_SIGHTINGS)))
-    return tuple(sorted(key for key, _ in hot.collect()))
+    """The keys that would fill half a partition, so at most twice ``partitions``. A miss costs time, never rows."""
+    hashes = rows.select(F.xxhash64(*keys).alias("key"))
+    # Where a sample is too small to show such a key reliably, the whole table is small enough to count.
+    for examined in (hashes.sample(_SAMPLED_SHARE, seed=0), hashes):
+        counts = examined.groupBy("key").count()
+        half_partition = counts.agg(F.sum("count") / (2 * partitions)).scalar()
+        largest = counts.orderBy(F.desc("count")).limit(2 * partitions).select("*", half_partition).collect()
+        if largest and largest[0][2] >= _MIN_SIGHTINGS:
+            break
+    return tuple(sorted(key for key, count, limit in largest if count >= max(limit, _MIN_SIGHTINGS)))

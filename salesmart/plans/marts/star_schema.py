@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.amounts import ratio
 from salesmart.operators.calendar import fill_calendar
-from salesmart.operators.lookups import with_input_split
+from salesmart.operators.lookups import with_salt_source
 from salesmart.plans.marts import grains
 from salesmart.sources.schemas import MART_SCHEMAS
 from salesmart.sources.tables import SalesTables, Source, load_tables
@@ -20,7 +20,7 @@ def as_fact(sales: DataFrame, tables: SalesTables, *extra_columns: str) -> DataF
 def fact_sales(spark: SparkSession, source: Source) -> DataFrame:
     """The sales fact: every valid order line with its order, product, category and territory."""
     tables = load_tables(spark, source)
-    return as_fact(grains.as_sales(with_input_split(grains.valid_lines(tables)), tables), tables)
+    return as_fact(grains.as_sales(with_salt_source(grains.valid_lines(tables)), tables), tables)
 
 
 def dim_product(spark: SparkSession, source: Source) -> DataFrame:
