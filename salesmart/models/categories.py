@@ -1,26 +1,26 @@
 """Learning categories from product names, as an alternative to the rate-limited remote service."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.text import normalized_name
 from salesmart.models.holdout import is_held_out
+from salesmart.operators.lookups import lookup
 from salesmart.plans.marts import grains
 from salesmart.sources.scratch import materialize
 from salesmart.sources.tables import Source, load_tables
 
-# Rarer words are mostly brands and typing slips, which only add noise.
-_MIN_WORD_SHARE = 0.0005
 
-
-def product_category_classifier(spark: SparkSession, source: Source, seed: int = 0) -> DataFrame:
+def product_category_classifier(
+    spark: SparkSession, source: Source, seed: int = 0, smoothing: float = 5.0
+) -> DataFrame:
     """Predict every product's category with a naive Bayes model of the words in its name.
 
     A fifth of the categorized products (``is_holdout``) is kept from training, so comparing their
     ``predicted_category`` with ``known_category`` tells how far the other predictions can be trusted.
+
+    Every word counts, however rare. Each is taken to occur in ``smoothing`` more names, spread over the
+    categories by their size, so that a brand or a typing slip seen once weighs little.
     """
     is_categorized = F.col("known_category").isNotNull()
     products = materialize(
@@ -33,18 +33,33 @@ def product_category_classifier(spark: SparkSession, source: Source, seed: int =
     if training.isEmpty():
         predicted = products.withColumn("predicted_category", F.lit(None).cast("string"))
     else:
-        predicted = _predict(training, products)
+        predicted = _predict(training, products, smoothing)
     return predicted.select("product_id", "known_category", "is_holdout", "predicted_category")
 
 
 def _words() -> Column:
-    """The runs of letters in a name, plus one word that all names share, so that none is featureless."""
-    return F.array_append(F.regexp_extract_all(normalized_name("product_name"), F.lit(r"\p{L}+"), 0), "")
+    """The distinct runs of letters in a name, plus the empty word, which all names share."""
+    letters = F.regexp_extract_all(normalized_name("product_name"), F.lit(r"\p{L}+"), 0)
+    return F.array_append(F.array_distinct(letters), "")
+
 
+def _predict(training: DataFrame, products: DataFrame, smoothing: float) -> DataFrame:
+    """The model is a table with a row for each word and category seen together, so its size has no limit."""
+    word = F.explode("words").alias("word")
+    votes = lookup(products.select("product_id", word), _word_weights(training, smoothing), ["word"], "inner")
+    scores = votes.groupBy("product_id", "category").agg(F.sum("weight").alias("score"))
+    best = F.min_by("category", F.struct(-F.col("score"), "category")).alias("predicted_category")
+    return products.join(scores.groupBy("product_id").agg(best), "product_id")
 
-def _predict(training: DataFrame, products: DataFrame) -> DataFrame:
-    labels = StringIndexer(inputCol="known_category", outputCol="label", stringOrderType="alphabetAsc").fit(training)
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features", minDF=_MIN_WORD_SHARE, binary=True)
-    model = Pipeline(stages=[vectorizer, NaiveBayes(smoothing=0.1)]).fit(labels.transform(training))
-    names = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels)
-    return names.transform(model.transform(products))
+
+def _word_weights(training: DataFrame, smoothing: float) -> DataFrame:
+    """How much likelier a word makes a category than one without it does, as a logarithm.
+
+    The empty word carries the category's prior. Weights are decimals, so that their sums don't depend on order.
+    """
+    category = F.col("known_category").alias("category")
+    shares = training.groupBy(category).agg((F.count("*") / training.count()).alias("share"))
+    counts = training.select(category, F.explode("words").alias("word")).groupBy("word", "category").count()
+    odds = F.when(F.col("word") == "", F.col("share")).otherwise(1 + F.col("count") / (smoothing * F.col("share")))
+    weights = lookup(counts, materialize(shares, "category-shares"), ["category"], "inner")
+    return materialize(weights.select("word", "category", F.log(odds).cast("decimal(12,9)").alias("weight")), "weights")

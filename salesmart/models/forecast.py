@@ -11,16 +11,18 @@ from salesmart.sources.tables import Source, load_tables
 # A category with this many past orders trusts its own pattern as much as the company's.
 _CREDIBLE_ORDERS = 1000
 
-# The most that a year is expected to shrink or grow.
-_MIN_GROWTH, _MAX_GROWTH = 0.5, 1.5
 
-
-def category_revenue_forecast(spark: SparkSession, source: Source) -> DataFrame:
+def category_revenue_forecast(
+    spark: SparkSession, source: Source, min_growth: float = 0.5, max_growth: float = 1.5
+) -> DataFrame:
     """Forecast each category's revenue from the latest, incomplete month on, and backtest the year before.
 
     A month's forecast is last year's revenue x growth x the month's usual share of a year. Growth repeats
     last year's increase. A small category's own growth and shares are mostly noise, so they are blended
     with the company's. With less than a year of history the forecast is the mean month so far.
+
+    Growth is kept between ``min_growth`` and ``max_growth``, so that one freak year is not extrapolated.
+    With 0 and 2, only the forecast's floor of zero remains.
     """
     orders = grains.order_category_totals(load_tables(spark, source))
     months = orders.groupBy("product_category", grains.order_month())
@@ -43,7 +45,7 @@ def category_revenue_forecast(spark: SparkSession, source: Source) -> DataFrame:
         default=1.0,
     )
     yearly = ratio(F.sum("last_year").over(category) * 12, F.least("history_months", F.lit(12)))
-    forecast = yearly * F.least(F.greatest(growth, F.lit(_MIN_GROWTH)), F.lit(_MAX_GROWTH)) * share
+    forecast = yearly * F.least(F.greatest(growth, F.lit(min_growth)), F.lit(max_growth)) * share
     return _same_month_history(monthly).select(
         "product_category",
         "forecast_month",

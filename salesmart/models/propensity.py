@@ -28,12 +28,12 @@ def repeat_purchase_propensity(spark: SparkSession, source: Source, seed: int =
     return customers.select("customer_id", "prior_orders", "bought_again", "is_holdout", probability)
 
 
-def loyalty_program_uplift(
+def loyalty_program_scenario(
     spark: SparkSession, source: Source, odds_ratio: float = 1.25, reward_rate: float = 0.03, margin: float = 0.35
 ) -> DataFrame:
     """What enrolling each customer in a loyalty programme would bring in the next half year, as a scenario.
 
-    Sales history holds no trial of a programme, so its effect cannot be measured and is an assumption:
+    This is for planning before any trial, so the programme's effect is an assumption:
     it multiplies a customer's odds of buying by ``odds_ratio``. The odds themselves and the amount spent
     are estimated from history. Rewards cost ``reward_rate`` of all of a member's revenue, and only
     ``margin`` of the extra revenue pays for them, so those who would come back anyway don't pay off.

@@ -13,10 +13,6 @@ from salesmart.plans.marts import grains
 from salesmart.sources.scratch import materialize
 from salesmart.sources.tables import SalesTables, Source, load_tables
 
-# A rule "orders with a also hold b" needs this many orders and this confidence.
-_MIN_RULE_ORDERS = 3
-_MIN_CONFIDENCE = 0.05
-
 # Added to a's orders when computing confidence, so that three out of three doesn't pass for certainty.
 _SHRINKAGE_ORDERS = 20
 
@@ -24,7 +20,12 @@ _PURCHASE = ["customer_id", "product_id"]
 
 
 def upsell_recommendations(
-    spark: SparkSession, source: Source, slots: int = 5, holdout_days: int = HORIZON_DAYS
+    spark: SparkSession,
+    source: Source,
+    slots: int = 5,
+    holdout_days: int = HORIZON_DAYS,
+    min_rule_orders: int = 3,
+    min_confidence: float = 0.05,
 ) -> DataFrame:
     """The ``slots`` best products for each customer among those that only others have bought.
 
@@ -32,6 +33,9 @@ def upsell_recommendations(
     customer's purchases, plus its popularity, which decides where no rule applies. The last
     ``holdout_days`` are kept from the model, and ``is_hit`` tells whether the customer bought the product
     in them. Pass 0 to recommend from all history.
+
+    A rule "orders with a also hold b" counts if ``min_rule_orders`` orders hold both and its confidence
+    reaches ``min_confidence``. With 1 and 0, every pair that was ever bought together is a rule.
     """
     sold = _sold_products(load_tables(spark, source))
     is_history = F.col("order_date") <= F.date_sub(latest_order_day(sold), holdout_days)
@@ -40,18 +44,20 @@ def upsell_recommendations(
     owned = materialize(history.select(*_PURCHASE).distinct(), "owned-products")
     popularity = _popularity(owned)
 
-    suggested = lookup(owned.toDF("customer_id", "bought"), _rules(history), ["bought"], "inner").drop("bought")
-    candidates = (
+    rules = _rules(history, min_rule_orders, min_confidence)
+    suggested = lookup(owned.toDF("customer_id", "bought"), rules, ["bought"], "inner").drop("bought")
+    candidates = materialize(
         suggested.unionByName(_popular_candidates(owned, popularity, slots), allowMissingColumns=True)
         .groupBy(*_PURCHASE)
         .agg(total("confidence").alias("votes"))
-        .join(owned, _PURCHASE, "left_anti")
+        .join(owned, _PURCHASE, "left_anti"),
+        "candidates",
     )
     # Spark applies this limit before the shuffle too, so a customer with very many candidates is harmless.
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     bought_later = purchases.where(~is_history).select(*_PURCHASE, F.lit(True).alias("is_hit")).distinct()
     return (
-        join_groups(candidates, popularity, ["product_id"])
+        lookup(candidates, popularity, ["product_id"], "inner")
         .withColumn("score", F.col("votes") + F.col("popularity"))
         .withColumn("slot", F.row_number().over(best_first))
         .where(F.col("slot") <= slots)
@@ -67,9 +73,9 @@ def _sold_products(tables: SalesTables) -> DataFrame:
     return materialize(sold.select("order_id", "order_date", "is_listed", *_PURCHASE), "sold-products")
 
 
-def _rules(history: DataFrame) -> DataFrame:
+def _rules(history: DataFrame, min_orders: int, min_confidence: float) -> DataFrame:
     """``bought``, ``product_id`` and ``confidence``, as a decimal so that its sums don't depend on order."""
-    pairs = frequent_pairs(history.select("order_id", "product_id").toDF("basket", "item"), _MIN_RULE_ORDERS)
+    pairs = frequent_pairs(history.select("order_id", "product_id").toDF("basket", "item"), min_orders)
     directions = [
         F.struct(
             F.col(f"item_{given}").alias("bought"),
@@ -78,7 +84,7 @@ def _rules(history: DataFrame) -> DataFrame:
         )
         for given, implied in ("ab", "ba")
     ]
-    rules = pairs.select(F.inline(F.array(*directions))).where(F.col("confidence") >= _MIN_CONFIDENCE)
+    rules = pairs.select(F.inline(F.array(*directions))).where(F.col("confidence") >= min_confidence)
     return materialize(rules, "association-rules")
 
 
@@ -98,8 +104,8 @@ def _popular_candidates(owned: DataFrame, popularity: DataFrame, slots: int) ->
     """
     ranking = popularity.select("product_id", "position")
     customers = owned.groupBy("customer_id").agg((F.count("*") + slots).alias("depth"))
-    placed = join_groups(join_groups(owned, ranking, ["product_id"]), customers, ["customer_id"]).drop("product_id")
+    placed = join_groups(lookup(owned, ranking, ["product_id"], "inner"), customers, ["customer_id"]).drop("product_id")
     position, depth = F.col("position"), F.col("depth")
     starts = placed.where(position < depth).unionByName(customers.withColumn("position", F.lit(0)))
     places = starts.withColumn("position", F.explode(F.sequence(position + 1, F.least(position + slots, depth))))
-    return join_groups(places, ranking, ["position"]).select(*_PURCHASE)
+    return lookup(places, ranking, ["position"], "inner").select(*_PURCHASE)

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from salesmart import load_tables, models
 from salesmart.plans.marts import dim_product, fact_sales
+from salesmart.sql_definitions import sql_definition
 from tests.datasets import CATALOGUE, HAND_MADE, daily_series
-from tests.support import assert_rows, generated_tables, line, product, rows_of, write_tables
+from tests.support import assert_matches_sql, assert_rows, generated_tables, line, product, rows_of, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -73,10 +74,20 @@ def test_classifier_copes_with_nameless_products(spark, tmp_path, subcategory, p
     assert_rows(models.product_category_classifier(spark, source).select("predicted_category"), [(predicted,)] * 6)
 
 
-def test_forecast_beats_the_historical_mean(spark, medium):
-    backtest = models.category_revenue_forecast(spark, medium).where("is_backtest").collect()
+def test_a_small_category_is_learnt_beside_a_large_catalogue(spark, tmp_path):
+    bells = [product(-number, "Brass bell", 20) for number in range(1, 21)]
+    bikes = [product(number, f"{('Road', 'Gravel', 'City')[number % 3]} bike", 10) for number in range(60_000)]
+    products = models.product_category_classifier(spark, write_tables(tmp_path, **CATALOGUE, product=bells + bikes))
+    confusion = products.groupBy("known_category", "predicted_category").count()
+    assert_rows(confusion, [("Accessories", "Accessories", 20), ("Bikes", "Bikes", 60_000)])
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_forecast_beats_the_historical_mean(spark, scale):
+    source = generated_tables(scale)
+    backtest = models.category_revenue_forecast(spark, source).where("is_backtest").collect()
     start = min(row.forecast_month for row in backtest)
-    earlier = fact_sales(spark, medium).where(F.col("order_date") < start)
+    earlier = fact_sales(spark, source).where(F.col("order_date") < start)
     months = earlier.select(F.trunc("order_date", "month")).distinct().count()
     totals = defaultdict(Decimal, earlier.groupBy("product_category").agg(F.sum("revenue")).collect())
     error = sum(abs(row.forecast_revenue - float(row.actual_revenue)) for row in backtest)
@@ -147,24 +158,51 @@ def test_propensity_is_zero_when_nobody_ever_returned(spark, tmp_path):
     assert_rows(models.repeat_purchase_propensity(spark, source).select("probability"), [(0.0,)] * 9)
 
 
-def test_uplift_pays_exactly_where_the_assumed_effect_exceeds_the_break_even(spark, any_source):
-    customers = models.loyalty_program_uplift(spark, any_source, odds_ratio=1.2).collect()
+def test_scenario_pays_exactly_where_the_assumed_effect_exceeds_the_break_even(spark, any_source):
+    customers = models.loyalty_program_scenario(spark, any_source, odds_ratio=1.2).collect()
     assert {row.customer_id for row in customers} == customer_histories(spark, any_source)[0].keys()
     for row in customers:
         assert 0 <= row.extra_revenue <= 0.2 * row.baseline_revenue
         assert row.pays_off == (row.baseline_revenue > 0 and (row.break_even_odds_ratio or np.inf) < 1.2)
 
 
-def test_uplift_baseline_foresees_the_next_half_year(spark, medium):
+def test_scenario_baseline_foresees_the_next_half_year(spark, medium):
     tables = load_tables(spark, medium)
     histories, latest = customer_histories(spark, tables)
     cutoff = latest - timedelta(days=180)
-    foreseen = models.loyalty_program_uplift(spark, tables.where("order_header", F.to_date("order_date") <= cutoff))
+    foreseen = models.loyalty_program_scenario(spark, tables.where("order_header", F.to_date("order_date") <= cutoff))
     baseline = dict(foreseen.select("customer_id", "baseline_revenue").collect())
     spent = sum(sale.revenue for customer in baseline for sale in histories[customer] if sale.order_date > cutoff)
     assert sum(baseline.values()) == pytest.approx(float(spent), rel=0.3)
 
 
+def test_trial_results_match_their_sql(spark, any_source):
+    results = models.loyalty_trial_results(spark, any_source)
+    assert_matches_sql(results, any_source, sql_definition("loyalty_trial_results"))
+
+
+def test_uplift_finds_each_territorys_effect_and_is_not_misled_by_volunteers(spark, tmp_path):
+    # Made-up trial: membership adds 40 in territory 1 and costs 10 in territory 2. Volunteers spend 1000 anyway.
+    people = [(n, 1 + n % 2, n < 400, n % 4 < 2 or n >= 400) for n in range(440)]
+    spent = [(100 + n % 7 + member * (40, -10)[area - 1]) if drawn else 1000 for n, area, drawn, member in people]
+    days = ("2023-01-05", "2023-03-01")
+    source = write_tables(
+        tmp_path,
+        order_header=[(-1, "2024-01-01", None, 1), (-2, "2023-12-01", -1, 1), (-3, "2023-12-01", -2, 2)]
+        + [(2 * n + later, days[later], n, area) for n, area, _, _ in people for later in (0, 1)],
+        order_detail=[line(order, order, 1, spent[order // 2] if order % 2 else 5) for order in range(-3, 880)],
+        loyalty_enrolment=[(n, date(2023, 2, 1), drawn, member) for n, _, drawn, member in people],
+    )
+    newcomers = models.loyalty_program_uplift(spark, source).where("customer_id < 0")
+    rounded = newcomers.select("territory_id", F.round("baseline_revenue"), F.round("extra_revenue"), "pays_off")
+    assert_rows(rounded, [(1, 103.0, 40.0, True), (2, 103.0, -10.0, False)])
+
+
+def test_uplift_covers_every_customer(spark, any_source):
+    customers = models.loyalty_program_uplift(spark, any_source).select("customer_id")
+    assert_rows(customers, [(customer,) for customer in customer_histories(spark, any_source)[0]])
+
+
 def test_segments_are_compact_and_repeatable(spark, medium, configure):
     segments = models.customer_segments(spark, medium)
     customers = segments.toPandas()
