@@ -11,6 +11,7 @@ from salesmart.operators.merging import newest_versions, record_keys
 from salesmart.plans.marts import grains
 from salesmart.sources.batch_store import Batch, BatchStore, KeyedTable, Ledger, Snapshot
 from salesmart.sources.schemas import SCHEMAS, conform
+from salesmart.sources.scratch import materialize
 from salesmart.sources.tables import SalesTables
 
 SUMMARY = Snapshot(
@@ -73,7 +74,7 @@ def read_current_lines(spark: SparkSession, target: str) -> DataFrame:
 
 
 def upsert_lines(batch: Batch, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rewrite the ranges of line ids that ``lines`` touch, and return those ranges before and after."""
+    """Store the newest version of each line id in ``lines``, and return those lines before and after."""
     lines = conform(lines, "order_detail")
-    before = batch.previous(CURRENT_LINES, CURRENT_LINES.ranges_of(lines))
+    before = batch.previous(CURRENT_LINES, materialize(lines.select("line_id").distinct(), "line-ids"))
     return before, batch.write(CURRENT_LINES, newest_versions(before.union(lines), "line_id", VERSION_PRECEDENCE))

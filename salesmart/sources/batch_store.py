@@ -8,22 +8,28 @@ A batch writes what it changes into a folder of its own and then leaves a marker
 Readers follow the markers only. So a stop in mid-batch leaves the previous state readable, and a
 batch that is delivered again is recognized. Nothing is overwritten or removed. A store takes one
 writer at a time.
+
+A growing table gets only new or changed rows from a batch. Every 8th batch also merges the last 8 into one
+folder, every 64th the last 64, and so on. So after n batches a reader opens at most 7 folders for each octal
+digit of n, and a row has been written once for each digit.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from dataclasses import dataclass
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from salesmart.operators.lookups import lookup
 from salesmart.sources import files
 
-_KEY_RANGE = "key_range"
+_MERGE_EVERY = 8
+_VERSION = "_batch_number"
 
 
 @dataclass(frozen=True)
@@ -44,26 +50,11 @@ class Ledger:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A large table, split into ranges of an integer key, of which a batch rewrites those it touches.
-
-    Ranges wrap around after ``max_ranges``, which bounds the number of folders even for sparse keys.
-    Rows can be inserted and updated, but not deleted.
-    """
+    """A table with one row per ``key``, to which a batch writes the rows that it inserts or updates."""
 
     name: str
     schema: StructType | str
     key: str
-    keys_per_range: int = 1 << 24
-    max_ranges: int = 4096
-
-    @property
-    def key_range(self) -> Column:
-        """The range that a row belongs to."""
-        return F.expr(f"pmod(`{self.key}` div {self.keys_per_range}, {self.max_ranges})")
-
-    def ranges_of(self, rows: DataFrame) -> set[int]:
-        """The ranges that ``rows`` touch; at most ``max_ranges`` numbers."""
-        return {number for (number,) in rows.select(self.key_range).distinct().collect()}
 
 
 StoredTable = Snapshot | Ledger | KeyedTable
@@ -83,33 +74,32 @@ class BatchStore:
         if any(name.split("-", 2)[2] == label for name in finished):
             return False
         name = f"{len(finished):09d}-{uuid.uuid4().hex[:8]}-{label}"
-        merge(Batch(self, files.join(self._folder, "batches", name)))
+        merge(Batch(self, files.join(self._folder, "batches", name), len(finished) + 1))
         if self._finished() != finished:
             raise RuntimeError(f"Another writer changed {self._folder} during batch {batch_id}")
         files.create_marker(self._spark, files.join(self._folder, "finished", name))
         return True
 
-    def read(self, table: StoredTable, ranges: Collection[int] | None = None) -> DataFrame:
-        """The table as of the last finished batch. ``ranges`` narrows a keyed table."""
-        paths = self.current_paths(table, ranges)
-        if not paths:
-            return files.no_rows(self._spark, table.schema)
-        return self._spark.read.schema(table.schema).parquet(*paths)
-
-    def current_paths(self, table: StoredTable, ranges: Collection[int] | None = None) -> list[str]:
-        """The folders that make up the table now. A retention job may remove its other folders."""
-        copies = [files.join(self._folder, "batches", name, table.name) for name in self._finished()]
-        if isinstance(table, Ledger):
-            return copies
+    def read(self, table: StoredTable, keys: DataFrame | None = None) -> DataFrame:
+        """The table as of the last finished batch. A keyed table can be narrowed to the keys in ``keys``."""
+        rows = _scan(self._spark, table, self.current_paths(table))
+        if keys is not None:
+            rows = lookup(rows, keys.select(table.key), [table.key], "left_semi")
+        return _newest(rows, table).select(*files.as_struct(table.schema).names)
+
+    def current_paths(self, table: StoredTable, after: int = 0) -> list[str]:
+        """The folders that make up the table now, or its part from later than the first ``after`` batches.
+
+        A retention job may remove the table's other folders.
+        """
+        batches = [files.join(self._folder, "batches", name) for name in self._finished()]
         if isinstance(table, Snapshot):
-            return copies[-1:]
-        newest = {
-            int(name.removeprefix(f"{_KEY_RANGE}=")): files.join(copy, name)
-            for copy in copies
-            for name in files.list_names(self._spark, copy)
-            if name.startswith(_KEY_RANGE)
-        }
-        return [path for number, path in newest.items() if ranges is None or number in ranges]
+            return [files.join(batch, table.name) for batch in batches[-1:]]
+        paths, number = [], len(batches)
+        while number > after:
+            paths.append(files.join(batches[number - 1], _merged_name(table, number)))
+            number -= _batches_merged_by(number)
+        return paths
 
     def _finished(self) -> list[str]:
         return files.list_names(self._spark, files.join(self._folder, "finished"))
@@ -121,20 +111,40 @@ class Batch:
 
     store: BatchStore
     folder: str
+    number: int
 
-    def previous(self, table: StoredTable, ranges: Collection[int] | None = None) -> DataFrame:
+    def previous(self, table: StoredTable, keys: DataFrame | None = None) -> DataFrame:
         """The table as it was before this batch."""
-        return self.store.read(table, ranges)
+        return self.store.read(table, keys)
 
     def write(self, table: StoredTable, rows: DataFrame) -> DataFrame:
-        """Write a snapshot, a ledger's new rows or whole ranges of a keyed table, and scan them back."""
-        path = files.join(self.folder, table.name)
-        schema = files.as_struct(table.schema)
-        rows = rows.to(schema)
-        if isinstance(table, KeyedTable):
-            # This gives each range few files, yet lets several tasks write a large one.
-            ranged = rows.withColumn(_KEY_RANGE, table.key_range).repartitionByRange(_KEY_RANGE, table.key)
-            ranged.write.partitionBy(_KEY_RANGE).parquet(path)
-        else:
-            rows.write.parquet(path)
-        return rows.sparkSession.read.schema(schema).parquet(path).drop(_KEY_RANGE)
+        """Write a snapshot, or the new rows of a ledger or a keyed table, and scan them back."""
+        spark, path, schema = rows.sparkSession, files.join(self.folder, table.name), files.as_struct(table.schema)
+        version = {_VERSION: F.lit(self.number)} if isinstance(table, KeyedTable) else {}
+        rows.to(schema).withColumns(version).write.parquet(path)
+        if not isinstance(table, Snapshot) and (batches := _batches_merged_by(self.number)) > 1:
+            recent = _scan(spark, table, [path, *self.store.current_paths(table, self.number - batches)])
+            _newest(recent, table).write.parquet(files.join(self.folder, _merged_name(table, self.number)))
+        return spark.read.schema(schema).parquet(path)
+
+
+def _batches_merged_by(number: int) -> int:
+    return _MERGE_EVERY * _batches_merged_by(number // _MERGE_EVERY) if number % _MERGE_EVERY == 0 else 1
+
+
+def _merged_name(table: StoredTable, number: int) -> str:
+    return f"{table.name}-merged" if _batches_merged_by(number) > 1 else table.name
+
+
+def _scan(spark: SparkSession, table: StoredTable, paths: list[str]) -> DataFrame:
+    schema = StructType(list(files.as_struct(table.schema)))
+    if isinstance(table, KeyedTable):
+        schema.add(_VERSION, "integer")
+    return spark.read.schema(schema).parquet(*paths) if paths else files.no_rows(spark, schema)
+
+
+def _newest(rows: DataFrame, table: StoredTable) -> DataFrame:
+    """Of a keyed table, each key's row from the latest batch that wrote one."""
+    if not isinstance(table, KeyedTable):
+        return rows
+    return rows.groupBy(table.key).agg(F.max_by(F.struct(*rows.columns), _VERSION).alias("row")).select("row.*")

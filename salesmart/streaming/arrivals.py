@@ -3,33 +3,30 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from salesmart.sources import files
+from salesmart.sources import files, parquet_files
 from salesmart.sources.batch_store import Batch, BatchStore
-from salesmart.sources.schemas import SCHEMAS
 
 
 def arriving_rows(
     spark: SparkSession, folder: str, table: str = "order_detail", max_batch_bytes: int = 64 << 30
 ) -> DataFrame:
-    """A stream of the Parquet files that land in ``folder``. A backlog is split into bounded batches."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", max_batch_bytes).parquet(folder)
+    """A stream of the Parquet files that land in ``folder``. A backlog is split into bounded batches.
 
+    A file that breaks the table's schema stops the query before its batch is stored.
+    """
+    return parquet_files.stream(spark.readStream.option("maxBytesPerTrigger", max_batch_bytes), folder, table)
 
-def until_caught_up(stream: DataFrame, target: str) -> DataStreamWriter:
-    """A writer that stops once it has caught up. Its checkpoint lies with the data that it describes."""
-    return stream.writeStream.option("checkpointLocation", files.join(target, "checkpoint")).trigger(availableNow=True)
 
+def merge_batches(stream: DataFrame, target: str, merge: Callable[[Batch, DataFrame], object]) -> StreamingQuery:
+    """Start a query that calls ``merge`` for each batch, unless the store in ``target`` already has it.
 
-def merge_batches(
-    stream: DataFrame, target: str, merge: Callable[[Batch, DataFrame], object], output_mode: str = "append"
-) -> StreamingQuery:
-    """Start a query that calls ``merge`` for each batch, unless the store in ``target`` already has it."""
+    The query stops once it has caught up. Its checkpoint lies with the data that it describes.
+    """
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
-        if not BatchStore(rows.sparkSession, target).apply(batch_id, lambda batch: merge(batch, rows)):
-            # A replayed batch must still be computed, or a stateful query would not save its state.
-            rows.write.format("noop").mode("append").save()
+        BatchStore(rows.sparkSession, target).apply(batch_id, lambda batch: merge(batch, rows))
 
-    return until_caught_up(stream, target).outputMode(output_mode).foreachBatch(on_batch).start()
+    writer = stream.writeStream.option("checkpointLocation", files.join(target, "checkpoint"))
+    return writer.trigger(availableNow=True).foreachBatch(on_batch).start()

@@ -25,7 +25,7 @@ def refresh_repeat_buyers(lines: DataFrame, tables: SalesTables, target: str) ->
     def merge(batch: Batch, arrived: DataFrame) -> None:
         totals = grains.customer_orders(tables.replace(order_detail=arrived))
         orders = record_keys(batch, CUSTOMER_ORDERS, totals, "order_date", ["order_id"])
-        batch.write(BUYERS, _add_orders(batch.previous(BUYERS, BUYERS.ranges_of(orders)), orders))
+        batch.write(BUYERS, _add_orders(batch.previous(BUYERS, orders), orders))
 
     return merge_batches(lines, target, merge)
 

@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from salesmart.operators.lookups import lookup
-from salesmart.plans.marts.extracts import pair_with_headers
-from salesmart.plans.marts.star_schema import fact_sales
-from salesmart.sources import files
+from salesmart.operators.lookups import lookup, with_salt_source
+from salesmart.plans.marts import grains
+from salesmart.plans.marts.star_schema import as_fact
 from salesmart.sources.batch_store import Batch, BatchStore, Ledger, Snapshot
 from salesmart.sources.schemas import MART_SCHEMAS, SCHEMAS
+from salesmart.sources.scratch import discard, materialize
 from salesmart.sources.tables import SalesTables
-from salesmart.streaming.arrivals import merge_batches, until_caught_up
+from salesmart.streaming.arrivals import merge_batches
 
+FACT_SALES = Ledger("fact_sales", MART_SCHEMAS["vw_fact_sales"])
 HEADERS = Ledger("headers", SCHEMAS["order_header"])
 WAITING_LINES = Snapshot("waiting_lines", SCHEMAS["order_detail"])
 ORDER_LINES = Ledger(
@@ -24,13 +25,19 @@ ORDER_LINES = Ledger(
 
 def refresh_fact_sales(lines: DataFrame, tables: SalesTables, target: str) -> StreamingQuery:
     """Append arriving lines to the stored sales fact. Their headers must be in ``tables`` beforehand."""
-    fact = fact_sales(lines.sparkSession, tables.replace(order_detail=lines))
-    return until_caught_up(fact, target).format("parquet").start(files.join(target, "fact_sales"))
+
+    def merge(batch: Batch, arrived: DataFrame) -> None:
+        delivered = tables.replace(order_detail=arrived)
+        # A batch is a plain scan of files, so a retried task numbers its rows the same way.
+        numbered = with_salt_source(grains.valid_lines(delivered), F.xxhash64(F.monotonically_increasing_id()))
+        batch.write(FACT_SALES, as_fact(grains.as_sales(numbered, delivered), delivered))
+
+    return merge_batches(lines, target, merge)
 
 
 def read_fact_sales(spark: SparkSession, target: str) -> DataFrame:
-    """The stored sales fact. Spark's log of committed files hides those of an unfinished batch."""
-    return files.read_if_exists(spark, files.join(target, "fact_sales"), MART_SCHEMAS["vw_fact_sales"])
+    """The stored sales fact."""
+    return BatchStore(spark, target).read(FACT_SALES)
 
 
 def refresh_order_lines(lines: DataFrame, headers: DataFrame, target: str) -> StreamingQuery:
@@ -44,8 +51,12 @@ def refresh_order_lines(lines: DataFrame, headers: DataFrame, target: str) -> St
         new_headers = batch.write(HEADERS, arrived.where("is_header"))
         known = batch.previous(HEADERS).union(new_headers)
         unpaired = batch.previous(WAITING_LINES).unionByName(arrived.where("NOT is_header").select(*lines.columns))
-        batch.write(ORDER_LINES, pair_with_headers(unpaired, known))
-        batch.write(WAITING_LINES, lookup(unpaired, known, ["order_id"], "left_anti"))
+        awaited = materialize(unpaired.select("order_id").distinct(), "awaited-orders")
+        found = materialize(lookup(known, awaited, ["order_id"], "left_semi"), "found-headers")
+        paired = materialize(lookup(unpaired, found.withColumn("is_paired", F.lit(True)), ["order_id"]), "pairs")
+        batch.write(ORDER_LINES, paired.where("is_paired"))
+        batch.write(WAITING_LINES, paired.where("is_paired IS NULL"))
+        discard(awaited, found, paired)
 
     both = lines.withColumn("is_header", F.lit(False)).unionByName(
         headers.withColumn("is_header", F.lit(True)), allowMissingColumns=True

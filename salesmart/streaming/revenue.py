@@ -1,8 +1,5 @@
 """Revenue reports that follow arriving lines instead of being recomputed every day."""
 
-from collections.abc import Iterable, Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from salesmart.functions.amounts import ratio
 from salesmart.jobs.incremental import upsert_lines
 from salesmart.operators.merging import add_totals, record_keys
-from salesmart.plans.kpi.drops import daily_totals, score_days
+from salesmart.plans.kpi.drops import score_days
 from salesmart.plans.marts import grains
 from salesmart.plans.revenue.trends import TERRITORY, year_and_month
 from salesmart.sources.batch_store import Batch, BatchStore, Ledger, Snapshot
@@ -33,13 +30,17 @@ CORRECTED_REVENUE = Snapshot(
 
 
 def refresh_daily_sales(lines: DataFrame, tables: SalesTables, target: str) -> StreamingQuery:
-    """Keep daily revenue and its drop flags current. The query's state is one row per day.
+    """Keep daily revenue and its drop flags current, by adding each batch's totals to the stored days.
 
     All days are scored anew after each batch, since a late line also moves the baseline of later days.
     """
-    amounts = grains.valid_lines(tables.replace(order_detail=lines)).select("order_id", "revenue")
-    daily = daily_totals(grains.with_order(_subtotal_orders(amounts), tables))
-    return merge_batches(daily, target, lambda batch, days: batch.write(DAILY_SALES, score_days(days)), "complete")
+
+    def merge(batch: Batch, arrived: DataFrame) -> None:
+        orders = grains.order_totals(tables.replace(order_detail=arrived)).withColumnRenamed("revenue", "daily_revenue")
+        stored = batch.previous(DAILY_SALES).select("order_date", "daily_revenue")
+        batch.write(DAILY_SALES, score_days(add_totals(stored, orders, ["order_date"])))
+
+    return merge_batches(lines, target, merge)
 
 
 def read_daily_sales(spark: SparkSession, target: str) -> DataFrame:
@@ -84,8 +85,7 @@ def refresh_corrected_revenue(lines: DataFrame, tables: SalesTables, target: str
         )
 
     def merge(batch: Batch, arrived: DataFrame) -> None:
-        touched = arrived.select("line_id").distinct()
-        before, after = (versions.join(touched, "line_id", "left_semi") for versions in upsert_lines(batch, arrived))
+        before, after = upsert_lines(batch, arrived)
         changes = contributions(after, 1).union(contributions(before, -1))
         merged = add_totals(batch.previous(CORRECTED_REVENUE), changes, ["order_date"])
         batch.write(CORRECTED_REVENUE, merged.where(F.col("line_count") > 0))
@@ -96,17 +96,3 @@ def refresh_corrected_revenue(lines: DataFrame, tables: SalesTables, target: str
 def read_corrected_revenue(spark: SparkSession, target: str) -> DataFrame:
     """Lines, units and revenue per day, free of repeated and superseded lines."""
     return BatchStore(spark, target).read(CORRECTED_REVENUE)
-
-
-def _subtotal_orders(amounts: DataFrame) -> DataFrame:
-    """Sum each order's lines within a task, so that a huge order cannot skew the join with its header.
-
-    Spark splits no skewed joins in a stateful query, and a ``groupBy`` would keep every order as state.
-    """
-
-    def subtotal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            summed = pa.table(batch).group_by("order_id", use_threads=False).aggregate([("revenue", "sum")])
-            yield from summed.select(["order_id", "revenue_sum"]).rename_columns(batch.schema.names).to_batches()
-
-    return amounts.mapInArrow(subtotal, amounts.schema)

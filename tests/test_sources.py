@@ -6,6 +6,7 @@ from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,11 +14,11 @@ from salesmart import Database, SalesTables, load_tables
 from salesmart.plans.marts import line_product_attributes
 from salesmart.plans.quality import load_source_tables
 from salesmart.plans.revenue import revenue_trends
-from salesmart.sources import csv_files
+from salesmart.sources import batch_store, csv_files
 from salesmart.sources.batch_store import BatchStore, KeyedTable, Ledger, Snapshot
 from salesmart.sources.database import append_rows, read_query, read_table
 from salesmart.sources.schemas import SchemaMismatch
-from salesmart.sources.scratch import materialize, scratch_folder
+from salesmart.sources.scratch import discard, materialize, scratch_folder
 from tests.datasets import AWKWARD_NAMES, HAND_MADE
 from tests.support import assert_rows, rows_of, write_tables
 
@@ -44,6 +45,28 @@ def test_a_source_that_breaks_its_schema_is_refused(spark, hand_made, tmp_path,
         load_source_tables(spark, source)
 
 
+@pytest.mark.parametrize(
+    ("change", "complaint"),
+    [
+        (lambda lines: lines.drop_columns("line_total"), "line_total is missing"),
+        (lambda lines: lines.set_column(3, "order_qty", lines["order_qty"].cast("string")), "order_qty is string"),
+    ],
+)
+def test_a_later_part_file_that_breaks_the_schema_is_refused(spark, hand_made, tmp_path, change, complaint):
+    lines, folder = pq.read_table(f"{hand_made}/order_detail.parquet"), tmp_path / "a source" / "order_detail.parquet"
+    folder.mkdir(parents=True)
+    for number, part in enumerate([lines, change(lines), lines]):
+        pq.write_table(part, folder / f"part-{number}.parquet")
+    with pytest.raises(SchemaMismatch, match=f"order_detail: column {complaint}.*part-1"):
+        load_tables(spark, folder.parent).order_detail
+
+
+def test_a_column_may_be_kept_in_folder_names(spark, hand_made, tmp_path):
+    headers = load_tables(spark, hand_made).order_header
+    headers.write.partitionBy("territory_id").parquet(str(tmp_path / "order_header.parquet"))
+    assert_rows(load_tables(spark, tmp_path).order_header, headers.collect())
+
+
 def test_narrower_types_are_widened_and_extra_columns_dropped(spark):
     delivered = spark.sql("SELECT 'x' note, 3 territory_id, 2Y CUSTOMER_ID, DATE '2024-05-06' order_date, 1 order_id")
     headers = SalesTables.of(order_header=delivered).order_header
@@ -180,13 +203,25 @@ def test_an_overtaken_batch_is_not_published(spark, tmp_path):
     assert_rows(store.read(EVERYTHING), [(0,)])
 
 
-def test_a_keyed_table_rewrites_only_the_ranges_it_is_given(spark, tmp_path):
-    table = KeyedTable("keyed", "id long, version int", key="id", keys_per_range=10, max_ranges=4)
-    store = BatchStore(spark, str(tmp_path))
-    store.apply(1, lambda batch: batch.write(table, spark.range(-15, 25).withColumn("version", F.lit(1))))
-    touched = table.ranges_of(spark.range(12, 13))
-    store.apply(2, lambda batch: batch.write(table, batch.previous(table, touched).withColumn("version", F.lit(2))))
-    assert_rows(store.read(table), [(key, 2 if 10 <= key < 20 else 1) for key in range(-15, 25)])
+def test_few_folders_are_read_however_many_batches_there_were(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_store, "_MERGE_EVERY", 3)
+    keyed, store = KeyedTable("keyed", "id long, version int", key="id"), BatchStore(spark, str(tmp_path))
+    folders = []
+    for number in range(13):
+        rows = spark.range(number, number + 2, numPartitions=1).withColumn("version", F.lit(number))
+        store.apply(number, lambda batch: [batch.write(table, rows) for table in (keyed, EVERYTHING)])
+        folders.append(len(store.current_paths(keyed)))
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3, 2, 3]
+    assert_rows(store.read(keyed), [(key, min(key, 12)) for key in range(14)])
+    assert_rows(store.read(keyed, spark.range(8, 10)), [(8, 8), (9, 9)])
+    assert_rows(store.read(EVERYTHING), [(key,) for key in [*range(13), *range(1, 14)]])
+
+
+def test_only_scratch_tables_are_discarded(spark, hand_made):
+    own, given = materialize(spark.range(3), "test"), load_tables(spark, hand_made).product
+    own_file, given_file = (Path(table.inputFiles()[0].removeprefix("file:")) for table in (own, given))
+    discard(own, given)
+    assert (own_file.exists(), given_file.exists()) == (False, True)
 
 
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):

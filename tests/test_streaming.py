@@ -8,16 +8,7 @@ import pytest
 from salesmart import load_tables, streaming
 from salesmart.sql_definitions import sql_definition
 from tests.datasets import daily_series
-from tests.support import assert_matches_sql, assert_rows, line, write_table, write_tables
-
-STREAMS = {
-    "daily_revenue_drops": (streaming.refresh_daily_sales, streaming.read_daily_sales),
-    "fact_sales": (streaming.refresh_fact_sales, streaming.read_fact_sales),
-    "checks_by_load_date": (streaming.refresh_cleaning_checks, streaming.read_cleaning_checks),
-    "regional_trends": (streaming.refresh_regional_trends, streaming.read_regional_trends),
-    "corrected_revenue": (streaming.refresh_corrected_revenue, streaming.read_corrected_revenue),
-    "repeat_buyers": (streaming.refresh_repeat_buyers, streaming.read_repeat_buyers),
-}
+from tests.support import STREAMS, assert_matches_sql, assert_rows, line, write_table, write_tables
 
 
 def land(source, table, folder, *parts):
@@ -90,3 +81,27 @@ def test_a_correction_moves_or_withdraws_revenue_as_soon_as_it_arrives(spark, tm
         streaming.refresh_corrected_revenue(lines, tables, str(tmp_path)).awaitTermination()
         stored = streaming.read_corrected_revenue(spark, str(tmp_path))
         assert_rows(stored.selectExpr("day(order_date)", "line_count", "daily_revenue"), expected)
+
+
+@pytest.mark.parametrize(
+    ("statement", "column"),
+    list(zip(STREAMS, ["line_total", "order_qty", "modified_date", "order_id", "unit_price", "line_id"])),
+)
+def test_a_landed_file_that_lacks_a_column_stops_the_stream_until_mended(spark, hand_made, tmp_path, statement, column):
+    refresh, read = STREAMS[statement]
+    landing, target = tmp_path / "lines", tmp_path / "target"
+
+    def run():
+        lines = streaming.arriving_rows(spark, str(landing))
+        refresh(lines, load_tables(spark, hand_made), str(target)).awaitTermination()
+
+    land(hand_made, "order_detail", landing, 0, 1, 2)
+    pq.write_table(pq.read_table(landing / "1.parquet").drop_columns(column), landing / "1.parquet")
+    with pytest.raises(Exception, match=f"order_detail: column {column} is missing in .*1.parquet"):
+        run()
+    assert read(spark, str(target)).isEmpty()
+    assert not list(target.glob("checkpoint/commits/[0-9]*"))
+
+    land(hand_made, "order_detail", landing, 1)
+    run()
+    assert_matches_sql(read(spark, str(target)), hand_made, sql_definition(statement))
