@@ -4,6 +4,7 @@ The service takes a text, starts a categorization job and answers with that job'
 """
 
 import json
+import logging
 import time
 import urllib.error
 import urllib.request
@@ -46,7 +47,7 @@ class Outcome(NamedTuple):
     error_kind: str | None = None
 
 
-# A client returns None, or raises OSError, when the service doesn't answer.
+# A client returns None when the service doesn't answer. Any exception that it raises means the same.
 Client = Callable[[Request], Reply | None]
 
 
@@ -94,7 +95,8 @@ def submit(text: str, client: Client, policy: RequestPolicy, context: Any = None
     for attempt in range(1, policy.max_attempts + 1):
         try:
             reply = client(Request({"content": text, "language": policy.language}, attempt, context))
-        except OSError:
+        except Exception as error:
+            logging.getLogger(__name__).warning("The client failed with %s", type(error).__name__)
             reply = None
         if reply is None:
             return Outcome(text, attempt, error_kind="no_reply")
@@ -120,8 +122,12 @@ def submit_batches(
 def _job_id(body: str | None) -> str | None:
     """The non-empty string ``job_id`` at the top of a JSON object, if the body is one."""
     try:
-        job_id = json.loads(body)["job_id"]
+        job_id = json.loads(body, parse_constant=_refuse_constant)["job_id"]
         # Encoding rejects the half surrogate pairs that JSON can express and a table cannot hold.
         return job_id if isinstance(job_id, str) and job_id.encode() else None
     except (TypeError, ValueError, KeyError, RecursionError):
         return None
+
+
+def _refuse_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")

@@ -27,6 +27,7 @@ ACCEPTED, SLOW_DOWN = Reply(202, '{"job_id": "job-1"}'), Reply(429, None)
         ([SLOW_DOWN, SLOW_DOWN, SLOW_DOWN, ACCEPTED], 3, None, "rate_limited"),
         ([SLOW_DOWN, None, ACCEPTED], 2, None, "no_reply"),
         ([TimeoutError()], 1, None, "no_reply"),
+        ([SLOW_DOWN, ValueError("a fault in the client")], 2, None, "no_reply"),
         ([Reply(500, ACCEPTED.body), ACCEPTED], 1, None, "http_error"),
     ],
 )
@@ -58,6 +59,7 @@ def test_only_a_rate_limit_is_retried_and_only_after_a_wait(monkeypatch, replies
         '{"job_id": "\\ud800"}',
         '{"echo": {"job_id": "j"}}',
         '{"job_id": "j"} and more',
+        '{"job_id": "j", "score": NaN}',
     ],
 )
 def test_a_body_without_a_usable_job_id(body):
