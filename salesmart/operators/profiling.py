@@ -9,9 +9,13 @@ from salesmart.functions.amounts import total
 from salesmart.operators.lookups import lookup
 
 
-def table_shape(rows: DataFrame) -> DataFrame:
-    """One row: ``row_count`` and ``column_count``."""
-    return rows.agg(F.count("*").alias("row_count"), F.lit(len(rows.columns)).alias("column_count"))
+def table_shape(rows: DataFrame, weight: str | None = None, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row: ``row_count`` and ``column_count``.
+
+    If ``rows`` only sum up a table, ``weight`` says how many rows each stands for, and ``columns`` are the table's.
+    """
+    counted = total(weight) if weight else F.count("*")
+    return rows.agg(counted.alias("row_count"), F.lit(len(columns or rows.columns)).alias("column_count"))
 
 
 def null_profile(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

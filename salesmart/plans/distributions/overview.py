@@ -12,7 +12,8 @@ from salesmart.operators.profiling import table_shape, value_counts
 from salesmart.operators.quantiles import QUARTERS, frequencies, quartile, quartiles
 from salesmart.operators.sampling import stratified_sample
 from salesmart.plans.marts import grains
-from salesmart.plans.marts.star_schema import as_fact, fact_sales
+from salesmart.plans.marts.star_schema import as_fact
+from salesmart.sources.schemas import MART_SCHEMAS
 from salesmart.sources.scratch import materialize
 from salesmart.sources.tables import SalesTables, Source, load_tables
 
@@ -27,7 +28,8 @@ def count_by_category(sales: DataFrame, tables: SalesTables) -> DataFrame:
 
 def fact_shape(spark: SparkSession, source: Source) -> DataFrame:
     """The number of rows and columns in the sales fact."""
-    return table_shape(fact_sales(spark, source))
+    orders = grains.order_totals(load_tables(spark, source))
+    return table_shape(orders, "line_count", MART_SCHEMAS["vw_fact_sales"].names)
 
 
 def category_line_counts(spark: SparkSession, source: Source) -> DataFrame:

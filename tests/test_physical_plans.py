@@ -4,17 +4,23 @@ import re
 
 import pytest
 
-from salesmart import SalesTables, load_tables
-from salesmart.plans import catalogue, customers, distributions, estimates, kpi, marts, quality, revenue
+from salesmart import SalesTables, jobs, load_tables, models
+from salesmart.plans import baskets, catalogue, customers, distributions, estimates, kpi, marts, quality, revenue
 from salesmart.sources.bucketing import store_bucketed
 from tests.support import NO_BROADCASTS, plan_of, rows_of
 
 
-@pytest.mark.parametrize("subject", [marts, quality, kpi, revenue, customers, distributions, estimates, catalogue])
-def test_reports_use_no_cross_joins_and_no_row_at_a_time_python(spark, hand_made, subject):
+@pytest.mark.parametrize(
+    "subject", [marts, quality, kpi, revenue, customers, distributions, estimates, catalogue, baskets, models, jobs]
+)
+def test_reports_use_no_cross_joins_and_no_row_at_a_time_python(spark, hand_made, subject, monkeypatch):
+    plans, writer = [], type(spark.range(0)).write
+    # What a report stores on its way is held to the same rule as its result.
+    recording = property(lambda rows: plans.append(plan_of(rows)) or writer.fget(rows))
+    monkeypatch.setattr(type(spark.range(0)), "write", recording)
     for name in subject.__all__:
-        plan = plan_of(getattr(subject, name)(spark, hand_made))
-        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan), name
+        plans.append(plan_of(getattr(subject, name)(spark, hand_made)))
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join(plans)), name
 
 
 def test_trend_reads_only_its_columns_and_pushes_its_filter_into_the_scan(spark, generated, configure):
@@ -46,6 +52,21 @@ def test_lines_are_scanned_once(spark, generated, report):
     assert len(re.findall(r"FileScan parquet \[[^\]]*line_total", plan_of(report(spark, generated)))) == 1
 
 
+def test_cleaning_checks_scan_the_lines_three_times(spark, generated, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    assert plan_of(quality.cleaning_checks(spark, generated)).count("order_detail.parquet") == 3
+
+
+def test_the_fact_is_counted_with_one_join(spark, generated):
+    assert plan_of(distributions.fact_shape(spark, generated)).count("Join") == 1
+
+
+def test_kpis_count_orders_without_shuffling_them_again(spark, generated, configure):
+    configure(NO_BROADCASTS)
+    plan = plan_of(kpi.kpi_validation_gate(spark, generated))
+    assert len(re.findall(r"Exchange hashpartitioning\(.*order_id", plan)) == 3
+
+
 def test_bucketed_tables_need_no_shuffle_by_order(spark, generated, configure):
     configure(NO_BROADCASTS)
     spark.sql("CREATE DATABASE IF NOT EXISTS bucketed")
