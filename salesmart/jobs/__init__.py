@@ -6,6 +6,7 @@ it a trial run: the outputs disappear when the application exits.
 
 from salesmart.jobs.categorization import line_text_enrichment
 from salesmart.jobs.daily_run import kpi_summary
+from salesmart.jobs.executive_report import executive_sales_report
 from salesmart.jobs.exploration import fact_exploration_profile
 from salesmart.jobs.publishing import export_marts_csv, publish_marts
 from salesmart.jobs.quarantine import defective_line_quarantine
@@ -14,6 +15,7 @@ from salesmart.jobs.run_reports import daily_sales_run, scheduled_daily_runs
 __all__ = [
     "daily_sales_run",
     "defective_line_quarantine",
+    "executive_sales_report",
     "export_marts_csv",
     "fact_exploration_profile",
     "kpi_summary",
