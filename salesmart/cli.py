@@ -6,7 +6,7 @@ import logging
 import os
 import tomllib
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 from pathlib import Path
 
@@ -15,9 +15,10 @@ from pyspark.sql import SparkSession
 from salesmart import jobs, models, streaming
 from salesmart.jobs import incremental
 from salesmart.jobs.categorization import Service, categorize_products
-from salesmart.jobs.daily_run import GateFailure, RunTargets, run_for_date
+from salesmart.jobs.daily_run import GateFailure, RunTargets, run_at, run_for_date
 from salesmart.plans import baskets, catalogue, customers, distributions, estimates, kpi, marts, quality, revenue
 from salesmart.session import build_session
+from salesmart.sources import parquet_files
 from salesmart.sources.categorizer import HttpClient
 from salesmart.sources.csv_files import write_csv
 from salesmart.sources.database import Database
@@ -60,8 +61,11 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _daily_run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    targets = RunTargets.under(arguments.target, arguments.catalog_database)
-    run_for_date(spark, arguments.source, targets, arguments.date)
+    targets = RunTargets.under(arguments.target, arguments.catalog_database, arguments.history_database)
+    if arguments.date:
+        run_for_date(spark, arguments.source, targets, arguments.date)
+    else:
+        run_at(spark, arguments.source, targets, arguments.at or datetime.now())
 
 
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -69,8 +73,6 @@ def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _, _, *parameters = inspect.signature(report).parameters
     if not options.keys() <= set(parameters):
         raise SystemExit(f"The parameters of {arguments.name} are: {', '.join(parameters) or 'none'}")
-    if "as_of" in parameters:
-        options.setdefault("as_of", date.today())
     result = report(spark, arguments.source, **options)
     if arguments.output is None:
         result.show(arguments.show, truncate=False)
@@ -92,12 +94,13 @@ def _pair_lines(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _merge_summary(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    tables = load_tables(spark, arguments.source)
-    incremental.merge_into_summary(spark.read.parquet(arguments.lines), arguments.delivery, tables, arguments.target)
+    lines = parquet_files.scan(spark, arguments.lines, "order_detail")
+    incremental.merge_into_summary(lines, arguments.delivery, load_tables(spark, arguments.source), arguments.target)
 
 
 def _merge_lines(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    incremental.merge_line_versions(spark.read.parquet(arguments.lines), arguments.delivery, arguments.target)
+    lines = parquet_files.scan(spark, arguments.lines, "order_detail")
+    incremental.merge_line_versions(lines, arguments.delivery, arguments.target)
 
 
 def _categorize(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -118,8 +121,12 @@ def _settings(path: str) -> dict:
     return resolve(tomllib.loads(Path(path).read_text(encoding="utf-8")))
 
 
+def _database(path: str) -> Database:
+    return Database(**_settings(path))
+
+
 def _source(location: str) -> Source:
-    return Database(**_settings(location)) if location.endswith(".toml") else location
+    return _database(location) if location.endswith(".toml") else location
 
 
 # Required options that several commands share.
@@ -147,7 +154,10 @@ def _parser() -> argparse.ArgumentParser:
     command("list", None, "list the reports")
 
     daily = command("daily-run", _daily_run, "check, gate, store the KPIs and export the marts", "source", "target")
-    daily.add_argument("--date", type=date.fromisoformat, default=date.today(), help="the run date (default: today)")
+    when = daily.add_mutually_exclusive_group()
+    when.add_argument("--at", type=datetime.fromisoformat, help="run on the lines written by this time (default: now)")
+    when.add_argument("--date", type=date.fromisoformat, help="run on the lines written by the end of this day")
+    daily.add_argument("--history-database", type=_database, help="a .toml file: the database for KPIs and run log")
     daily.add_argument("--catalog-database", help="also store the released marts as tables of this Spark database")
 
     report = command("report", _report, "show or save one report", "source")

@@ -19,6 +19,7 @@ from tests.support import assert_matches_sql, assert_rows, line, rows_of, write_
         (jobs.publish_marts, "published_mart_sizes"),
         (jobs.export_marts_csv, "exported_star_schema"),
         (jobs.fact_exploration_profile, "fact_exploration_profile"),
+        (jobs.executive_sales_report, "executive_summary"),
         (jobs.defective_line_quarantine, "quarantined_lines"),
     ],
 )
@@ -42,6 +43,25 @@ def test_exporting_replaces_earlier_exports_and_nothing_else(spark, awkward, han
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+def test_a_failed_export_leaves_all_previous_ones_readable(spark, awkward, hand_made, tmp_path):
+    exports = MartExports(str(tmp_path))
+    written = exports.write(spark, build_marts(spark, hand_made))
+    marts = build_marts(spark, awkward)
+    marts["vw_fact_sales"] = marts["vw_fact_sales"].where(F.isnull(F.raise_error(F.lit("made-up fault"))))
+    with pytest.raises(Exception, match="made-up fault"):
+        exports.write(spark, marts)
+    assert {name: exports.read(spark, name).count() for name in written} == written
+
+
+def test_executive_report_saves_its_parts_and_a_rerun_replaces_them(spark, awkward, hand_made, tmp_path):
+    for source in hand_made, awkward:
+        jobs.executive_sales_report(spark, source, str(tmp_path))
+    parts = [folder for folder in tmp_path.iterdir() if folder.name != "summary"]
+    assert len(parts) == 8
+    for folder in parts:
+        assert_matches_sql(spark.read.parquet(str(folder)), awkward, sql_definition(folder.name))
+
+
 def test_profile_saves_its_details(spark, awkward, tmp_path):
     jobs.fact_exploration_profile(spark, awkward, str(tmp_path))
     saved = {folder.name: spark.read.parquet(str(folder)) for folder in tmp_path.iterdir()}
@@ -106,3 +126,12 @@ def test_upsert_ignores_an_older_version_and_leaves_distant_lines_alone(spark, t
         incremental.merge_line_versions(lines, number, str(tmp_path))
     stored = incremental.read_current_lines(spark, str(tmp_path))
     assert_rows(stored.select("line_id", "line_total"), [(1, 5), (2, None), (10**12, 7)])
+
+
+def test_a_small_scattered_delivery_writes_only_its_own_lines(spark, generated, tmp_path):
+    lines = load_tables(spark, generated).order_detail
+    scattered = lines.where(F.xxhash64("line_id") % 100 == 0)
+    for number, delivery in enumerate((lines, scattered)):
+        incremental.merge_line_versions(delivery, number, str(tmp_path))
+    written = spark.read.parquet(str(max(tmp_path.glob("batches/*/current_lines"))))
+    assert written.count() == scattered.select("line_id").distinct().count()

@@ -6,7 +6,7 @@ from salesmart import load_tables, streaming
 from salesmart.cli import EXIT_GATE_FAILED, REPORTS, main
 from salesmart.jobs import incremental
 from salesmart.sources.csv_files import read_csv
-from salesmart.sources.database import append_rows
+from salesmart.sources.database import append_rows, read_table
 from tests.datasets import HAND_MADE, daily_series
 from tests.support import write_table, write_tables
 
@@ -67,3 +67,11 @@ def test_incremental_commands(spark, hand_made, tmp_path):
         target = str(tmp_path / str(number))
         assert run(command, lines=lines, target=target, **options) == 0
         assert read(spark, target).count() == rows
+
+
+def test_runs_of_one_day_are_kept_in_a_database(spark, tmp_path, database):
+    (tmp_path / "history.toml").write_text(f'url = "{database.url}"')
+    options = {"source": write_tables(tmp_path, **daily_series(100)), "history-database": tmp_path / "history.toml"}
+    for hour in (6, 18):
+        assert run("daily-run", target=tmp_path, at=f"2024-03-01T{hour:02d}:30", **options) == 0
+    assert sorted(row.run_ts.hour for row in read_table(spark, database, "kpi_history").collect()) == [6, 18]

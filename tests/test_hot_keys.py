@@ -1,15 +1,17 @@
 """Joins stay exact and spread their work when one key, or one mass of copies, holds a third of the rows."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart import jobs, load_tables
+from salesmart import jobs, load_tables, models, streaming
 from salesmart.operators.joins import join_groups
 from salesmart.operators.lookups import lookup
-from salesmart.plans import distributions, kpi, marts, quality, revenue
+from salesmart.plans import baskets, catalogue, customers, distributions, estimates, kpi, marts, quality, revenue
 from salesmart.sources.schemas import SCHEMAS
 from salesmart.sql_definitions import sql_definition
-from tests.support import NO_BROADCASTS, assert_matches_sql, plan_of, rows_of
+from tests.support import NO_BROADCASTS, STREAMS, assert_matches_sql, assert_rows, plan_of, rows_of, shuffle_reads
 
 
 @pytest.fixture(autouse=True)
@@ -76,6 +78,57 @@ def test_filters_and_projections_on_the_salted_fact_still_reach_the_scans(spark,
     assert "unit_price" not in plan
 
 
+@pytest.mark.parametrize("column", ["order_id", "product_id"])
+def test_a_filter_on_the_salted_fact_reaches_the_line_scan(spark, copies, configure, column):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    plan = plan_of(marts.fact_sales(spark, copies).where(F.col(column) == 5))
+    assert "_salt" in plan
+    assert re.search(rf"order_detail.parquet.*PushedFilters: .*EqualTo\({column},5\)", plan)
+
+
+def largest_share(stages):
+    """The largest share that one task has of a stage that reads about all lines."""
+    return max(max(tasks) / sum(tasks) for tasks in stages if sum(tasks) > 5000)
+
+
+def test_publishing_spreads_a_mass_of_copies(spark, copies, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    with shuffle_reads(spark) as stages:
+        jobs.publish_marts(spark, copies).collect()
+    assert largest_share(stages) <= 0.15
+
+
+def test_the_streamed_fact_spreads_a_mass_of_copies(spark, copies, configure, tmp_path):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    lines = streaming.arriving_rows(spark, f"{copies}/order_detail.parquet")
+    with shuffle_reads(spark) as stages:
+        streaming.refresh_fact_sales(lines, load_tables(spark, copies), str(tmp_path)).awaitTermination()
+    assert largest_share(stages) <= 0.15
+
+
+@pytest.mark.parametrize("statement", STREAMS)
+def test_streams_are_exact_with_a_mass_of_copies(spark, copies, tmp_path, statement):
+    refresh, read = STREAMS[statement]
+    lines = streaming.arriving_rows(spark, f"{copies}/order_detail.parquet")
+    refresh(lines, load_tables(spark, copies), str(tmp_path)).awaitTermination()
+    assert_matches_sql(read(spark, str(tmp_path)), copies, sql_definition(statement))
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        catalogue.match_unmapped_products,
+        estimates.approx_best_sellers,
+        models.product_category_classifier,
+        models.upsell_recommendations,
+    ],
+)
+def test_reports_without_sql_do_not_depend_on_broadcasts(spark, copies, configure, report):
+    shuffled = report(spark, copies).collect()
+    configure(dict.fromkeys(NO_BROADCASTS, str(10 << 20)))
+    assert_rows(report(spark, copies), shuffled)
+
+
 @pytest.mark.parametrize(
     ("report", "statement"),
     [
@@ -86,6 +139,10 @@ def test_filters_and_projections_on_the_salted_fact_still_reach_the_scans(spark,
         (revenue.premium_segments, "premium_segments"),
         (distributions.revenue_outliers, "revenue_outliers"),
         (distributions.product_outlier_fences, "product_outlier_fences"),
+        (customers.cohort_retention, "cohort_retention"),
+        (baskets.product_pair_affinity, "product_pair_affinity"),
+        (baskets.frequent_product_bundles, "frequent_product_bundles"),
+        (models.loyalty_trial_results, "loyalty_trial_results"),
         (jobs.defective_line_quarantine, "quarantined_lines"),
         (jobs.line_text_enrichment, "enriched_lines"),
         (jobs.publish_marts, "published_mart_sizes"),
