@@ -8,7 +8,7 @@ from functools import lru_cache
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
@@ -18,35 +18,42 @@ from salesmart.session import ship_with_tasks
 from salesmart.sources import files, task_files
 from salesmart.sources.schemas import SCHEMAS, check_schema
 
-# For each declared type, an absurd value that a stream reads in place of a column that a file lacks.
+# For each type that has room for one, an absurd value that is read in place of a column that a file lacks.
 _ABSENT = {
     "integer": "-2147483549",
     "long": "-9223372036854775643",
     "decimal": "-999999999937.9973",
     "string": "'\\u0000absent column\\u0000'",
+    "date": "DATE '9987-06-13'",
     "timestamp_ntz": "TIMESTAMP_NTZ '9999-12-31 23:59:58.999983'",
 }
 
 
 def scan(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """The file or folder at ``path``, once the footer of every file has been checked against ``table``."""
+    """The file or folder at ``path``, once the footer of every file has been checked against ``table``.
+
+    On a file system that only Spark can open, the files are checked while they are read instead.
+    """
+    if not task_files.can_open(files.qualified(spark, path)) and not files.is_file(spark, path):
+        return checked_while_read(spark.read, path, table)
     return spark.read.schema(_checked_schema(spark, path, table, files.modified_at(spark, path))).parquet(path)
 
 
-def stream(reader: DataStreamReader, folder: str, table: str) -> DataFrame:
-    """The files that land in ``folder``. One that lacks a column fails its batch while it is being read."""
-    fields = [
-        StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": _ABSENT[field.dataType.typeName()]})
-        for field in SCHEMAS[table]
-    ]
-    rows = reader.schema(StructType(fields)).parquet(folder)
-    checked = rows.where(F.isnull(F.coalesce(*(_refusal(field, table) for field in fields))))
-    return checked.select(*(F.col(field.name).alias(field.name, metadata={}) for field in fields))
+def checked_while_read(reader: DataFrameReader | DataStreamReader, folder: str, table: str) -> DataFrame:
+    """The files in ``folder`` in the declared types. One that lacks a column fails the job or batch that reads it."""
+    absent = {field.name: _ABSENT[kind] for field in SCHEMAS[table] if (kind := field.dataType.typeName()) in _ABSENT}
+    schema = StructType()
+    for field in SCHEMAS[table]:
+        default = {"EXISTS_DEFAULT": absent[field.name]} if field.name in absent else None
+        schema.add(field.name, field.dataType, metadata=default)
+    refusals = (_refusal(table, column, value) for column, value in absent.items())
+    checked = reader.schema(schema).parquet(folder).where(F.isnull(F.coalesce(*refusals)))
+    return checked.select(*(F.col(name).alias(name, metadata={}) for name in schema.names))
 
 
-def _refusal(field: StructField, table: str) -> Column:
-    complaint = F.concat(F.lit(f"Table {table}: column {field.name} is missing in "), F.col("_metadata.file_path"))
-    return F.when(F.col(field.name) == F.expr(field.metadata["EXISTS_DEFAULT"]), F.raise_error(complaint))
+def _refusal(table: str, column: str, absent: str) -> Column:
+    complaint = F.concat(F.lit(f"Table {table}: column {column} is missing in "), F.col("_metadata.file_path"))
+    return F.when(F.col(column) == F.expr(absent), F.raise_error(complaint))
 
 
 @lru_cache(maxsize=64)

@@ -16,7 +16,7 @@ _FOLDER_OF_TABLE: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new, uniquely named folder that lasts until the application exits."""
-    folder = files.join(_shared_folder(spark), f"salesmart-{label}-{uuid.uuid4().hex}")
+    folder = files.join(files.qualified(spark, _shared_folder(spark)), f"salesmart-{label}-{uuid.uuid4().hex}")
     file_system, location = files.resolve(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)

@@ -11,6 +11,11 @@ from pyarrow import fs
 from pyspark import TaskContext
 
 
+def can_open(path: str) -> bool:
+    """Whether a qualified path is on a kind of file system that Arrow knows."""
+    return bool(re.match(r"(file|hdfs|s3[an]?|gs|abfss?):", path))
+
+
 def open_file(path: str) -> pa.NativeFile:
     """Open a file for reading ranges with ``read_at``."""
     file_system, location = _resolve(path)

@@ -16,7 +16,8 @@ def arriving_rows(
 
     A file that breaks the table's schema stops the query before its batch is stored.
     """
-    return parquet_files.stream(spark.readStream.option("maxBytesPerTrigger", max_batch_bytes), folder, table)
+    reader = spark.readStream.option("maxBytesPerTrigger", max_batch_bytes)
+    return parquet_files.checked_while_read(reader, folder, table)
 
 
 def merge_batches(stream: DataFrame, target: str, merge: Callable[[Batch, DataFrame], object]) -> StreamingQuery:

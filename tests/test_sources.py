@@ -14,7 +14,7 @@ from salesmart import Database, SalesTables, load_tables
 from salesmart.plans.marts import line_product_attributes
 from salesmart.plans.quality import load_source_tables
 from salesmart.plans.revenue import revenue_trends
-from salesmart.sources import batch_store, csv_files
+from salesmart.sources import batch_store, csv_files, task_files
 from salesmart.sources.batch_store import BatchStore, KeyedTable, Ledger, Snapshot
 from salesmart.sources.database import append_rows, read_query, read_table
 from salesmart.sources.schemas import SchemaMismatch
@@ -61,6 +61,17 @@ def test_a_later_part_file_that_breaks_the_schema_is_refused(spark, hand_made, t
         load_tables(spark, folder.parent).order_detail
 
 
+def test_files_that_only_spark_can_open_are_checked_as_they_are_read(spark, hand_made, tmp_path, monkeypatch):
+    monkeypatch.setattr(task_files, "can_open", lambda _: False)
+    products, folder = pq.read_table(f"{hand_made}/product.parquet"), tmp_path / "product.parquet"
+    folder.mkdir()
+    pq.write_table(products, folder / "whole.parquet")
+    assert_rows(load_tables(spark, tmp_path).product, load_tables(spark, hand_made).product.collect())
+    pq.write_table(products.drop_columns("color"), folder / "broken.parquet")
+    with pytest.raises(Exception, match="product: column color is missing in .*broken"):
+        load_tables(spark, tmp_path).product.count()
+
+
 def test_a_column_may_be_kept_in_folder_names(spark, hand_made, tmp_path):
     headers = load_tables(spark, hand_made).order_header
     headers.write.partitionBy("territory_id").parquet(str(tmp_path / "order_header.parquet"))
