@@ -1,7 +1,7 @@
 """Connected groups of near-duplicate documents.
 
-Documents with the very same shingle set are reduced to one. The others are linked in two rounds: within their groups,
-and then between groups wherever a bucket is still divided. Together the rounds cover every pair that shares a bucket.
+Documents with the very same shingle set are reduced to one. The others are linked in two passes: within their groups,
+and then between groups wherever a bucket is still divided. Together the passes cover every pair that shares a bucket.
 """
 
 import pyarrow as pa
@@ -68,7 +68,7 @@ def near_duplicates(
 
 
 def _components(distinct_sets: DataFrame, texts: DataFrame, scheme: Scheme, group_size: int) -> list[DataFrame]:
-    """The components of the first round, and those into which the second round merges them."""
+    """The components of the first pass, and those into which the second pass merges them."""
     members = bucket_members(distinct_sets, group_size)
     involved = store(distinct_sets.select(*DOCUMENT_KEY).join(members, "doc_id", "left_semi"), "involved")
     involved_texts = store(lookup(texts, involved, DOCUMENT_KEY, "left_semi").dropDuplicates(DOCUMENT_KEY), "texts")
@@ -91,10 +91,10 @@ def _link(seats: DataFrame, labelled_texts: DataFrame, scheme: Scheme) -> DataFr
     return store(connected_components(links, "component", "linked_to"), "components")
 
 
-def _labelled(rows: DataFrame, *rounds: DataFrame) -> DataFrame:
-    """Add the ``component`` of each ``doc_id`` after these rounds."""
+def _labelled(rows: DataFrame, *passes: DataFrame) -> DataFrame:
+    """Add the ``component`` of each ``doc_id`` after these passes."""
     rows = rows.withColumn("component", F.col("doc_id"))
-    for merges in rounds:
+    for merges in passes:
         merged = lookup(rows.withColumnRenamed("component", "node"), merges, ["node"])
         rows = merged.withColumn("component", F.coalesce("component", "node")).drop("node")
     return rows

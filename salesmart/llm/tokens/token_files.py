@@ -59,6 +59,7 @@ def write_token_files(
     a repeated one. Null ids come first, and equal ids go by text. An empty table gives a corpus without files.
     Other columns are ignored.
     """
+    folder = files.qualified(docs.sparkSession, folder)
     definition, kind = read_tokenizer(tokenizer_path).decode(), WordEncoder if by_word else TextEncoder
     # An unsuitable tokenizer is refused here, before any task starts.
     kind(definition)
@@ -90,6 +91,7 @@ def read_token_files(spark: SparkSession, folder: str, *, as_bytes: bool = False
 
     ``ids`` is an array, or with ``as_bytes`` the little-endian unsigned 32-bit integers that a trainer loads.
     """
+    folder = files.qualified(spark, folder)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):

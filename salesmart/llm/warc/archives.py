@@ -55,6 +55,7 @@ def write_archives(
     ``about:blank`` and found by a null URL. Every row gets a record: rows that tie for the smallest id are all
     responses, and a null id counts as the largest. An empty table gives an empty index. Other columns are ignored.
     """
+    folder = files.qualified(pages.sparkSession, folder)
     payload = F.coalesce(F.col(html_col).cast("binary"), F.lit(b""))
     rows = pages.select(
         F.col(id_col).cast("long").alias("page_id"),
@@ -92,7 +93,7 @@ def read_captures(captures: DataFrame, folder: str) -> DataFrame:
     Returns ``page_id``, ``url``, ``record_type``, ``refers_to``, ``captured_at`` and ``payload``. The payload of a
     revisit is that of the response that it refers to.
     """
-    stretch = F.floor(F.col("offset") / _STRETCH_BYTES)
+    folder, stretch = files.qualified(captures.sparkSession, folder), F.floor(F.col("offset") / _STRETCH_BYTES)
     located = captures.select(*_LOCATION, *_ORIGINAL).repartition(task_count(captures.sparkSession), "file", stretch)
     return map_rows(located.sortWithinPartitions("file", "offset"), partial(_read_records, folder=folder), _READ)
 

@@ -38,6 +38,7 @@ def search_index(prefixes: DataFrame, folder: str) -> DataFrame:
     The blocks of a prefix with many matches are spread over tasks, and each block is read once.
     """
     spark = prefixes.sparkSession
+    folder = files.qualified(spark, folder)
     # One row for each task that wrote the index.
     parts = sorted(map(tuple, spark.read.schema(_PARTS).parquet(files.join(folder, "index", "parts")).collect()))
     ordered = prefixes.select("prefix").dropna().distinct().repartitionByRange("prefix").sortWithinPartitions("prefix")

@@ -56,14 +56,14 @@ def response(page_id: int | None, url: str | None, date: str, digest: str, paylo
 def revisit(page_id: int | None, url: str | None, original: Record) -> Record:
     """The record of a page with the same payload as ``original``."""
     date, digest = original.fields["WARC-Date"], original.fields["WARC-Payload-Digest"].removeprefix("sha256:")
-    reference = {
+    pointer = {
         "WARC-Profile": REVISIT_PROFILE,
         "WARC-Refers-To": original.fields["WARC-Record-ID"],
         "WARC-Refers-To-Target-URI": original.fields["WARC-Target-URI"],
         "WARC-Refers-To-Date": date,
     }
     http_head = original.block[: original.block.index(_BLANK_LINE) + len(_BLANK_LINE)]
-    return Record(_fields("revisit", page_id, url, date, digest) | reference, http_head)
+    return Record(_fields("revisit", page_id, url, date, digest) | pointer, http_head)
 
 
 def _fields(kind: str, page_id: int | None, url: str | None, date: str, digest: str) -> dict[str, str]:
