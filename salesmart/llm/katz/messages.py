@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.arrays import run_offsets
-from salesmart.llm.katz.rows import Columns, hash_rows, row_order, take_rows
+from salesmart.llm.katz.rows import Columns, hash_rows, row_order, take_rows, unsigned
 from salesmart.llm.stages import map_rows, task_count
 
 MESSAGES = "shard long, salt long, payload binary"
@@ -72,26 +72,29 @@ def pack(columns: Columns, compressor: zstandard.ZstdCompressor | None = None, *
     header, planes = [len(columns), len(columns[0]), deltas], []
     for place, column in enumerate(columns):
         base = int(column.min()) if len(column) else 0
-        values = (np.diff(column, prepend=base) if deltas and not place else column - base).view(np.uint64)
+        values = unsigned(np.diff(column, prepend=base) if deltas and not place else column - base)
         size = (int(values.max(initial=0)).bit_length() + 7) // 8
-        header += [base, size]
-        planes += [values.view(np.uint8)[byte::8].copy() for byte in range(size)]
+        header += [base, column.max(initial=0), size]
+        planes += [values.view(np.uint8)[byte :: values.itemsize].copy() for byte in range(size)]
     parts = [stream.compress(np.array(header, "<i8"))]
     parts += [stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) + stream.compress(plane) for plane in planes]
     return b"".join(parts) + stream.flush()
 
 
 def unpack(payload: bytes, decompressor: zstandard.ZstdDecompressor | None = None) -> Columns:
-    """The reverse of ``pack``."""
+    """The reverse of ``pack``. A column gets 32 bits if it needs no more, which halves the memory to sort."""
     data = np.frombuffer((decompressor or zstandard.ZstdDecompressor()).decompressobj().decompress(payload), np.uint8)
     width, rows, deltas = data[:24].view("<i8").tolist()
-    columns, position = [], 24 + 16 * width
-    for base, size in data[24:position].view("<i8").reshape(-1, 2).tolist():
-        values = np.zeros(rows, "<i8")
+    columns, position = [], 24 + 24 * width
+    for base, top, size in data[24:position].view("<i8").reshape(-1, 3).tolist():
+        values = np.zeros(rows, "<i4" if base >= 0 and top < 1 << 31 and size <= 4 else "<i8")
         for byte in range(size):
-            values.view(np.uint8)[byte::8] = data[position : position + rows]
+            values.view(np.uint8)[byte :: values.itemsize] = data[position : position + rows]
             position += rows
-        columns.append((np.cumsum(values) if deltas and not columns else values) + base)
+        if deltas and not columns:
+            np.cumsum(values, out=values)
+        values += base
+        columns.append(values)
     return columns
 
 

@@ -105,9 +105,10 @@ class Shard:
 def write_partition(folder: str, table: str, shard: int, columns: Mapping[str, np.ndarray]) -> None:
     """Write one shard of a table. A second attempt writes the same file again."""
     ids = [name for name in columns if name.startswith(("word", "history"))]
+    wide = {name: column.astype(np.int64) if column.dtype == np.int32 else column for name, column in columns.items()}
     with new_file(_partition_file(folder, table, shard)) as file:
         pq.write_table(
-            pa.table(columns),
+            pa.table(wide),
             file,
             compression="zstd",
             use_dictionary=[name for name in columns if name not in ids],

@@ -4,17 +4,29 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-from salesmart.llm.arrays import run_offsets, scramble
+from salesmart.llm.arrays import run_offsets
 
 Columns = list[np.ndarray]
 
+# The multiplier of Fibonacci hashing: 2**64 divided by the golden ratio.
+_GOLDEN_RATIO = 0x9E3779B97F4A7C15
+
+
+def unsigned(column: np.ndarray) -> np.ndarray:
+    """The same bits as unsigned integers."""
+    return column.view(f"u{column.itemsize}")
+
 
 def hash_rows(columns: Columns, buckets: int) -> np.ndarray:
     """A bucket for each row, from 0 to ``buckets - 1``."""
-    hashes = columns[0].view(np.uint64)
-    for column in columns[1:]:
-        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + column.view(np.uint64)
-    return ((scramble(hashes) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).view(np.int64)
+    hashes = np.zeros(len(columns[0]), np.uint64)
+    for column in columns:
+        hashes += unsigned(column)
+        hashes *= _GOLDEN_RATIO
+    hashes >>= 32
+    hashes *= buckets
+    hashes >>= 32
+    return hashes.astype(np.int32)
 
 
 def row_order(columns: Columns) -> np.ndarray:
@@ -39,13 +51,14 @@ def _digits(columns: Columns, bits: int) -> Iterator[np.ndarray]:
     """The used bits of all columns, lowest first, cut into digits of ``bits`` each."""
     digits, filled = np.zeros(len(columns[0]), np.uint64), 0
     for column in reversed(columns):
-        rest = column.view(np.uint64)
+        rest = unsigned(column)
         width = int(rest.max(initial=0)).bit_length()
+        digits |= np.left_shift(rest, filled, dtype=np.uint64)
         while filled + width > bits:
-            yield digits | (rest << filled) & ((1 << bits) - 1)
+            digits &= (1 << bits) - 1
+            yield digits
             rest, width = rest >> (bits - filled), width - (bits - filled)
-            digits, filled = np.zeros_like(digits), 0
-        digits |= rest << filled
+            digits, filled = rest.astype(np.uint64), 0
         filled += width
     yield digits
 

@@ -25,7 +25,7 @@ from salesmart.sources.scratch import discard
 # A task makes fewer than 2**20 blocks, and a block has fewer than 2**20 texts.
 INDEX_BITS = 20
 
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES, _SPLIT_BYTES = 8 << 20, 1 << 19
 
 # Stands for the end of a text. It is the hash of the empty string, which is never a word.
 _END = 0
@@ -47,7 +47,7 @@ def write_vocabulary(blocks: DataFrame, folder: str, shards: int) -> dict[int, i
             yield from _send_by_word(*unpack(words), shards)
 
     def total(_: int, piles: Iterator[Columns]) -> Iterator[tuple]:
-        yield tuple(merge_counts(piles, 1))
+        yield tuple(column.astype(np.int64) for column in merge_counts(piles, 1))
 
     def send_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -98,12 +98,12 @@ def histories_of(ids: np.ndarray, lengths: np.ndarray, depth: int) -> Columns:
 
 def _make_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for number, chunk in enumerate(chunks(batches, _BLOCK_BYTES)):
-        words = split_words(pc.ascii_lower(chunk["text"]))
-        codes, distinct = pd.factorize(np.insert(hash_strings(words.strings).view(np.int64), words.offsets[1:], _END))
+        hashes, lengths = map(np.concatenate, zip(*map(_hashed_tokens, chunks([chunk], _SPLIT_BYTES))))
+        codes, distinct = pd.factorize(hashes, size_hint=len(hashes) // 4)
         block = {
             "block": TaskContext.get().partitionId() << INDEX_BITS | number,
             "doc_ids": pa.scalar(chunk["doc_id"].to_pylist(), pa.list_(pa.int64())),
-            "lengths": np.diff(words.offsets) + 1,
+            "lengths": lengths,
             "tokens": len(codes),
             "codes": pack([codes], deltas=False),
             "words": pack([distinct, np.bincount(codes)], deltas=False),
@@ -111,6 +111,11 @@ def _make_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({name: [value] for name, value in block.items()})
 
 
+def _hashed_tokens(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    words = split_words(pc.ascii_lower(chunk["text"]))
+    return np.insert(hash_strings(words.strings).view(np.int64), words.offsets[1:], _END), np.diff(words.offsets) + 1
+
+
 def _send_by_word(hashes: np.ndarray, values: np.ndarray, shards: int, *more: np.ndarray) -> Iterator[tuple]:
     targets = hash_rows([hashes], shards)
     order = row_order([targets, hashes])

@@ -69,5 +69,7 @@ def map_rows(rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tu
                 pending, size = [], 0
         if pending:
             yield pa.record_batch(list(map(list, zip(*pending))), schema=columns)
+        # A worker is reused, and would otherwise hold on to the most that Arrow needed in any task.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
