@@ -8,7 +8,7 @@ from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.arrays import offsets_of
@@ -17,12 +17,13 @@ from salesmart.llm.katz.discounts import discounted
 from salesmart.llm.katz.messages import MESSAGES, receive, send, unpack
 from salesmart.llm.katz.model import KatzModel, Shard
 from salesmart.llm.katz.rows import Columns, count_rows, hash_rows, merge_counts, row_order, take_rows
+from salesmart.llm.katz.training import KatzSettings, train_keeping_corpus
 from salesmart.llm.katz.vocabulary import INDEX_BITS, histories_of, with_word_ids, word_blocks
 from salesmart.llm.stages import map_rows, store
 from salesmart.sources.scratch import discard
 
 # Terms are added as integer multiples of this, so that a score does not depend on the order of its terms.
-_UNIT = 2.0**-32
+_UNIT = 2.0**-36
 
 _STEP = f"{MESSAGES}, is_sum boolean"
 _BASELINE = "block long, doc_id array<long>, n_tokens array<long>, n_known array<long>, base_score array<double>"
@@ -37,7 +38,27 @@ def score_texts(docs: DataFrame, model: KatzModel, *, id_col: str = "doc_id", te
     A null or empty text has one token, its end. A text of any length is scored in full. Every row gives one row, also
     a repeated one or one with a null id. An empty table gives none. Other columns are ignored.
     """
-    corpus = with_word_ids(word_blocks(texts_of(docs, id_col, text_col)), model.folder, model.shards)
+    return _score(model, with_word_ids(word_blocks(texts_of(docs, id_col, text_col)), model.folder, model.shards))
+
+
+def train_and_score(
+    docs: DataFrame,
+    is_training: Column,
+    folder: str,
+    settings: KatzSettings = KatzSettings(),
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> tuple[KatzModel, DataFrame]:
+    """``train_katz`` on the rows that meet ``is_training`` and ``score_texts`` on all, splitting no text twice."""
+    texts = texts_of(docs, id_col, text_col, is_training=is_training.eqNullSafe(True))
+    model, training = train_keeping_corpus(texts.where("is_training"), folder, settings)
+    others = word_blocks(texts.where("NOT is_training"), after=training.agg(F.max("block")).first()[0])
+    return model, _score(model, training, with_word_ids(others, model.folder, model.shards))
+
+
+def _score(model: KatzModel, *parts: DataFrame) -> DataFrame:
+    corpus = reduce(DataFrame.union, parts)
     waiting = map_rows(corpus.select("block", "lengths", "ids"), partial(_send_tokens, model=model), MESSAGES)
     steps = []
     for n in range(model.order, 1, -1):
@@ -47,7 +68,7 @@ def score_texts(docs: DataFrame, model: KatzModel, *, id_col: str = "doc_id", te
     scores = receive(reduce(DataFrame.union, steps).where("is_sum"), _total, "block long, score array<double>")
     by_block = map_rows(corpus, partial(_baseline, model=model), _BASELINE).join(scores, "block").drop("block")
     scored = store(by_block.select(F.inline(F.arrays_zip(*by_block.columns))), "text-scores")
-    discard(corpus, *steps)
+    discard(*parts, *steps)
     return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 

@@ -7,7 +7,7 @@ gathers the summed n-grams by history, so that even the commonest history brings
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -26,41 +26,52 @@ from salesmart.sources import files
 from salesmart.sources.scratch import discard, temporary_folder
 
 
+@dataclass(frozen=True)
+class KatzSettings:
+    """What to learn: all n-grams up to ``order``, with the counts up to ``max_discounted`` discounted.
+
+    ``tokens_per_shard`` sets the memory that a task needs, about 200 bytes for each. Scores do not depend on it.
+    """
+
+    order: int = 3
+    max_discounted: int = 5
+    tokens_per_shard: int = 1_000_000
+
+
 def train_katz(
-    docs: DataFrame,
-    folder: str,
-    *,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    order: int = 3,
-    max_discounted: int = 5,
-    tokens_per_shard: int = 1_000_000,
+    docs: DataFrame, folder: str, settings: KatzSettings = KatzSettings(), *, text_col: str = "text"
 ) -> KatzModel:
-    """Learn a model of every n-gram up to ``order`` in the texts, and store it in ``folder``.
+    """Learn a model of all the texts, and store it in ``folder``.
 
-    Tokens are the words between white space with A to Z in lower case, and one end per text. Counts up to
-    ``max_discounted`` are discounted, and each history's backoff weight hands exactly the freed mass to the words not
-    seen after it. ``tokens_per_shard`` sets the memory that a task needs, about 200 bytes for each.
+    Tokens are the words between white space with A to Z in lower case, and one end per text. No n-gram is pruned.
+    Each history's backoff weight hands exactly the mass that discounting frees to the words not seen after it.
 
     A null or empty text counts as just an end, and a text of any length counts in full. Repeated rows count each
-    time. An empty table gives a model to which every token is unknown. Ids and other columns make no difference.
+    time. An empty table gives a model to which every token is unknown. Other columns are ignored.
     """
-    if order < 2:
+    texts = texts_of(docs.select(text_col, F.lit(None)).toDF("text", "doc_id"), "doc_id", "text")
+    model, corpus = train_keeping_corpus(texts, folder, settings)
+    discard(corpus)
+    return model
+
+
+def train_keeping_corpus(texts: DataFrame, folder: str, settings: KatzSettings) -> tuple[KatzModel, DataFrame]:
+    """The model, and the training texts in its word ids, ready to be scored."""
+    if settings.order < 2:
         raise ValueError("A model that backs off needs an order of at least 2")
-    if files.exists(docs.sparkSession, files.join(folder, "model.json")):
+    if files.exists(texts.sparkSession, files.join(folder, "model.json")):
         raise FileExistsError(f"{folder} holds a model already")
-    blocks = word_blocks(texts_of(docs, id_col, text_col))
-    shards = math.ceil((blocks.agg(F.sum("tokens")).first()[0] or 1) / tokens_per_shard)
+    blocks = word_blocks(texts)
+    shards = math.ceil((blocks.agg(F.sum("tokens")).first()[0] or 1) / settings.tokens_per_shard)
     words_per_count = write_vocabulary(blocks, folder, shards)
-    ratios = [good_turing_ratios(words_per_count, max_discounted)]
+    ratios = [good_turing_ratios(words_per_count, settings.max_discounted)]
     model = KatzModel(folder, shards, list(words_per_count), list(words_per_count.values()), ratios)
 
     corpus = with_word_ids(blocks, folder, shards)
-    while model.order < order:
-        model = _with_next_order(model, corpus, max_discounted)
-    discard(corpus)
+    while model.order < settings.order:
+        model = _with_next_order(model, corpus, settings.max_discounted)
     model.save()
-    return model
+    return model, corpus
 
 
 def _with_next_order(lower: KatzModel, corpus: DataFrame, max_discounted: int) -> KatzModel:

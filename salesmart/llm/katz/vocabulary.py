@@ -34,9 +34,13 @@ _BLOCKS = "block long, doc_ids array<long>, lengths array<long>, tokens long, co
 _ENCODED = "block long, doc_ids array<long>, lengths array<long>, ids binary"
 
 
-def word_blocks(texts: DataFrame) -> DataFrame:
-    """Stored blocks of texts, each with its distinct ``words`` and its tokens as ``codes`` that point to them."""
-    return store(texts.mapInArrow(_make_blocks, _BLOCKS), "word-blocks")
+def word_blocks(texts: DataFrame, after: int | None = None) -> DataFrame:
+    """Stored blocks of texts, each with its distinct ``words`` and its tokens as ``codes`` that point to them.
+
+    Their numbers are all greater than ``after``.
+    """
+    blocks = texts.mapInArrow(_make_blocks, _BLOCKS)
+    return store(blocks.withColumn("block", F.col("block") + (after or 0) + 1), "word-blocks")
 
 
 def write_vocabulary(blocks: DataFrame, folder: str, shards: int) -> dict[int, int]:

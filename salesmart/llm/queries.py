@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.corpus import is_held_out
 from salesmart.llm.exact_dedup import exact_duplicates
-from salesmart.llm.katz import score_texts, train_katz
+from salesmart.llm.katz import train_and_score
 from salesmart.llm.mixing import cyclic_weights, letter_share, plan_mix
 from salesmart.llm.near_dedup import near_duplicates
 from salesmart.llm.sharding import SlotMaps, assign_shards
@@ -49,8 +49,8 @@ def archived_pages(spark: SparkSession, folder: str, *, target: str | None = Non
 def language_model_scores(spark: SparkSession, folder: str, *, target: str | None = None) -> DataFrame:
     """Score every document with a trigram model of four fifths of them. The model is kept in ``target`` if given."""
     docs, held_out = read_table(spark, folder, "documents"), is_held_out("doc_id", 5)
-    model = train_katz(docs.where(~held_out), target or scratch_folder(spark, "language-model"))
-    return score_texts(docs, model).select(
+    model, scores = train_and_score(docs, ~held_out, target or scratch_folder(spark, "language-model"))
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
