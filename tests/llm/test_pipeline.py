@@ -7,6 +7,7 @@ import corpus_pipeline
 from salesmart.llm.queries import PIECE_MODEL, read_table
 from salesmart.llm.stages import store
 from tests.llm.support import ODD_TEXTS, prose, table, tokenizer
+from tests.support import NO_BROADCASTS
 
 DOCUMENTS = "doc_id long, text string, source string"
 
@@ -22,7 +23,8 @@ def write_corpus(spark, folder, documents, labels):
     return str(folder)
 
 
-def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
+def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, configure):
+    configure(NO_BROADCASTS)
     clean = {n: prose(n, 120) for n in range(200)} | {200: None, 201: ODD_TEXTS[8]}
     # The insult is made up for the test.
     toxic = {n: f"{prose(n, 60)} drossbag drossbag {prose(-n - 1000, 60)} drossbag" for n in range(300, 360)}

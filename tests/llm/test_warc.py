@@ -12,7 +12,7 @@ from salesmart.llm.warc import find_captures, read_captures, search_index, url_k
 from salesmart.llm.warc.capture_index import write_index
 from salesmart.sql_definitions import sql_definition
 from tests.llm.support import table
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import NO_BROADCASTS, assert_matches_sql, assert_rows
 
 PAGES = "page_id long, url string, html string"
 COPIED, SHORT = "é" * 50, "x" * 99
@@ -64,6 +64,13 @@ def test_odd_pages_come_back_whole(spark, tmp_path):
     assert all(fields["WARC-Refers-To"] in responses for fields in records if fields["WARC-Type"] == "revisit")
 
 
+def test_a_third_of_all_pages_may_share_one_payload_and_one_url(spark, tmp_path, configure):
+    configure(NO_BROADCASTS)
+    rows = [(n, f"http://a.example/{n % 3 and n}", f"{COPIED}{n % 3 and n}") for n in range(3000)]
+    table(spark, rows, PAGES).write.parquet(str(tmp_path / "pages.parquet"))
+    assert_matches_sql(archived_pages(spark, str(tmp_path)), str(tmp_path), sql_definition("archived_pages"), ["pages"])
+
+
 def test_no_pages(spark, tmp_path):
     write_archives(table(spark, [], PAGES), str(tmp_path))
     captures = find_captures(spark.sql("SELECT 'http://a.example/' AS url"), str(tmp_path))
