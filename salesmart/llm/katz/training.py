@@ -61,7 +61,7 @@ def train_keeping_corpus(texts: DataFrame, folder: str, settings: KatzSettings)
         raise ValueError("A model that backs off needs an order of at least 2")
     if files.exists(texts.sparkSession, files.join(folder, "model.json")):
         raise FileExistsError(f"{folder} holds a model already")
-    blocks = word_blocks(texts)
+    folder, blocks = files.qualified(texts.sparkSession, folder), word_blocks(texts)
     shards = math.ceil((blocks.agg(F.sum("tokens")).first()[0] or 1) / settings.tokens_per_shard)
     words_per_count = write_vocabulary(blocks, folder, shards)
     ratios = [good_turing_ratios(words_per_count, settings.max_discounted)]
