@@ -22,22 +22,22 @@ MESSAGES = "shard long, salt long, payload binary"
 # A receiver gets its rows in piles of about this many.
 _PILE_ROWS = 1 << 19
 
-# A message is split only if it has more rows than this, and twice those of its sender's average message.
+# A message is split only if it has more rows than this, and more than twice its share of the sender's rows.
 _SMALL_MESSAGE_ROWS = 64
 
 
-def send(shards: np.ndarray, columns: Columns, *, salt_by: int = 0) -> Iterator[tuple]:
+def send(shards: np.ndarray, columns: Columns, *, salt_by: int = 0, out_of: int = 1) -> Iterator[tuple]:
     """The messages for rows that are sorted by their shard and, for the best compression, by their first column.
 
-    With ``salt_by``, a shard that gets several times its share of the rows is received by as many tasks. That many
-    leading columns decide which task a row goes to.
+    With ``salt_by``, a shard that gets several times its share as one ``out_of`` so many is received by as many
+    tasks. That many leading columns decide which task a row goes to.
     """
     compressor = zstandard.ZstdCompressor(level=1)
     offsets = run_offsets(shards)
-    limit = max(2 * len(shards) // max(len(offsets) - 1, 1), _SMALL_MESSAGE_ROWS)
+    limit = max(2 * len(shards) // out_of, _SMALL_MESSAGE_ROWS)
     for first, end in zip(offsets.tolist(), offsets[1:].tolist()):
         shard, rows = int(shards[first]), [column[first:end] for column in columns]
-        if not salt_by or end - first <= limit:
+        if end - first <= limit:
             yield shard, 0, pack(rows, compressor)
             continue
         # A power of two, so that senders who disagree on the number of salts still mostly agree on a row's salt.

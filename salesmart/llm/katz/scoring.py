@@ -82,7 +82,8 @@ def _send_tokens(blocks: Iterable[tuple], model: KatzModel) -> Iterator[tuple]:
 def _send_to_history(history: Columns, words: np.ndarray, texts: np.ndarray, model: KatzModel) -> Iterator[tuple]:
     shards = hash_rows(history, model.shards)
     order = row_order([shards, *history])
-    return send(shards.take(order), take_rows([*history, words, texts], order), salt_by=len(history) + 2)
+    tokens = take_rows([*history, words, texts], order)
+    return send(shards.take(order), tokens, salt_by=len(tokens), out_of=model.shards)
 
 
 def _evaluate(shard: int, piles: Iterator[Columns], model: KatzModel, n: int) -> Iterator[tuple]:

@@ -96,7 +96,7 @@ def _count_in_blocks(blocks: Iterable[tuple], lower: KatzModel) -> Iterator[tupl
         ngrams = [*histories_of(ids, np.array(lengths), lower.order), ids]
         # The suffix of a bigram is a single word, which is known everywhere.
         shards, *counted = count_rows([hash_rows(ngrams[:-2] or ngrams, lower.shards), *ngrams])
-        yield from send(shards, counted, salt_by=len(ngrams))
+        yield from send(shards, counted, salt_by=len(ngrams), out_of=lower.shards)
 
 
 def _add_suffixes(shard: int, piles: Iterator[Columns], lower: KatzModel) -> Iterator[tuple]:

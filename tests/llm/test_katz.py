@@ -114,6 +114,7 @@ def test_messages_keep_every_value_and_split_a_hot_shard():
     assert np.array_equal(unpack(pack(extremes)), extremes)
 
     shards = np.sort(np.concatenate([np.zeros(10_000, int), np.arange(20_000) % 100]))
-    messages = [(shard, unpack(payload)[0]) for shard, _, payload in send(shards, [np.arange(30_000)], salt_by=1)]
+    sent = send(shards, [np.arange(30_000)], salt_by=1, out_of=100)
+    messages = [(shard, unpack(payload)[0]) for shard, _, payload in sent]
     assert max(len(rows) for _, rows in messages) <= 600
     assert sorted((row, shard) for shard, rows in messages for row in rows) == list(enumerate(shards))
