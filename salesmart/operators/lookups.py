@@ -81,7 +81,9 @@ def with_salt_source(rows: DataFrame, source: Column | None = None) -> DataFrame
 def _knows_places_in_files(rows: DataFrame) -> bool:
     plan = rows._jdf.queryExecution().analyzed()
     metadata = plan.getMetadataAttributeByNameOpt("_metadata")
-    return plan.collectLeaves().size() == 1 and metadata.isDefined() and "row_index" in metadata.get().dataType().sql()
+    while plan.nodeName() in ("Project", "Filter", "SubqueryAlias"):
+        plan = plan.child()
+    return plan.children().isEmpty() and metadata.isDefined() and "row_index" in metadata.get().dataType().sql()
 
 
 @lru_cache(maxsize=32)

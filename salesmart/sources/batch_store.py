@@ -84,7 +84,7 @@ class BatchStore:
         """The table as of the last finished batch. A keyed table can be narrowed to the keys in ``keys``."""
         rows = _scan(self._spark, table, self.current_paths(table))
         if keys is not None:
-            rows = lookup(rows, keys.select(table.key), [table.key], "left_semi")
+            rows = lookup(rows, keys.select(table.key).distinct(), [table.key], "left_semi")
         return _newest(rows, table).select(*files.as_struct(table.schema).names)
 
     def current_paths(self, table: StoredTable, after: int = 0) -> list[str]:
