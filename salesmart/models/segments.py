@@ -40,7 +40,9 @@ def customer_segments(spark: SparkSession, source: Source, segments: int = 5, se
     positioned = customers.withColumn("features", array_to_vector(F.array(*scores)))
     # Seeding samples each partition in row order, so that layout must follow from the data alone.
     laid_out = positioned.repartition(max(count // _CUSTOMERS_PER_TASK, _MIN_TASKS), "customer_id")
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(laid_out.sortWithinPartitions("customer_id"))
+    # The block solver fails if there are fewer distinct customers than segments.
+    clustering = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, solver="row")
+    model = clustering.fit(laid_out.sortWithinPartitions("customer_id"))
 
     spending = [center[-1] for center in model.clusterCenters()]
     by_spending = sorted(range(len(spending)), key=spending.__getitem__, reverse=True)

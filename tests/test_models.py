@@ -239,6 +239,10 @@ def test_a_lone_customer_forms_one_segment(spark, tmp_path):
     assert_rows(models.customer_segments(spark, write_tables(tmp_path, **daily_series(-5))), [(10, 0, 1, -5, 1)])
 
 
+def test_two_customers_form_two_segments(spark, hand_made):
+    assert_rows(models.customer_segments(spark, hand_made).select("customer_id", "segment_id"), [(10, 1), (11, 2)])
+
+
 def test_recommendations_beat_popularity(spark, medium):
     before, after = purchases_around_cutoff(spark, medium)
     buyers = Counter(item for owned in before.values() for item in owned)
