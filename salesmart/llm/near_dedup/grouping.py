@@ -12,7 +12,7 @@ from salesmart.llm.corpus import DOCUMENT_KEY, text_key, texts_of
 from salesmart.llm.near_dedup.links import LINKS, link_cell
 from salesmart.llm.near_dedup.multi_index import bucket_members, cells_between_groups, cells_within_groups
 from salesmart.llm.near_dedup.signatures import SKETCHES, Scheme
-from salesmart.llm.stages import store
+from salesmart.llm.stages import map_batches, release_worker_memory, store
 from salesmart.operators.components import connected_components
 from salesmart.operators.lookups import lookup
 from salesmart.sources import files
@@ -46,7 +46,7 @@ def near_duplicates(
     """
     scheme = Scheme.for_threshold(shingle_words, percent, miss_probability)
     texts = texts_of(docs, id_col, text_col).select("doc_id", text_key(), "text")
-    sketches = store(texts.mapInArrow(scheme.sketch, SKETCHES), "sketches")
+    sketches = store(map_batches(texts, scheme.sketch, SKETCHES), "sketches")
 
     linkable = sketches.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     first = F.min(F.struct(*DOCUMENT_KEY, "n_shingles", "signature")).alias("first")
@@ -82,7 +82,9 @@ def _link(seats: DataFrame, labelled_texts: DataFrame, scheme: Scheme) -> DataFr
     """``node`` and ``component`` for the earlier components that links inside the cells connect."""
 
     def link(cell: pa.Table) -> pa.Table:
-        return link_cell(cell, scheme)
+        found = link_cell(cell, scheme)
+        release_worker_memory()
+        return found
 
     cells = seats.join(labelled_texts, "doc_id").select("cell", "text", "component").groupBy("cell")
     links = store(cells.applyInArrow(link, LINKS), "links")

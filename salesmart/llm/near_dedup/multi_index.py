@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.near_dedup.signatures import CHUNK_SYMBOLS, SYMBOL_BITS
-from salesmart.llm.stages import store
+from salesmart.llm.stages import map_batches, store
 from salesmart.operators.lookups import lookup
 from salesmart.operators.ranking import with_running_totals
 from salesmart.sources.scratch import discard
@@ -34,7 +34,7 @@ def bucket_members(signatures: DataFrame, group_size: int) -> DataFrame:
     """
     # Ranges that include the id cut a crowded bucket like any other stretch of the index.
     ordered = index_entries(signatures).repartitionByRange("bucket", "doc_id").sortWithinPartitions("bucket")
-    entries = store(ordered.mapInArrow(_drop_lonely_entries, ordered.schema), "index-entries")
+    entries = store(map_batches(ordered, _drop_lonely_entries, ordered.schema), "index-entries")
     sizes = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
     buckets = store(sizes.where(F.col("size") > 1), "buckets")
     shared = lookup(entries, buckets, ["bucket"], "inner")

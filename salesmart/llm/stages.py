@@ -2,7 +2,7 @@
 
 import sys
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -13,20 +13,26 @@ from pyspark.sql.types import StructType
 from salesmart.sources.scratch import materialize
 
 T = TypeVar("T")
+Batches = Iterable[pa.RecordBatch]
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BATCH_BYTES = 4 << 20
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop each action's shuffle files when it ends, not at some later garbage collection."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a session setting for a ``with`` block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        spark.conf.set(key, before)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark drop each action's shuffle files when it ends, not at some later garbage collection."""
+    return setting(spark, _RELEASE_SHUFFLES, "true")
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
@@ -55,11 +61,27 @@ def once_per_worker(spark: SparkSession, build: Callable[[Any], T], material: An
     return built
 
 
+def release_worker_memory() -> None:
+    """Give freed memory back. A Python worker is reused, and would otherwise keep the most that any task needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def map_batches(rows: DataFrame, transform: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` that leaves its workers no larger than it found them."""
+
+    def run(batches: Batches) -> Batches:
+        yield from transform(batches)
+        release_worker_memory()
+
+    return rows.mapInArrow(run, schema)
+
+
 def map_rows(rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
     """Stream each partition through a generator of tuples, in Arrow batches of bounded size."""
     columns = to_arrow_schema(StructType.fromDDL(schema))
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         pending, size = [], 0
         for row in transform(row for batch in batches for row in zip(*batch.to_pydict().values())):
             pending.append(row)
@@ -69,7 +91,5 @@ def map_rows(rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tu
                 pending, size = [], 0
         if pending:
             yield pa.record_batch(list(map(list, zip(*pending))), schema=columns)
-        # A worker is reused, and would otherwise hold on to the most that Arrow needed in any task.
-        pa.default_memory_pool().release_unused()
 
-    return rows.mapInArrow(run, schema)
+    return map_batches(rows, run, schema)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.corpus import DOCUMENT_KEY, apply_decisions, text_key, texts_of
-from salesmart.llm.stages import map_rows, store
+from salesmart.llm.stages import map_batches, map_rows, store
 from salesmart.llm.toxicity.lexicon import FOLDS, Lexicon, learn_lexicon
 from salesmart.llm.toxicity.segments import ExtremeValueLaw, Segment, maximal_segments
 from salesmart.llm.toxicity.terms import token_spans, tokens_of
@@ -112,7 +112,7 @@ def score_toxicity(
             yield scored.append_column("passages", pa.array(passages, _PASSAGES))
 
     texts = texts_of(docs, id_col, text_col).select("doc_id", text_key(), "text")
-    return texts.mapInArrow(score, f"doc_id long, text_key long, score double, passages array<{_PASSAGE}>")
+    return map_batches(texts, score, f"doc_id long, text_key long, score double, passages array<{_PASSAGE}>")
 
 
 def without_toxic(
@@ -139,7 +139,7 @@ def _segments_out_of_fold(examples: DataFrame, lexicon: Lexicon) -> DataFrame:
             scores = pa.array(found, pa.list_(pa.float64()))
             yield pa.record_batch({"is_toxic": chunk["is_toxic"], "tokens": list(map(len, texts)), "scores": scores})
 
-    return examples.mapInArrow(scan, "is_toxic boolean, tokens long, scores array<double>")
+    return map_batches(examples, scan, "is_toxic boolean, tokens long, scores array<double>")
 
 
 def _law_of_clean_texts(segments: DataFrame, floor: float) -> ExtremeValueLaw:

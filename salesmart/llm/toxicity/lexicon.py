@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.arrays import owners_of, run_offsets
-from salesmart.llm.stages import store
+from salesmart.llm.stages import map_batches, store
 from salesmart.llm.toxicity.terms import Tokens, tokens_of
 from salesmart.llm.words import chunks
 from salesmart.sources.scratch import discard
@@ -61,7 +61,7 @@ def learn_lexicon(examples: DataFrame, prior: float, min_odds_ratio: float, max_
         in_cell = ((F.col("fold") == fold) & (F.col("is_toxic") == is_toxic) for fold, is_toxic in cells)
         return F.array(*(F.sum(F.when(chosen, F.col(measure)).otherwise(0)) for chosen in in_cell)).alias(measure)
 
-    counted = store(examples.mapInArrow(_count_terms, _COUNTS), "term-counts")
+    counted = store(map_batches(examples, _count_terms, _COUNTS), "term-counts")
     in_fold = np.array([count or 0 for count in counted.where("is_word").agg(by_cell("tokens")).first()[0]])
     in_fold = np.vstack([in_fold.reshape(FOLDS, 2), [0, 0]])
     totals = np.maximum(in_fold.sum(axis=0) - in_fold, 1)
