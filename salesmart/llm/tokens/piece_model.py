@@ -28,7 +28,7 @@ class PieceModel:
         self.library = SentencePieceProcessor(model_proto=serialized)
         self._normalizer = _normalizer_of(serialized)
         self._segmenter = SentencePieceProcessor(model_proto=serialized + _NO_NORMALIZATION)
-        self._cache = WordCache(self._segment, max_bytes=80 << 20)
+        self._cache = WordCache(self._segment, max_bytes=32 << 20)
 
         ids = list(range(self.library.vocab_size()))
         pieces = [piece.encode().replace(SPACE_MARK, b" ") for piece in self.library.id_to_piece(ids)]

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.arrays import list_array, offsets_of
 from salesmart.llm.corpus import texts_of
-from salesmart.llm.stages import once_per_worker
+from salesmart.llm.stages import map_batches, once_per_worker
 from salesmart.llm.tokens.piece_model import PieceModel
 from salesmart.llm.tokens.vocabularies import read_tokenizer
 from salesmart.llm.words import chunks
 
-_CHUNK_BYTES = 1 << 20
+_CHUNK_BYTES = 1 << 18
 
 
 def encode_pieces(
@@ -72,7 +72,7 @@ def decode_pieces(encoded: DataFrame, model_path: str, *, id_col: str = "doc_id"
 
     ids = F.array_compact(F.coalesce(F.col(ids_col).cast("array<long>"), F.array()))
     rows = encoded.select(F.col(id_col).cast("long").alias("doc_id"), ids.alias("ids"))
-    return rows.mapInArrow(decode, "doc_id long, decoded string")
+    return map_batches(rows, decode, "doc_id long, decoded string")
 
 
 def _with_marker(
