@@ -11,15 +11,19 @@ from salesmart.llm.exact_dedup import exact_duplicates
 from salesmart.llm.mixing import cyclic_weights, letter_share, plan_mix
 from salesmart.llm.near_dedup import near_duplicates
 from salesmart.llm.queries import PIECE_MODEL, TOXIC_FROM, read_table, training_labels
-from salesmart.llm.stages import store
+from salesmart.llm.stages import setting, store
 from salesmart.llm.tokens import encode_pieces, tokenizer_file
 from salesmart.llm.toxicity import fit_toxicity, without_toxic
 from salesmart.sources.scratch import discard
 
+# All stages share the same executors, whose memory outside the heap grows with the largest batch sent to Python.
+SMALL_ARROW_BATCHES = "spark.sql.execution.arrow.maxBytesPerBatch", str(2 << 20)
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn what the corpus's labels call toxic, and drop the documents that probably are."""
-    return without_toxic(docs, fit_toxicity(docs, training_labels(spark, sf_dir)), TOXIC_FROM)
+    with setting(spark, *SMALL_ARROW_BATCHES):
+        return without_toxic(docs, fit_toxicity(docs, training_labels(spark, sf_dir)), TOXIC_FROM)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,7 +33,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each connected group of documents whose five-word shingles are at least 80% alike."""
-    return apply_decisions(docs, near_duplicates(docs, shingle_words=5, percent=80), "kept")
+    with setting(spark, *SMALL_ARROW_BATCHES):
+        return apply_decisions(docs, near_duplicates(docs, shingle_words=5, percent=80), "kept")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,6 +44,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The SentencePiece ids of each row, their byte spans in its text, and the text that they decode to."""
+    # This stage runs only when its result is written, so the setting has to outlast the call. ``run`` undoes it.
+    spark.conf.set(*SMALL_ARROW_BATCHES)
     return encode_pieces(docs, tokenizer_file(PIECE_MODEL), round_trip=True)
 
 
@@ -54,8 +61,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the corpus's documents. Each result is written as Parquet and read by the next stage."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        kept = store(stage(spark, docs, sf_dir), name)
-        discard(docs)
-        docs = kept
+    with setting(spark, *SMALL_ARROW_BATCHES):
+        for name, stage in STAGES:
+            kept = store(stage(spark, docs, sf_dir), name)
+            discard(docs)
+            docs = kept
     return docs
