@@ -30,12 +30,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def modified_at(spark: SparkSession, path: str) -> int:
-    """When ``path`` last changed, in milliseconds since the epoch."""
+def fingerprint(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """When ``path`` last changed, and the number and bytes of the files below it.
+
+    A folder's own time misses changes in its subfolders, and object stores keep none.
+    """
     file_system, location = resolve(spark, path)
     if not file_system.exists(location):
         raise FileNotFoundError(path)
-    return file_system.getFileStatus(location).getModificationTime()
+    content = file_system.getContentSummary(location)
+    return file_system.getFileStatus(location).getModificationTime(), content.getFileCount(), content.getLength()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

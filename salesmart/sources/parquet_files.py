@@ -36,7 +36,7 @@ def scan(spark: SparkSession, path: str, table: str) -> DataFrame:
     """
     if not task_files.can_open(files.qualified(spark, path)) and not files.is_file(spark, path):
         return checked_while_read(spark.read, path, table)
-    return spark.read.schema(_checked_schema(spark, path, table, files.modified_at(spark, path))).parquet(path)
+    return spark.read.schema(_checked_schema(spark, path, table, files.fingerprint(spark, path))).parquet(path)
 
 
 def checked_while_read(reader: DataFrameReader | DataStreamReader, folder: str, table: str) -> DataFrame:
@@ -57,8 +57,8 @@ def _refusal(table: str, column: str, absent: str) -> Column:
 
 
 @lru_cache(maxsize=64)
-def _checked_schema(spark: SparkSession, path: str, table: str, _modified_at: int) -> StructType:
-    """The files' own schema. Reading footers takes Spark jobs, so it is repeated only when the path has changed."""
+def _checked_schema(spark: SparkSession, path: str, table: str, _fingerprint: tuple) -> StructType:
+    """The files' own schema. Reading footers takes Spark jobs, so it is repeated only when the files change."""
     rows = spark.read.parquet(path)
     if not files.is_file(spark, path):
         for footer, example in _distinct_footers(spark, path, table):

@@ -61,6 +61,16 @@ def test_a_later_part_file_that_breaks_the_schema_is_refused(spark, hand_made, t
         load_tables(spark, folder.parent).order_detail
 
 
+def test_a_broken_file_added_to_a_subfolder_after_a_first_read_is_refused(spark, hand_made, tmp_path):
+    lines, folder = pq.read_table(f"{hand_made}/order_detail.parquet"), tmp_path / "order_detail.parquet" / "load=1"
+    folder.mkdir(parents=True)
+    pq.write_table(lines, folder / "early.parquet")
+    assert load_tables(spark, tmp_path).order_detail.count() == len(lines)
+    pq.write_table(lines.drop_columns("line_total"), folder / "late.parquet")
+    with pytest.raises(SchemaMismatch, match="order_detail: column line_total is missing.*late"):
+        load_tables(spark, tmp_path).order_detail
+
+
 def test_files_that_only_spark_can_open_are_checked_as_they_are_read(spark, hand_made, tmp_path, monkeypatch):
     monkeypatch.setattr(task_files, "can_open", lambda _: False)
     products, folder = pq.read_table(f"{hand_made}/product.parquet"), tmp_path / "product.parquet"
