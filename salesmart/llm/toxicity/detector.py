@@ -64,16 +64,16 @@ def fit_toxicity(
     should more terms be telling, those used most in toxic texts stay. Segment scores are calibrated on texts that the
     lexicon which scores them has not seen.
 
-    Equal texts are one example, toxic if any of them is. Null ids and null labels are left out. Without examples of
-    both classes no term is telling, and every text gets the smoothed share of toxic examples: a half if there are none.
+    Equal texts, repeated rows included, are one example, toxic if any of them is. Null ids and null labels are left
+    out. Without examples of both classes no term is telling, and every text gets the smoothed share of toxic examples:
+    a half if there are none.
     """
     known = labels.where(F.col(label_col).cast("int").isin(0, 1)).groupBy(F.col(id_col).cast("long").alias("doc_id"))
     known = store(known.agg((F.max(F.col(label_col).cast("int")) == 1).alias("is_toxic")), "labels")
     texts = texts_of(docs, id_col, text_col).select("doc_id", text_key(), "text")
-    distinct = lookup(texts.drop("text"), known, ["doc_id"], "inner").groupBy("text_key")
-    distinct = store(distinct.agg(F.min("doc_id").alias("doc_id"), F.max("is_toxic").alias("is_toxic")), "examples")
-    fold = F.pmod("text_key", F.lit(FOLDS)).alias("fold")
-    examples = lookup(texts, distinct, DOCUMENT_KEY, "inner").select("text", "is_toxic", fold)
+    distinct = store(_one_of_each_text(lookup(texts.drop("text"), known, ["doc_id"], "inner")), "examples")
+    repeated = store(distinct.where(F.col("repeats") > 1), "repeated-examples")
+    examples = _examples(texts, distinct.where(F.col("repeats") == 1), repeated)
 
     lexicon = learn_lexicon(examples, prior, min_odds_ratio, max_terms)
     unseen = store(_segments_out_of_fold(examples, lexicon), "example-segments")
@@ -85,7 +85,7 @@ def fit_toxicity(
     # Evidence is a logarithm, so rounding it leaves a few thousand groups at most.
     groups = map_rows(unseen, rounded_evidence, "evidence double, is_toxic boolean").groupBy("evidence", "is_toxic")
     intercept, slope = _fit_sigmoid(*np.array(sorted(groups.count().collect()), float).reshape(-1, 3).T)
-    discard(known, distinct, unseen)
+    discard(known, distinct, repeated, unseen)
     return replace(model, intercept=intercept, slope=slope)
 
 
@@ -124,6 +124,21 @@ def without_toxic(
     return apply_decisions(docs, rejected, F.lit(0), id_col=id_col, text_col=text_col)
 
 
+def _one_of_each_text(labelled: DataFrame) -> DataFrame:
+    """The document that stands for each labelled text, how many rows it has, and whether any copy ``is_toxic``."""
+    is_toxic = F.max("is_toxic").alias("is_toxic")
+    documents = labelled.groupBy(*DOCUMENT_KEY).agg(is_toxic, F.count("*").alias("repeats"))
+    first = F.min("doc_id").alias("doc_id"), F.min_by("repeats", "doc_id").alias("repeats")
+    return documents.groupBy("text_key").agg(*first, is_toxic)
+
+
+def _examples(texts: DataFrame, single: DataFrame, repeated: DataFrame) -> DataFrame:
+    """One row of ``text``, ``is_toxic`` and ``fold`` for each of these documents. Only repeated ones need merging."""
+    merged = lookup(texts, repeated, DOCUMENT_KEY, "inner").dropDuplicates(DOCUMENT_KEY)
+    fold = F.pmod("text_key", F.lit(FOLDS)).alias("fold")
+    return lookup(texts, single, DOCUMENT_KEY, "inner").union(merged).select("text", "is_toxic", fold)
+
+
 def _passages(segments: list[Segment], tokens: int, text: pa.StringScalar, model: ToxicityModel) -> list[tuple]:
     rated = [(*segment, model.law.p_value(segment.score, tokens)) for segment in segments]
     significant = [passage for passage in rated if passage[-1] <= model.significance]

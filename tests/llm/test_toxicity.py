@@ -75,6 +75,12 @@ def test_without_both_classes_every_text_gets_the_prior(spark, labels, score):
     assert_rows(scored.select("score"), [(score,)] * 2)
 
 
+def test_a_repeated_row_is_one_example(spark):
+    docs = table(spark, [*[(1, "some words")] * 50, (2, "some words"), (3, "other words")])
+    scored = score_toxicity(docs, fit_toxicity(docs, table(spark, [(1, 0), (2, 0), (3, 0)], LABELS)))
+    assert_rows(scored.select("score").distinct(), [(0.25,)])
+
+
 def test_held_out_documents_are_classified_well(spark):
     folder = generated_tables("sf0.1")
     scored = toxicity_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
