@@ -60,6 +60,8 @@ def write_token_files(
     Other columns are ignored.
     """
     folder = files.qualified(docs.sparkSession, folder)
+    if files.exists(docs.sparkSession, files.join(folder, "manifest")):
+        raise FileExistsError(f"{folder} holds a corpus already")
     definition, kind = read_tokenizer(tokenizer_path).decode(), WordEncoder if by_word else TextEncoder
     # An unsuitable tokenizer is refused here, before any task starts.
     kind(definition)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.stages import map_rows, store, task_count
-from salesmart.llm.warc.capture_index import search_index, write_index
+from salesmart.llm.warc.capture_index import has_index, search_index, write_index
 from salesmart.llm.warc.records import Record, response, revisit
 from salesmart.llm.warc.url_keys import capture_key
 from salesmart.operators.lookups import lookup
@@ -56,6 +56,8 @@ def write_archives(
     responses, and a null id counts as the largest. An empty table gives an empty index. Other columns are ignored.
     """
     folder = files.qualified(pages.sparkSession, folder)
+    if has_index(pages.sparkSession, folder):
+        raise FileExistsError(f"{folder} holds archives already")
     payload = F.coalesce(F.col(html_col).cast("binary"), F.lit(b""))
     rows = pages.select(
         F.col(id_col).cast("long").alias("page_id"),

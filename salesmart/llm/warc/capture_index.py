@@ -13,7 +13,7 @@ from functools import lru_cache, partial
 from itertools import groupby, islice
 from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.llm.stages import map_rows, releasing_shuffles, task_count
 from salesmart.sources import files
@@ -28,7 +28,12 @@ def write_index(entries: DataFrame, folder: str, block_lines: int) -> None:
     ordered = entries.repartitionByRange("key", "entry").sortWithinPartitions("key", "entry")
     parts = map_rows(ordered, partial(_write_part, folder=folder, block_lines=block_lines), _PARTS)
     with releasing_shuffles(entries.sparkSession):
-        parts.write.parquet(files.join(folder, "index", "parts"))
+        parts.write.parquet(_list_of_parts(folder))
+
+
+def has_index(spark: SparkSession, folder: str) -> bool:
+    """Whether ``write_index`` got as far as its list of parts in ``folder``."""
+    return files.exists(spark, _list_of_parts(folder))
 
 
 def search_index(prefixes: DataFrame, folder: str) -> DataFrame:
@@ -40,13 +45,17 @@ def search_index(prefixes: DataFrame, folder: str) -> DataFrame:
     spark = prefixes.sparkSession
     folder = files.qualified(spark, folder)
     # One row for each task that wrote the index.
-    parts = sorted(map(tuple, spark.read.schema(_PARTS).parquet(files.join(folder, "index", "parts")).collect()))
+    parts = sorted(map(tuple, spark.read.schema(_PARTS).parquet(_list_of_parts(folder)).collect()))
     ordered = prefixes.select("prefix").dropna().distinct().repartitionByRange("prefix").sortWithinPartitions("prefix")
     probes = map_rows(ordered, partial(_find_blocks, folder=folder, parts=parts), _PROBES)
     by_block = probes.repartition(task_count(spark), "part", "offset").sortWithinPartitions("part", "offset")
     return map_rows(by_block, partial(_search_blocks, folder=folder), "prefix string, key string, entry string")
 
 
+def _list_of_parts(folder: str) -> str:
+    return files.join(folder, "index", "parts")
+
+
 def _write_part(rows: Iterator[tuple], folder: str, block_lines: int) -> Iterator[tuple]:
     block = list(islice(rows, block_lines))
     if not block:

@@ -74,6 +74,14 @@ def test_no_rows(spark, tmp_path):
     assert read_token_files(spark, str(tmp_path)).isEmpty()
 
 
+def test_a_folder_with_a_corpus_is_refused_before_anything_is_written(spark, tmp_path):
+    write_token_files(table(spark, [(1, "first")]), str(tmp_path), tokenizer(WORD_TOKENIZER), 2)
+    before = set(tmp_path.rglob("*"))
+    with pytest.raises(FileExistsError):
+        write_token_files(table(spark, [(2, "second")]), str(tmp_path), tokenizer(WORD_TOKENIZER), 2)
+    assert set(tmp_path.rglob("*")) == before
+
+
 def test_a_tokenizer_that_encodes_spaces_is_not_applied_by_word(spark, tmp_path):
     with pytest.raises(ValueError, match="white space"):
         write_token_files(table(spark, []), str(tmp_path), tokenizer("byte_bpe_50k.json"), 2, by_word=True)

@@ -97,6 +97,15 @@ def test_a_search_reads_only_the_blocks_that_can_match(spark, tmp_path):
         search_index(spark.sql("SELECT '109' AS prefix"), str(tmp_path)).collect()
 
 
+def test_a_folder_with_archives_is_refused_before_anything_is_written(spark, tmp_path):
+    pages = table(spark, [(1, "http://example.com/", COPIED)], PAGES)
+    write_archives(pages, str(tmp_path))
+    before = set(tmp_path.rglob("*"))
+    with pytest.raises(FileExistsError):
+        write_archives(pages, str(tmp_path))
+    assert set(tmp_path.rglob("*")) == before
+
+
 def test_url_keys(spark):
     keys = {
         "https://user@www.Shop.Example.com:443/A?y=2&x=1#top": "com,example,shop)/a?x=1&y=2",
