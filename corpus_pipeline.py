@@ -17,13 +17,14 @@ from salesmart.llm.toxicity import fit_toxicity, without_toxic
 from salesmart.sources.scratch import discard
 
 # All stages share the same executors, whose memory outside the heap grows with the largest batch sent to Python.
+# Scoring and encoding run only when their result is written, so there the setting outlasts the call. ``run`` undoes it.
 SMALL_ARROW_BATCHES = "spark.sql.execution.arrow.maxBytesPerBatch", str(2 << 20)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn what the corpus's labels call toxic, and drop the documents that probably are."""
-    with setting(spark, *SMALL_ARROW_BATCHES):
-        return without_toxic(docs, fit_toxicity(docs, training_labels(spark, sf_dir)), TOXIC_FROM)
+    spark.conf.set(*SMALL_ARROW_BATCHES)
+    return without_toxic(docs, fit_toxicity(docs, training_labels(spark, sf_dir)), TOXIC_FROM)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +45,6 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The SentencePiece ids of each row, their byte spans in its text, and the text that they decode to."""
-    # This stage runs only when its result is written, so the setting has to outlast the call. ``run`` undoes it.
     spark.conf.set(*SMALL_ARROW_BATCHES)
     return encode_pieces(docs, tokenizer_file(PIECE_MODEL), round_trip=True)
 

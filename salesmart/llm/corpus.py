@@ -16,16 +16,20 @@ WORD = r"[^\x20\x09-\x0D]+"
 DOCUMENT_KEY = ["doc_id", "text_key"]
 
 
+def whole_text(text_col: str) -> Column:
+    """The column as a string, with null made empty."""
+    return F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+
+
 def texts_of(docs: DataFrame, id_col: str, text_col: str, **more: Column) -> DataFrame:
     """``doc_id`` as a long, ``text`` with null made empty, and any further named expressions."""
-    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     extras = (column.alias(name) for name, column in more.items())
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"), *extras)
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), whole_text(text_col).alias("text"), *extras)
 
 
 def text_key(text_col: str = "text") -> Column:
     """The second half of ``DOCUMENT_KEY``."""
-    return F.xxhash64(F.coalesce(F.col(text_col).cast("string"), F.lit(""))).alias("text_key")
+    return F.xxhash64(whole_text(text_col)).alias("text_key")
 
 
 def is_held_out(id_col: str, one_in: int) -> Column:

@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.corpus import DOCUMENT_KEY, apply_decisions, text_key, texts_of
-from salesmart.llm.stages import map_batches, map_rows, store
+from salesmart.llm.corpus import DOCUMENT_KEY, text_key, texts_of, whole_text
+from salesmart.llm.stages import map_batches, map_rows, release_worker_memory, store
 from salesmart.llm.toxicity.lexicon import FOLDS, Lexicon, learn_lexicon
 from salesmart.llm.toxicity.segments import ExtremeValueLaw, Segment, maximal_segments
 from salesmart.llm.toxicity.terms import token_spans, tokens_of
@@ -115,13 +115,25 @@ def score_toxicity(
     return map_batches(texts, score, f"doc_id long, text_key long, score double, passages array<{_PASSAGE}>")
 
 
-def without_toxic(
-    docs: DataFrame, model: ToxicityModel, threshold: float, *, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that score below ``threshold``."""
-    scored = score_toxicity(docs, model, id_col=id_col, text_col=text_col)
-    rejected = scored.where(F.col("score") >= threshold).groupBy(*DOCUMENT_KEY).agg(F.count("*").alias("repeats"))
-    return apply_decisions(docs, rejected, F.lit(0), id_col=id_col, text_col=text_col)
+def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float, *, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all their columns, that ``score_toxicity`` would score below ``threshold``.
+
+    Each row is judged where it is read, so nothing is shuffled or broadcast however many are rejected.
+    """
+
+    @F.arrow_udf("double")
+    def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            parts = chunks([pa.record_batch({"text": texts})], _CHUNK_BYTES)
+            scanned = (scores for part in parts for scores in model.lexicon.token_scores(tokens_of(part["text"])))
+            yield pa.array([model.probability(_segment_scores(text), len(text)) for text in scanned], pa.float64())
+        release_worker_memory()
+
+    return docs.where(probability(whole_text(text_col)) < threshold)
+
+
+def _segment_scores(token_scores: np.ndarray) -> list[float]:
+    return [segment.score for segment in maximal_segments(token_scores)]
 
 
 def _one_of_each_text(labelled: DataFrame) -> DataFrame:
@@ -150,8 +162,7 @@ def _segments_out_of_fold(examples: DataFrame, lexicon: Lexicon) -> DataFrame:
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, _CHUNK_BYTES):
             texts = lexicon.token_scores(tokens_of(chunk["text"]), chunk["fold"].to_numpy())
-            found = [[segment.score for segment in maximal_segments(text)] for text in texts]
-            scores = pa.array(found, pa.list_(pa.float64()))
+            scores = pa.array(list(map(_segment_scores, texts)), pa.list_(pa.float64()))
             yield pa.record_batch({"is_toxic": chunk["is_toxic"], "tokens": list(map(len, texts)), "scores": scores})
 
     return map_batches(examples, scan, "is_toxic boolean, tokens long, scores array<double>")

@@ -68,6 +68,12 @@ def test_odd_rows_are_clean_and_stay(spark, model):
     assert score_toxicity(table(spark, []), model).isEmpty()
 
 
+def test_filtering_reads_the_documents_once_and_exchanges_nothing(spark, model, generated):
+    kept = without_toxic(read_table(spark, generated, "documents"), model, 0.7)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("FileScan"), plan.count("ArrowEvalPython"), plan.count("Exchange")) == (1, 1, 0)
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(1, 0), (2, 0)], 0.25)])
 def test_without_both_classes_every_text_gets_the_prior(spark, labels, score):
     docs = table(spark, [(1, "some words"), (2, None)])
