@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import join_groups
+from salesmart.operators.partitioning import spread
 
 # The session setting for the largest table to broadcast, in bytes as stored.
 BROADCAST_LIMIT_SETTING = "spark.salesmart.maxBroadcastBytes"
@@ -34,11 +35,13 @@ def lookup(
     *,
     key_source: DataFrame | None = None,
     match_nulls: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """``rows.join(table, keys, how)`` for an inner, left, semi or anti join.
 
     Finding the hot keys takes a scan of the key columns. ``key_source`` names a table that has the same
     hot keys as ``rows`` and is cheaper to scan. ``match_nulls`` makes null keys equal to each other.
+    ``tasks`` fixes how many tasks share a shuffled join.
     """
     join = join_groups if match_nulls else DataFrame.join
     if fits_broadcast(table):
@@ -49,13 +52,13 @@ def lookup(
     salts = min(8 * partitions, _MAX_SALTS)
     hot = _hot_key_hashes(rows if key_source is None else key_source, tuple(keys), min(partitions, _MAX_SALTS // 2))
     if not hot:
-        return join(rows, table, list(keys), how)
+        return join(rows, spread(table, tasks, *keys), list(keys), how)
 
     is_hot = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)).isin(*hot)
     salt = F.when(is_hot, F.pmod(_SOURCE, F.lit(salts)).cast("int")).otherwise(0)
     salted = with_salt_source(rows).select(*rows.columns, salt.alias(_SALT))
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return join(salted, copied, [*keys, _SALT], how).drop(_SALT)
+    return join(salted, spread(copied, tasks, *keys, _SALT), [*keys, _SALT], how).drop(_SALT)
 
 
 def fits_broadcast(table: DataFrame) -> bool:

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_start
-from salesmart.operators.lookups import lookup
+from salesmart.operators.lookups import fits_broadcast, lookup
+from salesmart.operators.partitioning import is_stored_by, partitions_for
 from salesmart.sources.tables import SalesTables
 
 
@@ -35,7 +36,8 @@ def with_order(totals: DataFrame, tables: SalesTables) -> DataFrame:
 
 def as_sales(lines: DataFrame, tables: SalesTables) -> DataFrame:
     """Like ``with_order``, for single lines, of which one order can have any number."""
-    return lookup(lines, _orders(tables), ["order_id"], "inner", key_source=tables.order_detail)
+    tasks = _order_join_tasks(tables, lines)
+    return lookup(lines, _orders(tables), ["order_id"], "inner", key_source=tables.order_detail, tasks=tasks)
 
 
 def with_product(lines: DataFrame, tables: SalesTables, *columns: str) -> DataFrame:
@@ -98,6 +100,12 @@ def _orders(tables: SalesTables) -> DataFrame:
     return tables.order_header.withColumn("order_date", F.to_date("order_date"))
 
 
+def _order_join_tasks(tables: SalesTables, rows: DataFrame) -> int | None:
+    """How many tasks should join ``rows`` to their headers; None where that takes no large shuffle."""
+    tasks, headers = partitions_for(rows), tables.order_header
+    return tasks if tasks and not fits_broadcast(headers) and not is_stored_by(headers, "order_id") else None
+
+
 def _with_hierarchy(rows: DataFrame, tables: SalesTables) -> DataFrame:
     # Joined one by one, each table has a known size. A flattened hierarchy would have only a wild estimate.
     filed = lookup(rows, tables.product_subcategory, ["subcategory_id"])
