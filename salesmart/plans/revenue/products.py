@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.amounts import ratio, sums, total
 from salesmart.functions.text import normalized_code
 from salesmart.operators.joins import join_groups
+from salesmart.operators.partitioning import partitions_for, spread
 from salesmart.plans.marts import grains
 from salesmart.sources.scratch import materialize
 from salesmart.sources.tables import Source, load_tables
@@ -86,7 +87,8 @@ def product_peak_demand(spark: SparkSession, source: Source, days: int = 28) ->
     # Even the best seller has only one row per day here.
     stretch = Window.partitionBy("product_id").orderBy(F.unix_date("order_date")).rangeBetween(1 - days, 0)
     return (
-        daily.withColumn("stretch_units", F.sum("units").over(stretch))
+        spread(daily, partitions_for(daily), "product_id")
+        .withColumn("stretch_units", F.sum("units").over(stretch))
         .groupBy("product_id")
         .agg(
             F.sum("units").alias("total_units"),

@@ -39,3 +39,7 @@ def test_a_table_of_unknown_size_is_left_to_spark(spark):
 
 def test_the_discount_fit_runs_in_small_tasks(spark, single_line_orders):
     assert_exact_in_small_tasks(spark, single_line_orders, revenue.discount_response_fit)
+
+
+def test_peak_demand_runs_in_small_tasks(spark, single_line_orders):
+    assert_exact_in_small_tasks(spark, single_line_orders, revenue.product_peak_demand)
