@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.amounts import sums
 from salesmart.operators.merging import newest_versions, record_keys
+from salesmart.operators.sieves import sieve_of, sift
 from salesmart.plans.marts import grains
 from salesmart.sources.batch_store import Batch, BatchStore, KeyedTable, Ledger, Snapshot
 from salesmart.sources.schemas import SCHEMAS, conform
-from salesmart.sources.scratch import materialize
+from salesmart.sources.scratch import discard, materialize
 from salesmart.sources.tables import SalesTables
 
 SUMMARY = Snapshot(
@@ -65,7 +66,12 @@ def read_summary(spark: SparkSession, target: str) -> DataFrame:
 
 def merge_line_versions(lines: DataFrame, delivery: int | str, target: str) -> bool:
     """Insert a delivery's new lines and apply its corrections. Returns false if it was merged before."""
-    return BatchStore(lines.sparkSession, target).apply(delivery, lambda batch: upsert_lines(batch, lines))
+
+    def merge(batch: Batch) -> None:
+        before, _ = upsert_lines(batch, lines)
+        discard(before)
+
+    return BatchStore(lines.sparkSession, target).apply(delivery, merge)
 
 
 def read_current_lines(spark: SparkSession, target: str) -> DataFrame:
@@ -74,7 +80,17 @@ def read_current_lines(spark: SparkSession, target: str) -> DataFrame:
 
 
 def upsert_lines(batch: Batch, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Store the newest version of each line id in ``lines``, and return those lines before and after."""
+    """Store the newest version of each line id in ``lines``, and return those lines before and after.
+
+    A new id that comes once has no rival, so its row is stored without a shuffle. The lines as they were
+    before are a scratch table, for the caller to ``discard``.
+    """
     lines = conform(lines, "order_detail")
-    before = batch.previous(CURRENT_LINES, materialize(lines.select("line_id").distinct(), "line-ids"))
-    return before, batch.write(CURRENT_LINES, newest_versions(before.union(lines), "line_id", VERSION_PRECEDENCE))
+    sieve = materialize(sieve_of(batch.contested_keys(CURRENT_LINES, lines), "line_id"), "contested-ids")
+    contested, new = sift(lines, sieve, "line_id")
+    contested = materialize(contested, "contested-lines")
+    before = materialize(batch.previous(CURRENT_LINES, contested), "earlier-lines")
+    winners = newest_versions(before.union(contested), "line_id", VERSION_PRECEDENCE)
+    after = batch.write(CURRENT_LINES, new.union(winners))
+    discard(sieve, contested)
+    return before, after

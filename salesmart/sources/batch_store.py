@@ -25,7 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from salesmart.operators.lookups import lookup
+from salesmart.operators.lookups import fits_broadcast, lookup
+from salesmart.operators.profiling import duplicate_keys
+from salesmart.operators.sieves import sieve_of, sift
 from salesmart.sources import files
 
 _MERGE_EVERY = 8
@@ -83,9 +85,8 @@ class BatchStore:
     def read(self, table: StoredTable, keys: DataFrame | None = None) -> DataFrame:
         """The table as of the last finished batch. A keyed table can be narrowed to the keys in ``keys``."""
         rows = _scan(self._spark, table, self.current_paths(table))
-        if keys is not None:
-            rows = lookup(rows, keys.select(table.key).distinct(), [table.key], "left_semi")
-        return _newest(rows, table).select(*files.as_struct(table.schema).names)
+        current = _current(rows, table) if keys is None else _newest(_having_keys(rows, keys, table.key), table)
+        return current.select(*files.as_struct(table.schema).names)
 
     def current_paths(self, table: StoredTable, after: int = 0) -> list[str]:
         """The folders that make up the table now, or its part from later than the first ``after`` batches.
@@ -117,6 +118,14 @@ class Batch:
         """The table as it was before this batch."""
         return self.store.read(table, keys)
 
+    def contested_keys(self, table: KeyedTable, rows: DataFrame) -> DataFrame:
+        """Keys that include all that are in ``rows`` twice, or both there and in the table. Only keys are shuffled."""
+        arrived = rows.select(table.key)
+        stored = _scan(rows.sparkSession, table, self.store.current_paths(table)).select(table.key)
+        if fits_broadcast(arrived):
+            stored = lookup(stored, arrived, [table.key], "left_semi", match_nulls=True)
+        return duplicate_keys(stored.union(arrived), [table.key]).select(table.key)
+
     def write(self, table: StoredTable, rows: DataFrame) -> DataFrame:
         """Write a snapshot, or the new rows of a ledger or a keyed table, and scan them back."""
         spark, path, schema = rows.sparkSession, files.join(self.folder, table.name), files.as_struct(table.schema)
@@ -124,7 +133,7 @@ class Batch:
         rows.to(schema).withColumns(version).write.parquet(path)
         if not isinstance(table, Snapshot) and (batches := _batches_merged_by(self.number)) > 1:
             recent = _scan(spark, table, [path, *self.store.current_paths(table, self.number - batches)])
-            _newest(recent, table).write.parquet(files.join(self.folder, _merged_name(table, self.number)))
+            _current(recent, table).write.parquet(files.join(self.folder, _merged_name(table, self.number)))
         return spark.read.schema(schema).parquet(path)
 
 
@@ -143,8 +152,21 @@ def _scan(spark: SparkSession, table: StoredTable, paths: list[str]) -> DataFram
     return spark.read.schema(schema).parquet(*paths) if paths else files.no_rows(spark, schema)
 
 
-def _newest(rows: DataFrame, table: StoredTable) -> DataFrame:
-    """Of a keyed table, each key's row from the latest batch that wrote one."""
+def _having_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    wanted = keys.select(F.col(key).try_cast(rows.schema[key].dataType).alias(key)).distinct()
+    if not fits_broadcast(wanted):
+        rows, _ = sift(rows, sieve_of(wanted, key), key)
+    return lookup(rows, wanted, [key], "left_semi")
+
+
+def _current(rows: DataFrame, table: StoredTable) -> DataFrame:
+    """The rows that no later batch has replaced. Those of keys that were written once stay out of the shuffle."""
     if not isinstance(table, KeyedTable):
         return rows
+    rewritten, single = sift(rows, sieve_of(duplicate_keys(rows, [table.key]), table.key), table.key)
+    return single.unionByName(_newest(rewritten, table))
+
+
+def _newest(rows: DataFrame, table: KeyedTable) -> DataFrame:
+    """Each key's row from the latest batch that wrote one."""
     return rows.groupBy(table.key).agg(F.max_by(F.struct(*rows.columns), _VERSION).alias("row")).select("row.*")
