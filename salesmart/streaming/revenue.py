@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from salesmart.functions.amounts import ratio
+from salesmart.functions.amounts import ratio, sums
 from salesmart.jobs.incremental import upsert_lines
 from salesmart.operators.merging import add_totals, record_keys
 from salesmart.plans.kpi.drops import score_days
 from salesmart.plans.marts import grains
 from salesmart.plans.revenue.trends import TERRITORY, year_and_month
 from salesmart.sources.batch_store import Batch, BatchStore, Ledger, Snapshot
+from salesmart.sources.scratch import discard
 from salesmart.sources.tables import SalesTables
 from salesmart.streaming.arrivals import merge_batches
 
@@ -77,18 +78,21 @@ def refresh_corrected_revenue(lines: DataFrame, tables: SalesTables, target: str
     """
 
     def contributions(versions: DataFrame, sign: int) -> DataFrame:
-        return grains.order_totals(tables.replace(order_detail=versions)).select(
-            "order_date",
-            (F.col("line_count") * sign).alias("line_count"),
-            (F.col("units") * sign).alias("units"),
+        return grains.valid_lines(tables.replace(order_detail=versions)).select(
+            "order_id",
+            F.lit(sign).alias("line_count"),
+            (F.col("order_qty") * sign).alias("units"),
             (F.col("revenue") * sign).alias("daily_revenue"),
         )
 
     def merge(batch: Batch, arrived: DataFrame) -> None:
         before, after = upsert_lines(batch, arrived)
-        changes = contributions(after, 1).union(contributions(before, -1))
+        signed = contributions(after, 1).union(contributions(before, -1))
+        by_order = signed.groupBy("order_id").agg(*sums("line_count", "units", "daily_revenue"))
+        changes = grains.with_order(by_order, tables.replace(order_detail=after))
         merged = add_totals(batch.previous(CORRECTED_REVENUE), changes, ["order_date"])
         batch.write(CORRECTED_REVENUE, merged.where(F.col("line_count") > 0))
+        discard(before)
 
     return merge_batches(lines, target, merge)
 

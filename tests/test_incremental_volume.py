@@ -3,11 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart import load_tables
+from salesmart import load_tables, streaming
 from salesmart.jobs import incremental
 from salesmart.operators import sieves
 from salesmart.sql_definitions import sql_definition
-from tests.support import NO_BROADCASTS, assert_matches_sql, line, rows_of, write_tables
+from tests.support import NO_BROADCASTS, assert_matches_sql, line, plan_of, rows_of, write_table, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -15,6 +15,15 @@ def shuffled_joins(configure):
     configure(NO_BROADCASTS)
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The plan of everything that is written during the test."""
+    plans, writer = [], type(spark.range(0)).write
+    recording = property(lambda rows: plans.append(plan_of(rows)) or writer.fget(rows))
+    monkeypatch.setattr(type(spark.range(0)), "write", recording)
+    return plans
+
+
 @pytest.mark.parametrize("words", [1, 1 << 20])
 def test_a_sieve_catches_all_its_keys_and_loses_no_row(spark, monkeypatch, words):
     monkeypatch.setattr(sieves, "_WORDS", words)
@@ -38,3 +47,13 @@ def test_only_lines_with_a_rival_are_compared(spark, tmp_path, monkeypatch):
         incremental.merge_line_versions(delivery, order, target)
     assert compared == [0, 4]
     assert_matches_sql(incremental.read_current_lines(spark, target), source, sql_definition("current_lines"))
+
+
+def test_a_batch_of_corrections_reads_the_headers_once(spark, tmp_path, written_plans):
+    source = write_tables(tmp_path / "source", order_header=[(1, "2024-01-01", 1, 1)])
+    for number in range(2):
+        write_table(tmp_path / "lines" / f"{number}.parquet", "order_detail", [line(1, 1, 100, 5 + number)])
+    lines = streaming.arriving_rows(spark, str(tmp_path / "lines"), max_batch_bytes=1)
+    streaming.refresh_corrected_revenue(lines, load_tables(spark, source), str(tmp_path)).awaitTermination()
+    assert "".join(written_plans).count("struct<order_id:bigint,order_date:timestamp_ntz>") == 2
+    assert rows_of(streaming.read_corrected_revenue(spark, str(tmp_path)).drop("order_date")) == [(1, 1, 6)]
