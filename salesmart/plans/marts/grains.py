@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_start
 from salesmart.operators.lookups import fits_broadcast, lookup
-from salesmart.operators.partitioning import is_stored_by, partitions_for
+from salesmart.operators.partitioning import is_stored_by, partitions_for, spread
 from salesmart.sources.tables import SalesTables
 
 
@@ -31,7 +31,7 @@ def product_hierarchy(tables: SalesTables) -> DataFrame:
 
 def with_order(totals: DataFrame, tables: SalesTables) -> DataFrame:
     """Add ``order_date`` (a date), ``customer_id`` and ``territory_id`` to totals of known orders."""
-    return totals.join(_orders(tables), "order_id")
+    return totals.join(spread(_orders(tables), _order_join_tasks(tables, totals), "order_id"), "order_id")
 
 
 def as_sales(lines: DataFrame, tables: SalesTables) -> DataFrame:
@@ -44,7 +44,7 @@ def with_product(lines: DataFrame, tables: SalesTables, *columns: str) -> DataFr
     """Add columns of the product hierarchy, null for a null or unknown product."""
     own_columns = [column for column in columns if column in tables.product.columns]
     products = tables.product.select("product_id", "subcategory_id", *own_columns)
-    linked = lookup(lines, products, ["product_id"], key_source=tables.order_detail)
+    linked = lookup(lines, products, ["product_id"], key_source=tables.order_detail, tasks=partitions_for(lines))
     return _with_hierarchy(linked, tables).select(*lines.columns, *columns)
 
 

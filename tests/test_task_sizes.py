@@ -2,10 +2,12 @@
 
 import pytest
 
+from salesmart import SalesTables, load_tables
 from salesmart.operators.partitioning import TASK_SIZE_SETTING, partitions_for
 from salesmart.plans import revenue
+from salesmart.sources.bucketing import store_bucketed
 from salesmart.sql_definitions import sql_definition
-from tests.support import NO_BROADCASTS, assert_matches_sql, line, product, shuffle_reads, write_tables
+from tests.support import NO_BROADCASTS, assert_matches_sql, line, plan_of, product, shuffle_reads, write_tables
 
 ORDERS = 1200
 
@@ -43,3 +45,14 @@ def test_the_discount_fit_runs_in_small_tasks(spark, single_line_orders):
 
 def test_peak_demand_runs_in_small_tasks(spark, single_line_orders):
     assert_exact_in_small_tasks(spark, single_line_orders, revenue.product_peak_demand)
+
+
+def test_premium_segments_run_in_small_tasks(spark, single_line_orders):
+    assert_exact_in_small_tasks(spark, single_line_orders, revenue.premium_segments)
+
+
+def test_large_bucketed_tables_are_still_joined_in_place(spark, single_line_orders):
+    spark.sql("CREATE DATABASE IF NOT EXISTS large_buckets")
+    store_bucketed(load_tables(spark, single_line_orders), "large_buckets", buckets=4)
+    trend = revenue.revenue_trends(spark, SalesTables.in_catalog(spark, "large_buckets"))
+    assert "Exchange hashpartitioning(order_id" not in plan_of(trend)
