@@ -4,7 +4,7 @@ import pytest
 
 from salesmart import SalesTables, load_tables
 from salesmart.operators.partitioning import TASK_SIZE_SETTING, partitions_for
-from salesmart.plans import revenue
+from salesmart.plans import kpi, revenue
 from salesmart.sources.bucketing import store_bucketed
 from salesmart.sql_definitions import sql_definition
 from tests.support import NO_BROADCASTS, assert_matches_sql, line, plan_of, product, shuffle_reads, write_tables
@@ -56,3 +56,7 @@ def test_large_bucketed_tables_are_still_joined_in_place(spark, single_line_orde
     store_bucketed(load_tables(spark, single_line_orders), "large_buckets", buckets=4)
     trend = revenue.revenue_trends(spark, SalesTables.in_catalog(spark, "large_buckets"))
     assert "Exchange hashpartitioning(order_id" not in plan_of(trend)
+
+
+def test_the_kpi_backfill_runs_in_small_tasks(spark, single_line_orders):
+    assert_exact_in_small_tasks(spark, single_line_orders, kpi.kpi_history_backfill)
