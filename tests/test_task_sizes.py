@@ -2,7 +2,7 @@
 
 import pytest
 
-from salesmart import SalesTables, load_tables
+from salesmart import SalesTables, jobs, load_tables
 from salesmart.operators.partitioning import TASK_SIZE_SETTING, partitions_for
 from salesmart.plans import kpi, revenue
 from salesmart.sources.bucketing import store_bucketed
@@ -60,3 +60,7 @@ def test_large_bucketed_tables_are_still_joined_in_place(spark, single_line_orde
 
 def test_the_kpi_backfill_runs_in_small_tasks(spark, single_line_orders):
     assert_exact_in_small_tasks(spark, single_line_orders, kpi.kpi_history_backfill)
+
+
+def test_the_kpi_summary_runs_in_small_tasks(spark, single_line_orders):
+    assert_exact_in_small_tasks(spark, single_line_orders, jobs.kpi_summary)
