@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.amounts import ratio, sums
+from salesmart.operators.partitioning import partitions_for, spread
 from salesmart.plans.marts import grains
 from salesmart.plans.revenue.trends import TERRITORY
 from salesmart.sources.tables import Source, load_tables
@@ -59,7 +60,8 @@ def dashboard_totals(spark: SparkSession, source: Source) -> DataFrame:
     The ``by_`` flags say which filters a row is split by, which tells a total from a real null.
 
     A plain cube with two distinct counts would shuffle each line 24 times. But an order has just one
-    month and region, so only the category level is expanded per line, and the other two per order.
+    month and region, so only the category level is expanded per line, and the other two after the last
+    large shuffle, where a customer has at most one row for each month, category and region.
     """
     tables = load_tables(spark, source)
     order_parts = (
@@ -68,18 +70,22 @@ def dashboard_totals(spark: SparkSession, source: Source) -> DataFrame:
         .agg(*sums("revenue"), (F.grouping("product_category") == 0).alias("by_category"))
     )
     located = grains.with_territory(grains.with_order(order_parts, tables), tables)
-    always, optional = ["customer_id", "by_category", "product_category"], ["order_month", "territory_group"]
-    customer_cells = (
-        located.select("*", grains.order_month())
-        .groupingSets([always + optional, *([*always, one] for one in optional), always], *always, *optional)
-        .agg(
-            *sums("revenue"),
-            F.count("*").alias("orders"),
-            (F.grouping("order_month") == 0).alias("by_month"),
-            (F.grouping("territory_group") == 0).alias("by_group"),
-        )
+    customer_category = ["customer_id", "by_category", "product_category"]
+    finest = located.groupBy(*customer_category, grains.order_month(), "territory_group").agg(
+        *sums("revenue"), F.count("*").alias("orders")
     )
     cell = ["by_month", "by_category", "by_group", "order_month", "product_category", "territory_group"]
+    either_way = F.explode(F.array(F.lit(True), F.lit(False)))
+    customer_cells = (
+        spread(finest, partitions_for(finest), *customer_category)
+        # Unlike grouping sets, exploding lets Spark remember that the rows lie by customer.
+        .withColumn("by_month", either_way)
+        .withColumn("by_group", either_way)
+        .withColumn("order_month", F.when(F.col("by_month"), F.col("order_month")))
+        .withColumn("territory_group", F.when(F.col("by_group"), F.col("territory_group")))
+        .groupBy("customer_id", *cell)
+        .agg(*sums("revenue", "orders"))
+    )
     return (
         customer_cells.groupBy(*cell)
         .agg(*sums("revenue", "orders"), F.count("customer_id").alias("customers"))

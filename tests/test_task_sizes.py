@@ -30,9 +30,9 @@ def single_line_orders(tmp_path_factory):
 def assert_exact_in_small_tasks(spark, source, report):
     with shuffle_reads(spark) as stages:
         assert_matches_sql(report(spark, source), source, sql_definition(report.__name__))
-    header_joins = [tasks for tasks in stages if sum(tasks) == 2 * ORDERS]
-    assert header_joins
-    assert max(map(max, header_joins)) < 2 * ORDERS / 8
+    joins = [tasks for tasks in stages if sum(tasks) >= 2 * ORDERS]
+    assert joins
+    assert max(max(tasks) / sum(tasks) for tasks in joins) < 1 / 8
 
 
 def test_a_table_of_unknown_size_is_left_to_spark(spark):
@@ -64,3 +64,11 @@ def test_the_kpi_backfill_runs_in_small_tasks(spark, single_line_orders):
 
 def test_the_kpi_summary_runs_in_small_tasks(spark, single_line_orders):
     assert_exact_in_small_tasks(spark, single_line_orders, jobs.kpi_summary)
+
+
+def test_the_dashboard_shuffles_no_copies_for_its_month_and_region_totals(spark, single_line_orders):
+    with shuffle_reads(spark) as stages:
+        totals = revenue.dashboard_totals(spark, single_line_orders)
+        assert_matches_sql(totals, single_line_orders, sql_definition("dashboard_totals"))
+    # The largest stage joins a header to its order's total and to that of its one category.
+    assert max(map(sum, stages)) == 3 * ORDERS
