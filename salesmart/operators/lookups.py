@@ -24,6 +24,10 @@ _MAX_SALTS = 1000
 _SAMPLED_SHARE = 0.01
 _MIN_SIGHTINGS = 10
 
+# The share of rows from which the use of a table is judged, and the stored bytes allowed for each of its rows.
+_USAGE_SHARE = 0.05
+_BYTES_PER_ROW = 40
+
 _SOURCE, _SALT = "_salt_source", "_salt"
 
 
@@ -63,8 +67,19 @@ def lookup(
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's estimate of the table's size, which follows from its files, is within the limit."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= _broadcast_limit(table)
+
+
+def most_used(table: DataFrame, rows: DataFrame, key: str) -> DataFrame | None:
+    """About as much of ``table`` as may be broadcast: the keys that a sample of ``rows`` has most often.
+
+    None if nothing may be broadcast. Store the result before two steps rely on its holding the same keys.
+    """
+    room = _broadcast_limit(table) // _BYTES_PER_ROW
+    if room <= 0:
+        return None
+    uses = rows.select(key).sample(_USAGE_SHARE, seed=0).groupBy(key).count()
+    return table.join(F.broadcast(uses.orderBy(F.desc("count"), key).limit(room)), key, "left_semi")
 
 
 def with_salt_source(rows: DataFrame, source: Column | None = None) -> DataFrame:
@@ -81,6 +96,10 @@ def with_salt_source(rows: DataFrame, source: Column | None = None) -> DataFrame
     return rows.withColumn(_SOURCE, source)
 
 
+def _broadcast_limit(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+
+
 def _knows_places_in_files(rows: DataFrame) -> bool:
     plan = rows._jdf.queryExecution().analyzed()
     metadata = plan.getMetadataAttributeByNameOpt("_metadata")

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.amounts import ratio
 from salesmart.operators.calendar import fill_calendar
-from salesmart.operators.lookups import with_salt_source
+from salesmart.operators.lookups import fits_broadcast, most_used, with_salt_source
 from salesmart.plans.marts import grains
 from salesmart.sources.schemas import MART_SCHEMAS
+from salesmart.sources.scratch import materialize
 from salesmart.sources.tables import SalesTables, Source, load_tables
 
 
@@ -17,10 +18,27 @@ def as_fact(sales: DataFrame, tables: SalesTables, *extra_columns: str) -> DataF
     return named.select(*MART_SCHEMAS["vw_fact_sales"].names, *extra_columns)
 
 
+def store_best_sellers(tables: SalesTables) -> DataFrame | None:
+    """A scratch table of the products on most lines; None unless just a part of the catalogue can be broadcast."""
+    if fits_broadcast(tables.product.select("product_id", "subcategory_id", "product_name")):
+        return None
+    products = most_used(tables.product, tables.order_detail, "product_id")
+    return None if products is None else materialize(products, "best-sellers")
+
+
+def lines_as_fact(lines: DataFrame, tables: SalesTables, best_sellers: DataFrame | None) -> DataFrame:
+    """The fact rows of valid lines. The lines of ``best_sellers`` get their names without a shuffle by product."""
+    if best_sellers is None:
+        return as_fact(grains.as_sales(lines, tables), tables)
+    ids = F.broadcast(best_sellers.select("product_id"))
+    common, rare = (grains.as_sales(lines.join(ids, "product_id", how), tables) for how in ("left_semi", "left_anti"))
+    return as_fact(common, tables.replace(product=best_sellers)).union(as_fact(rare, tables))
+
+
 def fact_sales(spark: SparkSession, source: Source) -> DataFrame:
     """The sales fact: every valid order line with its order, product, category and territory."""
     tables = load_tables(spark, source)
-    return as_fact(grains.as_sales(with_salt_source(grains.valid_lines(tables)), tables), tables)
+    return lines_as_fact(with_salt_source(grains.valid_lines(tables)), tables, store_best_sellers(tables))
 
 
 def dim_product(spark: SparkSession, source: Source) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.operators.lookups import lookup, with_salt_source
 from salesmart.plans.marts import grains
-from salesmart.plans.marts.star_schema import as_fact
+from salesmart.plans.marts.star_schema import lines_as_fact, store_best_sellers
 from salesmart.sources.batch_store import Batch, BatchStore, Ledger, Snapshot
 from salesmart.sources.schemas import MART_SCHEMAS, SCHEMAS
 from salesmart.sources.scratch import discard, materialize
@@ -30,7 +30,10 @@ def refresh_fact_sales(lines: DataFrame, tables: SalesTables, target: str) -> St
         delivered = tables.replace(order_detail=arrived)
         # A batch is a plain scan of files, so a retried task numbers its rows the same way.
         numbered = with_salt_source(grains.valid_lines(delivered), F.xxhash64(F.monotonically_increasing_id()))
-        batch.write(FACT_SALES, as_fact(grains.as_sales(numbered, delivered), delivered))
+        best_sellers = store_best_sellers(delivered)
+        batch.write(FACT_SALES, lines_as_fact(numbered, delivered, best_sellers))
+        if best_sellers is not None:
+            discard(best_sellers)
 
     return merge_batches(lines, target, merge)
 
