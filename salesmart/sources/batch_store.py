@@ -21,7 +21,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -131,10 +131,30 @@ class Batch:
         spark, path, schema = rows.sparkSession, files.join(self.folder, table.name), files.as_struct(table.schema)
         version = {_VERSION: F.lit(self.number)} if isinstance(table, KeyedTable) else {}
         rows.to(schema).withColumns(version).write.parquet(path)
+        self._merge_if_due(spark, table, path)
+        return spark.read.schema(schema).parquet(path)
+
+    def write_split(self, rows: DataFrame, condition: Column, matching: Ledger, others: Snapshot) -> None:
+        """Append the rows that meet ``condition`` to a ledger and make the rest a snapshot, writing each row once.
+
+        The snapshot's columns must be among the ledger's.
+        """
+        spark, folder = rows.sparkSession, files.join(self.folder, f"{matching.name}-split")
+        dealt = rows.withColumn("_table", F.when(condition, matching.name).otherwise(others.name))
+        schema = StructType(list(files.as_struct(matching.schema))).add("_table", "string")
+        dealt.to(schema).write.partitionBy("_table").parquet(folder)
+        for table in matching, others:
+            part, path = files.join(folder, f"_table={table.name}"), files.join(self.folder, table.name)
+            if files.exists(spark, part):
+                files.rename(spark, part, path)
+                self._merge_if_due(spark, table, path)
+            else:
+                self.write(table, _scan(spark, table, []))
+
+    def _merge_if_due(self, spark: SparkSession, table: StoredTable, path: str) -> None:
         if not isinstance(table, Snapshot) and (batches := _batches_merged_by(self.number)) > 1:
             recent = _scan(spark, table, [path, *self.store.current_paths(table, self.number - batches)])
             _current(recent, table).write.parquet(files.join(self.folder, _merged_name(table, self.number)))
-        return spark.read.schema(schema).parquet(path)
 
 
 def _batches_merged_by(number: int) -> int:

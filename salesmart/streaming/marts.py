@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from salesmart.operators.lookups import lookup, with_salt_source
+from salesmart.operators.lookups import fits_broadcast, lookup, with_salt_source
+from salesmart.operators.partitioning import partitions_for
 from salesmart.plans.marts import grains
 from salesmart.plans.marts.star_schema import lines_as_fact, store_best_sellers
 from salesmart.sources.batch_store import Batch, BatchStore, Ledger, Snapshot
@@ -15,7 +16,10 @@ from salesmart.streaming.arrivals import merge_batches
 
 FACT_SALES = Ledger("fact_sales", MART_SCHEMAS["vw_fact_sales"])
 HEADERS = Ledger("headers", SCHEMAS["order_header"])
-WAITING_LINES = Snapshot("waiting_lines", SCHEMAS["order_detail"])
+WAITING_LINES = Snapshot(
+    "waiting_lines",
+    "order_id bigint, product_id bigint, order_qty int, unit_price decimal(19,4), line_total decimal(38,6)",
+)
 ORDER_LINES = Ledger(
     "order_lines",
     """order_id bigint, order_date timestamp_ntz, customer_id bigint, product_id bigint, order_qty int,
@@ -53,13 +57,16 @@ def refresh_order_lines(lines: DataFrame, headers: DataFrame, target: str) -> St
     def merge(batch: Batch, arrived: DataFrame) -> None:
         new_headers = batch.write(HEADERS, arrived.where("is_header"))
         known = batch.previous(HEADERS).union(new_headers)
-        unpaired = batch.previous(WAITING_LINES).unionByName(arrived.where("NOT is_header").select(*lines.columns))
+        waiting = batch.previous(WAITING_LINES)
+        unpaired = waiting.union(arrived.where("NOT is_header").select(*waiting.columns))
         awaited = materialize(unpaired.select("order_id").distinct(), "awaited-orders")
-        found = materialize(lookup(known, awaited, ["order_id"], "left_semi"), "found-headers")
-        paired = materialize(lookup(unpaired, found.withColumn("is_paired", F.lit(True)), ["order_id"]), "pairs")
-        batch.write(ORDER_LINES, paired.where("is_paired"))
-        batch.write(WAITING_LINES, paired.where("is_paired IS NULL"))
-        discard(awaited, found, paired)
+        # Narrowing the headers pays only where it takes no shuffle of its own.
+        if fits_broadcast(awaited):
+            known = materialize(lookup(known, awaited, ["order_id"], "left_semi"), "found-headers")
+        found = known.withColumn("is_paired", F.lit(True))
+        paired = lookup(unpaired, found, ["order_id"], tasks=partitions_for(unpaired))
+        batch.write_split(paired, F.col("is_paired"), ORDER_LINES, WAITING_LINES)
+        discard(awaited, known)
 
     both = lines.withColumn("is_header", F.lit(False)).unionByName(
         headers.withColumn("is_header", F.lit(True)), allowMissingColumns=True

@@ -57,3 +57,17 @@ def test_a_batch_of_corrections_reads_the_headers_once(spark, tmp_path, written_
     streaming.refresh_corrected_revenue(lines, load_tables(spark, source), str(tmp_path)).awaitTermination()
     assert "".join(written_plans).count("struct<order_id:bigint,order_date:timestamp_ntz>") == 2
     assert rows_of(streaming.read_corrected_revenue(spark, str(tmp_path)).drop("order_date")) == [(1, 1, 6)]
+
+
+def test_paired_and_waiting_lines_are_written_in_one_pass(spark, tmp_path, written_plans):
+    write_table(tmp_path / "lines" / "0.parquet", "order_detail", [line(1, 1, 100, 5), line(2, 2, 100, 6)])
+    write_table(tmp_path / "headers" / "0.parquet", "order_header", [(1, "2024-01-01", 9, 1)])
+    lines = streaming.arriving_rows(spark, str(tmp_path / "lines"))
+    headers = streaming.arriving_rows(spark, str(tmp_path / "headers"), "order_header")
+    streaming.refresh_order_lines(lines, headers, str(tmp_path)).awaitTermination()
+    # The headers, the awaited order ids and the lines.
+    assert len(written_plans) == 3
+    assert rows_of(streaming.read_order_lines(spark, str(tmp_path)).select("order_id", "customer_id")) == [(1, 9)]
+    waiting = spark.read.parquet(str(tmp_path / "batches" / "*" / "waiting_lines"))
+    assert rows_of(waiting.select("order_id", "line_total")) == [(2, 6)]
+    assert "modified_date" not in waiting.columns
