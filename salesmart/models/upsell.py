@@ -1,13 +1,17 @@
 """Product recommendations from what other orders hold together."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.amounts import ratio, total
 from salesmart.models.holdout import HORIZON_DAYS, latest_order_day
 from salesmart.operators.cooccurrence import frequent_pairs
+from salesmart.operators.grouping import per_key
 from salesmart.operators.joins import join_groups
 from salesmart.operators.lookups import lookup
+from salesmart.operators.partitioning import partitions_for
 from salesmart.operators.ranking import with_running_totals
 from salesmart.plans.marts import grains
 from salesmart.sources.scratch import materialize
@@ -16,7 +20,10 @@ from salesmart.sources.tables import SalesTables, Source, load_tables
 # Added to a's orders when computing confidence, so that three out of three doesn't pass for certainty.
 _SHRINKAGE_ORDERS = 20
 
+_CONFIDENCE = "decimal(8,7)"
+
 _PURCHASE = ["customer_id", "product_id"]
+_OFFER = ["offered", "confidence", "buyers"]
 
 
 def upsell_recommendations(
@@ -40,29 +47,49 @@ def upsell_recommendations(
     sold = _sold_products(load_tables(spark, source))
     is_history = F.col("order_date") <= F.date_sub(latest_order_day(sold), holdout_days)
     purchases = sold.where(F.col("is_listed") & F.col("customer_id").isNotNull())
-    history = purchases.where(is_history)
-    owned = materialize(history.select(*_PURCHASE).distinct(), "owned-products")
+    history, tasks = purchases.where(is_history), partitions_for(sold)
+    owned = per_key(history.select(*_PURCHASE), "customer_id", lambda rows: rows.distinct(), tasks)
+    # In this order the buyers of a product follow each other, so a shuffle compresses their equal offers.
+    owned = materialize(owned.sortWithinPartitions("product_id"), "owned-products")
     popularity = _popularity(owned)
+    (all_purchases,) = popularity.agg(total("buyers")).first()
+
+    rules = lookup(_rules(history, min_rule_orders, min_confidence), popularity, ["product_id"], "inner")
+    offers = _offer_lists(rules, "bought").withColumnRenamed("bought", "product_id")
+    evidence = [
+        lookup(owned, offers, ["product_id"], tasks=tasks).withColumn("is_owned", F.lit(True)),
+        purchases.where(~is_history).select(*_PURCHASE, F.lit(False).alias("is_owned")),
+        _popular_offers(owned, popularity, slots),
+    ]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), evidence)
+    choose = partial(_best_offers, slots=slots, all_purchases=all_purchases)
+    return per_key(stacked, "customer_id", choose, tasks, key_source=owned)
+
+
+def _best_offers(evidence: DataFrame, slots: int, all_purchases: int) -> DataFrame:
+    """Score and rank each customer's offers. A row of ``evidence`` holds a purchase, lists of offers, or both.
 
-    rules = _rules(history, min_rule_orders, min_confidence)
-    suggested = lookup(owned.toDF("customer_id", "bought"), rules, ["bought"], "inner").drop("bought")
-    candidates = materialize(
-        suggested.unionByName(_popular_candidates(owned, popularity, slots), allowMissingColumns=True)
-        .groupBy(*_PURCHASE)
-        .agg(total("confidence").alias("votes"))
-        .join(owned, _PURCHASE, "left_anti"),
-        "candidates",
+    ``is_owned`` is true for a purchase by the cutoff and false for a later one. There are many offers for each
+    purchase, so they stay in their lists until they have reached the customer's task.
+    """
+    offers = F.transform(
+        F.arrays_zip(*_OFFER),
+        lambda offer: F.struct(*(offer[name].alias(name) for name in _OFFER), F.lit(None).alias("is_owned")),
+    )
+    purchase = F.struct(
+        F.col("product_id").alias("offered"), F.lit(None).alias("confidence"), F.lit(None).alias("buyers"), "is_owned"
     )
     # Spark applies this limit before the shuffle too, so a customer with very many candidates is harmless.
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    bought_later = purchases.where(~is_history).select(*_PURCHASE, F.lit(True).alias("is_hit")).distinct()
     return (
-        lookup(candidates, popularity, ["product_id"], "inner")
-        .withColumn("score", F.col("votes") + F.col("popularity"))
+        evidence.select("customer_id", F.inline(F.concat(F.array(purchase), F.coalesce(offers, F.array()))))
+        .groupBy("customer_id", F.col("offered").alias("product_id"))
+        .agg(total("confidence").alias("votes"), F.max("buyers").alias("buyers"), F.max("is_owned").alias("is_owned"))
+        .where(F.col("buyers").isNotNull() & ~F.col("is_owned").eqNullSafe(True))
+        .withColumn("score", F.col("votes") + ratio("buyers", F.lit(all_purchases)))
         .withColumn("slot", F.row_number().over(best_first))
         .where(F.col("slot") <= slots)
-        .join(bought_later, _PURCHASE, "left")
-        .select("customer_id", "slot", "product_id", "score", F.isnotnull("is_hit").alias("is_hit"))
+        .select("customer_id", "slot", "product_id", "score", F.isnotnull("is_owned").alias("is_hit"))
     )
 
 
@@ -80,7 +107,7 @@ def _rules(history: DataFrame, min_orders: int, min_confidence: float) -> DataFr
         F.struct(
             F.col(f"item_{given}").alias("bought"),
             F.col(f"item_{implied}").alias("product_id"),
-            ratio("together", F.col(f"baskets_{given}") + _SHRINKAGE_ORDERS).cast("decimal(8,7)").alias("confidence"),
+            ratio("together", F.col(f"baskets_{given}") + _SHRINKAGE_ORDERS).cast(_CONFIDENCE).alias("confidence"),
         )
         for given, implied in ("ab", "ba")
     ]
@@ -88,24 +115,33 @@ def _rules(history: DataFrame, min_orders: int, min_confidence: float) -> DataFr
     return materialize(rules, "association-rules")
 
 
+def _offer_lists(offers: DataFrame, key: str) -> DataFrame:
+    """One stored row per ``key``, with lists of the products ``offered``, their ``confidence`` and ``buyers``."""
+    offer = F.struct(F.col("product_id").alias("offered"), "confidence", "buyers")
+    lists = offers.groupBy(key).agg(F.sort_array(F.collect_list(offer)).alias("offers"))
+    return materialize(lists.select(key, *(F.col("offers")[name].alias(name) for name in _OFFER)), "offers")
+
+
 def _popularity(owned: DataFrame) -> DataFrame:
-    """Each product's ``position`` by distinct buyers, and its ``popularity``: its share of all purchases."""
+    """Each product's distinct ``buyers``, and its ``position`` by them."""
     buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    ranked = with_running_totals(buyers, [F.desc("buyers"), "product_id"], ["buyers"])
-    shares = ranked.select("product_id", "position", ratio("buyers", "total_buyers").alias("popularity"))
-    return materialize(shares, "popularity")
+    return materialize(with_running_totals(buyers, [F.desc("buyers"), "product_id"]), "popularity")
 
 
-def _popular_candidates(owned: DataFrame, popularity: DataFrame, slots: int) -> DataFrame:
-    """Products that include each customer's ``slots`` most popular unowned ones, with no cross join.
+def _popular_offers(owned: DataFrame, popularity: DataFrame, slots: int) -> DataFrame:
+    """Offers that include each customer's ``slots`` most popular unowned products, with no cross join.
 
     Each of those lies within ``slots`` places after the top of the ranking or after an owned product.
     And for a customer who owns n products, it is among the first n + ``slots``.
     """
-    ranking = popularity.select("product_id", "position")
-    customers = owned.groupBy("customer_id").agg((F.count("*") + slots).alias("depth"))
-    placed = join_groups(lookup(owned, ranking, ["product_id"], "inner"), customers, ["customer_id"]).drop("product_id")
     position, depth = F.col("position"), F.col("depth")
+    customers = materialize(owned.groupBy("customer_id").agg((F.count("*") + slots).alias("depth")), "depths")
+    (deepest,) = customers.agg(F.max(depth)).first()
+    ranking = materialize(popularity.where(position <= (deepest or 0)), "ranking")
+    ranked = lookup(owned, ranking.select("product_id", "position"), ["product_id"], "inner").drop("product_id")
+    placed = join_groups(ranked, customers, ["customer_id"])
     starts = placed.where(position < depth).unionByName(customers.withColumn("position", F.lit(0)))
-    places = starts.withColumn("position", F.explode(F.sequence(position + 1, F.least(position + slots, depth))))
-    return lookup(places, ranking, ["position"], "inner").select(*_PURCHASE)
+    earlier_places = F.sequence(F.greatest(position - slots, F.lit(0)), position - 1)
+    following = ranking.withColumns({"position": F.explode(earlier_places), "confidence": F.lit(0).cast(_CONFIDENCE)})
+    starts = materialize(starts.drop("depth"), "starts")
+    return lookup(starts, _offer_lists(following, "position"), ["position"], "inner").drop("position")

@@ -11,8 +11,10 @@ widest baskets produce no pairs at all, and yet every count is exact.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.operators.grouping import per_key
 from salesmart.operators.joins import join_groups
-from salesmart.operators.lookups import lookup
+from salesmart.operators.lookups import fits_broadcast, lookup
+from salesmart.operators.partitioning import partitions_for
 from salesmart.sources.scratch import materialize
 
 
@@ -26,16 +28,16 @@ def frequent_pairs(items: DataFrame, min_baskets: int, tile_size: int = 128) ->
     ordinary = lookup(items, wide_baskets, ["basket"], "left_anti")
     wide = materialize(lookup(items, wide_baskets, ["basket"], "inner"), "wide-baskets")
 
-    sightings = _pairs_of_single_tiles(lookup(ordinary, support, ["item"], "left_semi", key_source=items))
+    sightings = _pairs_of_single_tiles(_without_rare_items(ordinary, support))
     if wide.isEmpty():
-        pairs = _count(sightings)
+        pairs = _count(sightings, items)
     else:
         # Spark applies this limit before the shuffle too, so an item in very many baskets is harmless.
         widest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
         sat_out = wide.withColumn("place", F.row_number().over(widest_first)).where(F.col("place") < min_baskets)
         sat_out = materialize(sat_out.select("basket", "item"), "sat-out")
         thinned = wide.join(sat_out, ["basket", "item"], "left_anti")
-        counted = _count(sightings.union(_pairs_across_tiles(thinned, tile_size)))
+        counted = _count(sightings.union(_pairs_across_tiles(thinned, tile_size)), items)
         pairs = _add_sat_out_baskets(counted, sat_out, wide, min_baskets)
 
     pairs = pairs.where(F.col("together") >= min_baskets)
@@ -48,14 +50,27 @@ def _stored_counts(items: DataFrame, key: str, name: str, at_least: int) -> Data
     return materialize(items.groupBy(key).agg(F.count("*").alias(name)).where(F.col(name) >= at_least), name)
 
 
-def _count(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy("item_a", "item_b").agg(F.count("*").alias("together"))
+def _without_rare_items(items: DataFrame, support: DataFrame) -> DataFrame:
+    """Pairs with a rare item fail the count anyway, so dropping them early is not worth a shuffle."""
+    frequent = support.select("item")
+    return items.join(F.broadcast(frequent), "item", "left_semi") if fits_broadcast(frequent) else items
+
+
+def _count(sightings: DataFrame, items: DataFrame) -> DataFrame:
+    """Count each ``item_a`` with each of its ``partners``. Lists are shuffled, and become pairs only afterwards."""
+
+    def count_pairs(lists: DataFrame) -> DataFrame:
+        pairs = lists.select("item_a", F.explode("partners").alias("item_b"))
+        return pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("together"))
+
+    key_source = items.select(F.col("item").alias("item_a"))
+    return per_key(sightings, "item_a", count_pairs, partitions_for(items), key_source)
 
 
 def _pairs_of_single_tiles(items: DataFrame) -> DataFrame:
     tiles = items.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("tile"))
     return tiles.select("tile", F.posexplode("tile").alias("at", "item_a")).select(
-        "item_a", F.explode(F.slice("tile", F.col("at") + 2, F.size("tile"))).alias("item_b")
+        "item_a", F.slice("tile", F.col("at") + 2, F.size("tile")).alias("partners")
     )
 
 
@@ -74,11 +89,13 @@ def _pairs_across_tiles(items: DataFrame, tile_size: int) -> DataFrame:
             F.collect_list(F.when(own == high, F.col("item"))).alias("high_items"),
         )
     )
+    is_low = F.array_contains("low_items", F.col("item_a"))
+    facing = F.when(is_low, F.col("high_items")).otherwise(F.col("low_items"))
     return (
-        tiles.withColumn("first", F.explode("low_items"))
-        .withColumn("second", F.explode("high_items"))
-        .where((low < high) | (F.col("first") < F.col("second")))
-        .select(F.least("first", "second").alias("item_a"), F.greatest("first", "second").alias("item_b"))
+        # Sorted, the lists of one tile are endings of each other, which compress well.
+        tiles.withColumns({strip: F.sort_array(strip) for strip in ("low_items", "high_items")})
+        .withColumn("item_a", F.explode(F.array_union("low_items", "high_items")))
+        .select("item_a", F.filter(facing, lambda item: item > F.col("item_a")).alias("partners"))
     )
 
 

@@ -51,20 +51,25 @@ def lookup(
     if fits_broadcast(table):
         return join(rows, F.broadcast(table), list(keys), how)
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Salts are hashed to partitions, so it takes several for each to fill them evenly.
-    salts = min(8 * partitions, _MAX_SALTS)
-    hot = _hot_key_hashes(rows if key_source is None else key_source, tuple(keys), min(partitions, _MAX_SALTS // 2))
-    if not hot:
+    is_hot = has_hot_key(rows, keys, key_source)
+    if is_hot is None:
         return join(rows, spread(table, tasks, *keys), list(keys), how)
 
-    is_hot = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)).isin(*hot)
+    # Salts are hashed to partitions, so it takes several for each to fill them evenly.
+    salts = min(8 * _shuffle_partitions(rows), _MAX_SALTS)
     salt = F.when(is_hot, F.pmod(_SOURCE, F.lit(salts)).cast("int")).otherwise(0)
     salted = with_salt_source(rows).select(*rows.columns, salt.alias(_SALT))
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return join(salted, spread(copied, tasks, *keys, _SALT), [*keys, _SALT], how).drop(_SALT)
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str], key_source: DataFrame | None = None) -> Column | None:
+    """A condition, never null, for the rows whose key would crowd one task; None if there are no such keys."""
+    partitions = min(_shuffle_partitions(rows), _MAX_SALTS // 2)
+    hot = _hot_key_hashes(rows if key_source is None else key_source, tuple(keys), partitions)
+    return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)).isin(*hot) if hot else None
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's estimate of the table's size, which follows from its files, is within the limit."""
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= _broadcast_limit(table)
@@ -96,6 +101,10 @@ def with_salt_source(rows: DataFrame, source: Column | None = None) -> DataFrame
     return rows.withColumn(_SOURCE, source)
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _broadcast_limit(table: DataFrame) -> int:
     return int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
 

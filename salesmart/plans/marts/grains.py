@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_start
+from salesmart.operators.grouping import Step, per_key
 from salesmart.operators.lookups import fits_broadcast, lookup
 from salesmart.operators.partitioning import is_stored_by, partitions_for, spread
 from salesmart.sources.tables import SalesTables
@@ -34,6 +35,14 @@ def with_order(totals: DataFrame, tables: SalesTables) -> DataFrame:
     return totals.join(spread(_orders(tables), _order_join_tasks(tables, totals), "order_id"), "order_id")
 
 
+def within_orders(lines: DataFrame, tables: SalesTables, totals: Step) -> DataFrame:
+    """``with_order`` for ``totals`` of parts of orders. Many lines are totalled in the tasks that join the headers."""
+    tasks = partitions_for(lines)
+    if tasks and is_stored_by(tables.order_detail, "order_id"):
+        tasks = None
+    return with_order(per_key(lines, "order_id", totals, tasks, tables.order_detail), tables)
+
+
 def as_sales(lines: DataFrame, tables: SalesTables) -> DataFrame:
     """Like ``with_order``, for single lines, of which one order can have any number."""
     tasks = _order_join_tasks(tables, lines)
@@ -71,12 +80,12 @@ def order_totals(tables: SalesTables) -> DataFrame:
 def order_category_totals(tables: SalesTables) -> DataFrame:
     """One row per order and ``product_category`` that have sales."""
     lines = with_product(valid_lines(tables), tables, "product_category")
-    return with_order(line_totals(lines, "order_id", "product_category"), tables)
+    return within_orders(lines, tables, lambda rows: line_totals(rows, "order_id", "product_category"))
 
 
 def order_product_totals(tables: SalesTables) -> DataFrame:
     """One row per order and ``product_id`` that have sales."""
-    return with_order(line_totals(valid_lines(tables), "order_id", "product_id"), tables)
+    return within_orders(valid_lines(tables), tables, lambda rows: line_totals(rows, "order_id", "product_id"))
 
 
 def customer_orders(tables: SalesTables) -> DataFrame:
