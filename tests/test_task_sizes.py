@@ -1,10 +1,13 @@
 """The more lines there are, the more tasks share their sorts and hash tables."""
 
+import re
+
 import pytest
 
 from salesmart import SalesTables, jobs, load_tables
 from salesmart.operators.partitioning import TASK_SIZE_SETTING, partitions_for
 from salesmart.plans import kpi, revenue
+from salesmart.plans.marts import grains
 from salesmart.sources.bucketing import store_bucketed
 from salesmart.sql_definitions import sql_definition
 from tests.support import NO_BROADCASTS, assert_matches_sql, line, plan_of, product, shuffle_reads, write_tables
@@ -58,10 +61,41 @@ def test_large_bucketed_tables_are_still_joined_in_place(spark, single_line_orde
     assert "Exchange hashpartitioning(order_id" not in plan_of(trend)
 
 
+def test_large_bucketed_tables_are_still_totalled_in_place(spark, single_line_orders):
+    spark.sql("CREATE DATABASE IF NOT EXISTS large_buckets")
+    store_bucketed(load_tables(spark, single_line_orders), "large_buckets", buckets=4)
+    products = grains.order_product_totals(SalesTables.in_catalog(spark, "large_buckets"))
+    assert "Exchange hashpartitioning(order_id" not in plan_of(products)
+
+
 def test_the_kpi_backfill_runs_in_small_tasks(spark, single_line_orders):
     assert_exact_in_small_tasks(spark, single_line_orders, kpi.kpi_history_backfill)
 
 
+def assert_totals_follow_the_only_shuffle_by_order(plan):
+    """A total below that shuffle would hold a group for each order of a scanned file, however many that are."""
+    assert len(re.findall(r"Exchange hashpartitioning\(.*order_id", plan)) == 2
+    assert plan.rindex("HashAggregate(keys=[order_id") < plan.index("Exchange hashpartitioning(order_id")
+
+
+def test_the_kpi_backfill_totals_orders_only_in_the_small_tasks(spark, single_line_orders):
+    assert_totals_follow_the_only_shuffle_by_order(plan_of(kpi.kpi_history_backfill(spark, single_line_orders)))
+
+
+def test_a_huge_order_is_totalled_before_its_lines_could_fill_a_task(spark, tmp_path):
+    source = write_tables(
+        tmp_path,
+        product=[product(number, "Item") for number in range(20)],
+        order_header=[(n, f"2024-01-{10 + n % 13}", n % 500, 1) for n in range(ORDERS)],
+        order_detail=[line(n if n < ORDERS else 7, n, n % 23, n) for n in range(2 * ORDERS)],
+    )
+    assert_matches_sql(kpi.kpi_history_backfill(spark, source), source, sql_definition("kpi_history_backfill"))
+    totals = grains.order_product_totals(load_tables(spark, source))
+    with shuffle_reads(spark) as stages:
+        assert sum(row.line_count for row in totals.collect()) == 2 * ORDERS
+    assert max(max(tasks) / sum(tasks) for tasks in stages if sum(tasks) >= ORDERS) < 1 / 8
+
+
 def test_the_kpi_summary_runs_in_small_tasks(spark, single_line_orders):
     assert_exact_in_small_tasks(spark, single_line_orders, jobs.kpi_summary)
 
