@@ -9,6 +9,7 @@ from salesmart.operators.partitioning import TASK_SIZE_SETTING, partitions_for
 from salesmart.plans import kpi, revenue
 from salesmart.plans.marts import grains
 from salesmart.sources.bucketing import store_bucketed
+from salesmart.sources.history import KpiHistory
 from salesmart.sql_definitions import sql_definition
 from tests.support import NO_BROADCASTS, assert_matches_sql, line, plan_of, product, shuffle_reads, write_tables
 
@@ -100,6 +101,13 @@ def test_the_kpi_summary_runs_in_small_tasks(spark, single_line_orders):
     assert_exact_in_small_tasks(spark, single_line_orders, jobs.kpi_summary)
 
 
+def test_the_kpi_summary_totals_orders_only_in_the_small_tasks(spark, single_line_orders, monkeypatch):
+    plans = []
+    monkeypatch.setattr(KpiHistory, "append", lambda history, row, run_ts: plans.append(plan_of(row)))
+    jobs.kpi_summary(spark, single_line_orders)
+    assert_totals_follow_the_only_shuffle_by_order(*plans)
+
+
 def test_the_dashboard_shuffles_no_copies_for_its_month_and_region_totals(spark, single_line_orders):
     with shuffle_reads(spark) as stages:
         totals = revenue.dashboard_totals(spark, single_line_orders)
