@@ -5,8 +5,9 @@ import uuid
 import pytest
 
 from salesmart import Database, build_session
+from salesmart.operators.partitioning import TASK_SIZE_SETTING
 from tests import datasets
-from tests.support import generated_tables, write_tables
+from tests.support import NO_BROADCASTS, generated_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -51,6 +52,12 @@ def configure(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def planned_as_large(configure):
+    """Every table counts as too large for a broadcast, and the ``busy`` lines as too many for one task."""
+    configure({**NO_BROADCASTS, TASK_SIZE_SETTING: "50000"})
+
+
 @pytest.fixture(scope="session")
 def generated():
     return generated_tables("sf0.001")
@@ -66,6 +73,11 @@ def awkward(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **datasets.awkward())
 
 
+@pytest.fixture(scope="session")
+def busy(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("busy"), **datasets.busy())
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))

@@ -130,3 +130,19 @@ def daily_series(*revenues: float, product_id: int = 100) -> dict[str, list[tupl
         "order_header": [(number, day, 10, 1) for number, day in enumerate(days)],
         "order_detail": [line(n, n, product_id, revenues[n], modified=day) for n, day in enumerate(days)],
     }
+
+
+def busy() -> dict[str, list]:
+    """Enough sales for their bytes to show. A tenth sell one product, and a few have no known product or order."""
+    lines = []
+    for number in range(40_000):
+        item = number * 7919 % 503 or None if number % 10 else 7
+        price, quantity = (item or 1) * 613 % 9000 / 4 + 1, 1 + number % 3
+        lines.append(line(number // 4, number, item, price * quantity, quantity, price, modified="2024-01-20"))
+    return {
+        "product": [product(number, f"Bicycle part {number}", number % 4) for number in range(500)],
+        "product_subcategory": [(number, number, f"Kind {number}") for number in range(3)],
+        "product_category": [(number, f"Range {number}") for number in range(2)],
+        "order_header": [(number, f"2024-01-{10 + number // 1000}", number * 31 % 9001, 1) for number in range(9990)],
+        "order_detail": lines,
+    }

@@ -1,7 +1,7 @@
 """Helpers for building small tables and comparing results with SQL run on DuckDB."""
 
 import os
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
@@ -91,6 +91,19 @@ def shuffle_reads(spark: SparkSession) -> Iterator[list[list[int]]]:
         stages.append([task.get().shuffleReadMetrics().recordsRead() for task in metrics if task.isDefined()])
 
 
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The bytes that Spark writes to shuffles while ``action`` runs."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    action()
+    return so_far() - before
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """The rows as tuples, in a fixed order."""
     return _ordered(result.collect())
