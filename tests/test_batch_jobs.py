@@ -135,3 +135,12 @@ def test_a_small_scattered_delivery_writes_only_its_own_lines(spark, generated,
         incremental.merge_line_versions(delivery, number, str(tmp_path))
     written = spark.read.parquet(str(max(tmp_path.glob("batches/*/current_lines"))))
     assert written.count() == scattered.select("line_id").distinct().count()
+
+
+def test_exported_decimals_lose_their_padding_but_no_digit(spark, tmp_path):
+    amounts = ["0.0", "100.0", "10.91", "-0.000001", "9" * 32 + ".999999", ""]
+    rows = spark.createDataFrame(list(enumerate(amounts)), "id int, amount string")
+    mart = rows.withColumn("amount", F.col("amount").try_cast("decimal(38,6)"))
+    MartExports(str(tmp_path), single_file=True).write(spark, {"amounts": mart})
+    (part,) = tmp_path.glob("amounts/*.csv")
+    assert sorted(part.read_text("utf-8").splitlines()[1:]) == [f"{n},{text}" for n, text in enumerate(amounts)]
